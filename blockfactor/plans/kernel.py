@@ -4,8 +4,12 @@ A block of one stratum holds the ratings whose user is in block b and whose
 movie is in block b for that stratum, together with every factor vector of
 those users and movies.  No other block of the same stratum touches these
 vectors, so blocks run in parallel while updates inside a block run in
-sequence.  This module is self-contained (numpy and pandas only) so that it
-ships to Python workers as a plain closure.
+sequence.  Several models (for example the settings of a parameter grid) can
+share one pass: their vectors are told apart by the ``model`` column and
+each is trained on the same ratings in turn.
+
+This module is self-contained (numpy and pandas only) and ships to Python
+workers by value.
 """
 
 from __future__ import annotations
@@ -20,75 +24,88 @@ from pyspark import cloudpickle
 # package installed to run the kernel.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FACTOR_SCHEMA = "side string, id long, n long, vec array<double>"
+FACTOR_SCHEMA = "model int, side string, id long, n long, vec array<double>"
+FACTOR_COLUMNS = ["model", "side", "id", "n", "vec"]
 
 
 class DivergenceError(ArithmeticError):
     """Raised when an update produces a non-finite factor component."""
 
 
-def make_block_kernel(reg: float, beta: float, tau0: float, n0: int):
+def make_block_kernel(settings: dict, n0: int):
     """Build the kernel for one step.
 
-    ``n0`` is the number of updates made by all earlier steps; the rating at
-    0-based position p of a block gets the step size ``(tau0 + n0 + p)^-beta``.
+    ``settings`` maps a model number to (reg, beta, tau0).  ``n0`` is the
+    number of updates made by all earlier steps; the rating at 0-based
+    position p of a block gets the step size ``(tau0 + n0 + p)^-beta``.
     """
-    reg = float(reg)
-    beta = float(beta)
-    base = float(tau0) + float(n0)
+    settings = {int(m): (float(r), float(b), float(t)) for m, (r, b, t) in settings.items()}
 
     def kernel(key, ratings: pd.DataFrame, factors: pd.DataFrame) -> pd.DataFrame:
-        out_cols = ["side", "id", "n", "vec"]
         if len(factors) == 0:
             if len(ratings):
                 raise ValueError(f"block {key}: ratings without factor vectors")
-            return pd.DataFrame({c: [] for c in out_cols})
-        factors = factors[out_cols]
+            return pd.DataFrame({c: [] for c in FACTOR_COLUMNS})
+        factors = factors[FACTOR_COLUMNS]
         if len(ratings) == 0:
             return factors
 
-        is_w = (factors["side"].to_numpy() == "W")
-        fw = factors[is_w]
-        fh = factors[~is_w]
-        W = np.array(fw["vec"].tolist(), dtype=np.float64)
-        H = np.array(fh["vec"].tolist(), dtype=np.float64)
-        if W.ndim != 2 or H.ndim != 2:
-            raise ValueError(f"block {key}: factor vectors of unequal length")
-
         users = ratings["user_id"].to_numpy()
         movies = ratings["movie_id"].to_numpy()
         values = ratings["rating"].to_numpy(dtype=np.float64)
         order = np.lexsort((values, movies, users))
         users, movies, values = users[order], movies[order], values[order]
+        positions = np.arange(len(values), dtype=np.float64)
 
-        ui = pd.Index(fw["id"].to_numpy()).get_indexer(users)
-        mi = pd.Index(fh["id"].to_numpy()).get_indexer(movies)
-        if (ui < 0).any() or (mi < 0).any():
-            raise ValueError(f"block {key}: a rating has no user or movie vector")
-
-        eps = (base + np.arange(len(values), dtype=np.float64)) ** (-beta)
-        if reg:
-            cw = (2.0 * reg) / fw["n"].to_numpy(dtype=np.float64)
-            ch = (2.0 * reg) / fh["n"].to_numpy(dtype=np.float64)
-        _sgd_loop(W, H, ui, mi, values, eps, cw if reg else None, ch if reg else None)
-
-        if not (np.isfinite(W).all() and np.isfinite(H).all()):
-            raise DivergenceError(
-                f"block {key}: SGD diverged (non-finite factor); use smaller "
-                "step sizes (larger tau0 or beta) or a lower rank"
-            )
-        return pd.DataFrame(
-            {
-                "side": np.concatenate([fw["side"].to_numpy(), fh["side"].to_numpy()]),
-                "id": np.concatenate([fw["id"].to_numpy(), fh["id"].to_numpy()]),
-                "n": np.concatenate([fw["n"].to_numpy(), fh["n"].to_numpy()]),
-                "vec": list(W) + list(H),
-            }
-        )
+        parts = []
+        for model, part in factors.groupby("model", sort=True):
+            reg, beta, tau0 = settings[int(model)]
+            eps = (tau0 + float(n0) + positions) ** (-beta)
+            parts.append(_train_model(key, part, users, movies, values, eps, reg))
+        return pd.concat(parts, ignore_index=True)
 
     return kernel
 
 
+def _train_model(key, factors, users, movies, values, eps, reg):
+    is_w = factors["side"].to_numpy() == "W"
+    fw = factors[is_w]
+    fh = factors[~is_w]
+    W = np.array(fw["vec"].tolist(), dtype=np.float64)
+    H = np.array(fh["vec"].tolist(), dtype=np.float64)
+    if W.ndim != 2 or H.ndim != 2:
+        raise ValueError(f"block {key}: factor vectors of unequal length")
+    ui = pd.Index(fw["id"].to_numpy()).get_indexer(users)
+    mi = pd.Index(fh["id"].to_numpy()).get_indexer(movies)
+    if (ui < 0).any() or (mi < 0).any():
+        raise ValueError(f"block {key}: a rating has no user or movie vector")
+    cw = ch = None
+    if reg:
+        cw = _penalty(fw["n"], reg)
+        ch = _penalty(fh["n"], reg)
+    _sgd_loop(W, H, ui, mi, values, eps, cw, ch)
+    if not (np.isfinite(W).all() and np.isfinite(H).all()):
+        raise DivergenceError(
+            f"block {key}: SGD diverged (non-finite factor); use smaller "
+            "step sizes (larger tau0 or beta) or a lower rank"
+        )
+    return pd.DataFrame(
+        {
+            "model": np.concatenate([fw["model"].to_numpy(), fh["model"].to_numpy()]),
+            "side": np.concatenate([fw["side"].to_numpy(), fh["side"].to_numpy()]),
+            "id": np.concatenate([fw["id"].to_numpy(), fh["id"].to_numpy()]),
+            "n": pd.concat([fw["n"], fh["n"]], ignore_index=True),
+            "vec": list(W) + list(H),
+        }
+    )
+
+
+def _penalty(counts: pd.Series, reg: float) -> np.ndarray:
+    """2 * reg / N per vector; vectors without ratings never use it."""
+    n = counts.fillna(0).to_numpy(dtype=np.float64)
+    return (2.0 * reg) / np.where(n > 0, n, 1.0)
+
+
 def _sgd_loop(W, H, ui, mi, values, eps, cw, ch) -> None:
     """Sequential SGD over one block, in place.
 

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from blockfactor.functions.vectors import dot, seeded_vector
 from blockfactor.params import SGDParams
-from blockfactor.plans.kernel import FACTOR_SCHEMA, make_block_kernel
+from blockfactor.plans.kernel import FACTOR_COLUMNS, FACTOR_SCHEMA, make_block_kernel
 from blockfactor.session import new_work_dir
 
 PROGRESS_SCHEMA = T.StructType(
@@ -142,12 +142,13 @@ def initial_factors(ratings: DataFrame, rank: int, seed: int = 42) -> DataFrame:
 
 
 def sgd_step(
-    prepared: PreparedRatings, factors: DataFrame, params: SGDParams, step: int
+    prepared: PreparedRatings, factors: DataFrame, settings: dict, step: int
 ) -> DataFrame:
     """One step: train stratum ``step mod B`` from ``factors``.
 
-    Returns the full factor table after the step; vectors of ids without a
-    rating in the stratum are carried over unchanged.
+    ``factors`` is (model, side, id, n, vec) and ``settings`` maps each model
+    number to (reg, beta, tau0).  Returns the full factor table after the
+    step; vectors of ids without a rating in the stratum are carried over.
     """
     b = prepared.num_blocks
     s = int(step) % b
@@ -156,10 +157,10 @@ def sgd_step(
     stratum_ratings = prepared.df.where(F.col("stratum") == F.lit(s)).select(
         "block", "user_id", "movie_id", "rating"
     )
-    blocked_factors = factor_blocks(factors.select("side", "id", "n", "vec"), b, s).repartition(
+    blocked_factors = factor_blocks(factors.select(*FACTOR_COLUMNS), b, s).repartition(
         parts, "block"
     )
-    kernel = make_block_kernel(params.effective_reg, params.beta, params.tau0, n0)
+    kernel = make_block_kernel(settings, n0)
     return (
         stratum_ratings.groupBy("block")
         .cogroup(blocked_factors.groupBy("block"))
@@ -167,6 +168,10 @@ def sgd_step(
     )
 
 
+def settings_of(params: SGDParams) -> tuple:
+    return (params.effective_reg, float(params.beta), float(params.tau0))
+
+
 def model_mse(ratings: DataFrame, factors: DataFrame) -> DataFrame:
     """One row (n, mse): mean of (rating - w.h)^2 over ``ratings``.
 
@@ -186,6 +191,9 @@ def model_mse(ratings: DataFrame, factors: DataFrame) -> DataFrame:
 
 @dataclass
 class FitResult:
+    """Outcome of a run: ``factors`` is (side, id, n, vec) for a single model
+    and (model, side, id, n, vec) for several."""
+
     factors: DataFrame
     steps_done: int
     n_updates: int
@@ -217,7 +225,7 @@ def fit(
     stop_after: int | None = None,
     prepared: PreparedRatings | None = None,
 ) -> FitResult:
-    """Train ``params.num_steps`` steps of blocked SGD.
+    """Train ``params.num_steps`` steps of blocked SGD for one model.
 
     ratings     training rows (user_id, movie_id, rating).
     start       optional start model (side, id, n, vec); defaults to the
@@ -227,41 +235,75 @@ def fit(
                 new folder below ``spark.checkpoint.dir``.
     trace       compute the training MSE after every step (and before the
                 first one) and store it in the progress table.
-    stop_after  stop once this many steps are complete (simulates an
-                interrupted run; call again with the same ``run_dir``).
+    stop_after  stop once this many steps are complete (an interrupted run;
+                call again with the same ``run_dir`` to finish it).
+    """
+    res = fit_many(ratings, [params], [start] if start is not None else None, run_dir,
+                   trace, stop_after, prepared)
+    res.factors = res.factors.drop("model")
+    return res
+
+
+def fit_many(
+    ratings: DataFrame,
+    params_list: list,
+    starts: list | None = None,
+    run_dir: str | None = None,
+    trace: bool = False,
+    stop_after: int | None = None,
+    prepared: PreparedRatings | None = None,
+) -> FitResult:
+    """Train several models on the same ratings and schedule in one pass.
+
+    All models share ``num_blocks`` and ``num_steps``; rank, reg, beta, tau0,
+    seed and loss may differ.  Model m is ``params_list[m]``.  With ``trace``
+    the recorded error is that of model 0.
     """
     spark = ratings.sparkSession
+    first = params_list[0]
+    for p in params_list:
+        if p.num_blocks != first.num_blocks or p.num_steps != first.num_steps:
+            raise ValueError("models trained together need the same num_blocks and num_steps")
+    settings = {m: settings_of(p) for m, p in enumerate(params_list)}
     run_dir = run_dir or new_work_dir(spark, "fit")
     own_prepared = prepared is None
     if own_prepared:
-        prepared = prepare_ratings(ratings, params.num_blocks)
+        prepared = prepare_ratings(ratings, first.num_blocks)
 
     done = _read_progress(spark, run_dir)
     if done:
         step0 = int(done[-1]["step"])
-        factors = spark.read.parquet(_factors_path(run_dir, step0))
         if done[-1]["n_updates"] != prepared.updates_before(step0):
             raise RuntimeError(f"run {run_dir} was made from different ratings")
+        factors = spark.read.parquet(_factors_path(run_dir, step0))
         history = [r.asDict() for r in done]
     else:
         step0 = 0
-        init = start if start is not None else initial_factors(prepared.df, params.rank, params.seed)
-        init.select("side", "id", "n", "vec").write.mode("overwrite").parquet(_factors_path(run_dir, 0))
+        counts = rating_count_table(prepared.df)
+        inits = []
+        for m, p in enumerate(params_list):
+            init = starts[m] if starts is not None and starts[m] is not None else with_seeded_vectors(
+                counts, p.rank, p.seed)
+            inits.append(init.select(F.lit(m).alias("model"), "side", "id", "n", "vec"))
+        init_all = inits[0]
+        for extra in inits[1:]:
+            init_all = init_all.unionByName(extra)
+        init_all.write.mode("overwrite").parquet(_factors_path(run_dir, 0))
         factors = spark.read.parquet(_factors_path(run_dir, 0))
         mse = _mse_value(prepared.df, factors) if trace else None
         history = [dict(step=0, stratum=None, n_updates=0, mse=mse)]
         _append_progress(spark, run_dir, history[-1])
 
-    last = params.num_steps if stop_after is None else min(params.num_steps, int(stop_after))
+    last = first.num_steps if stop_after is None else min(first.num_steps, int(stop_after))
     for step in range(step0, last):
-        nxt = sgd_step(prepared, factors, params, step)
+        nxt = sgd_step(prepared, factors, settings, step)
         path = _factors_path(run_dir, step + 1)
         nxt.write.mode("overwrite").parquet(path)
         factors = spark.read.parquet(path)
         mse = _mse_value(prepared.df, factors) if trace else None
         rec = dict(
             step=step + 1,
-            stratum=step % params.num_blocks,
+            stratum=step % first.num_blocks,
             n_updates=prepared.updates_before(step + 1),
             mse=mse,
         )
@@ -269,13 +311,15 @@ def fit(
         history.append(rec)
 
     steps_done = max(step0, last)
+    n_updates = prepared.updates_before(steps_done)
     if own_prepared:
         prepared.release()
-    return FitResult(factors, steps_done, prepared.updates_before(steps_done), run_dir, history)
+    return FitResult(factors, steps_done, n_updates, run_dir, history)
 
 
 def _mse_value(ratings: DataFrame, factors: DataFrame) -> float:
-    return float(model_mse(ratings, factors).first()["mse"])
+    model0 = factors.where(F.col("model") == 0) if "model" in factors.columns else factors
+    return float(model_mse(ratings, model0).first()["mse"])
 
 
 def _append_progress(spark: SparkSession, run_dir: str, rec: dict) -> None:
