@@ -2,8 +2,9 @@
 
 Jobs that cut lineage (per-step factor tables, prepared ratings) or write
 their outputs without a caller-supplied path put them below the cluster's
-shared checkpoint folder, ``spark.checkpoint.dir``.  That folder is read from
-the session; the library never invents a machine-local location.
+shared checkpoint folder, ``spark.checkpoint.dir``, read from the session.
+Only when that is unset does the library use a folder below the SQL
+warehouse directory, never a machine-local scratch location.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir() or root
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; blockfactor stores step tables "
-            "and outputs below that shared folder"
-        )
+        # Without a checkpoint folder, fall back to the warehouse folder,
+        # which is shared storage on a cluster as well.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(os.path.join(warehouse, "_blockfactor_checkpoints"))
+        root = sc.getCheckpointDir()
     return root
 
 
