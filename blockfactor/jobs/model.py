@@ -91,7 +91,7 @@ FACTOR_NORM_STATS_SQL = """WITH snap AS (
 g AS (SELECT side, run_id, id, count(*) AS k,
         max(CASE WHEN vec IS NOT NULL AND len(vec) = 8
                   AND len(list_filter(vec, lambda x: x IS NULL OR NOT isfinite(x))) = 0
-                 THEN sqrt(list_dot_product(vec, vec)) END) AS l
+                 THEN sqrt(list_sum(list_transform(vec, lambda x: x * x))) END) AS l
       FROM snap GROUP BY ALL)
 SELECT side, run_id, CAST(sum(k) AS BIGINT) AS n_rows, count(l) AS n_usable,
        avg(l) AS mean_norm, max(l) AS max_norm

@@ -20,6 +20,7 @@ Plan of one run:
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -212,6 +213,24 @@ def _read_progress(spark: SparkSession, run_dir: str):
     return [latest[k] for k in sorted(latest)]
 
 
+def completed_steps(spark: SparkSession, run_dir: str) -> list:
+    """Steps whose factor table was committed in ``run_dir``, ascending.
+
+    A step folder holds data files only after its write job committed, so
+    the listing of data files is the run's progress record.
+    """
+    try:
+        files = spark.read.parquet(os.path.join(run_dir, "factors")).inputFiles()
+    except AnalysisException:
+        return []
+    steps = set()
+    for f in files:
+        m = re.search(r"step=(\d+)", f)
+        if m:
+            steps.add(int(m.group(1)))
+    return sorted(steps)
+
+
 def _factors_path(run_dir: str, step: int) -> str:
     return os.path.join(run_dir, "factors", f"step={int(step):06d}")
 
@@ -270,13 +289,20 @@ def fit_many(
     if own_prepared:
         prepared = prepare_ratings(ratings, first.num_blocks)
 
-    done = _read_progress(spark, run_dir)
+    done = completed_steps(spark, run_dir)
     if done:
-        step0 = int(done[-1]["step"])
-        if done[-1]["n_updates"] != prepared.updates_before(step0):
+        step0 = done[-1]
+        factors = _read_factors(spark, run_dir, step0)
+        recorded = factors.select("n_updates").first()
+        if recorded is not None and recorded[0] != prepared.updates_before(step0):
             raise RuntimeError(f"run {run_dir} was made from different ratings")
-        factors = spark.read.parquet(_factors_path(run_dir, step0))
-        history = [r.asDict() for r in done]
+        factors = factors.select(*FACTOR_COLUMNS)
+        traced = {r["step"]: r.asDict() for r in _read_progress(spark, run_dir)} if trace else {}
+        history = [
+            traced.get(t, dict(step=t, stratum=None if t == 0 else (t - 1) % first.num_blocks,
+                               n_updates=prepared.updates_before(t), mse=None))
+            for t in done
+        ]
     else:
         step0 = 0
         counts = rating_count_table(prepared.df)
@@ -288,18 +314,18 @@ def fit_many(
         init_all = inits[0]
         for extra in inits[1:]:
             init_all = init_all.unionByName(extra)
-        init_all.write.mode("overwrite").parquet(_factors_path(run_dir, 0))
-        factors = spark.read.parquet(_factors_path(run_dir, 0))
+        _write_factors(init_all, run_dir, 0, 0)
+        factors = _read_factors(spark, run_dir, 0).select(*FACTOR_COLUMNS)
         mse = _mse_value(prepared.df, factors) if trace else None
         history = [dict(step=0, stratum=None, n_updates=0, mse=mse)]
-        _append_progress(spark, run_dir, history[-1])
+        if trace:
+            _append_progress(spark, run_dir, history[-1])
 
     last = first.num_steps if stop_after is None else min(first.num_steps, int(stop_after))
     for step in range(step0, last):
         nxt = sgd_step(prepared, factors, settings, step)
-        path = _factors_path(run_dir, step + 1)
-        nxt.write.mode("overwrite").parquet(path)
-        factors = spark.read.parquet(path)
+        _write_factors(nxt, run_dir, step + 1, prepared.updates_before(step + 1))
+        factors = _read_factors(spark, run_dir, step + 1).select(*FACTOR_COLUMNS)
         mse = _mse_value(prepared.df, factors) if trace else None
         rec = dict(
             step=step + 1,
@@ -307,7 +333,8 @@ def fit_many(
             n_updates=prepared.updates_before(step + 1),
             mse=mse,
         )
-        _append_progress(spark, run_dir, rec)
+        if trace:
+            _append_progress(spark, run_dir, rec)
         history.append(rec)
 
     steps_done = max(step0, last)
@@ -317,6 +344,17 @@ def fit_many(
     return FitResult(factors, steps_done, n_updates, run_dir, history)
 
 
+def _write_factors(factors: DataFrame, run_dir: str, step: int, n_updates: int) -> None:
+    """Commit one step: its factor table together with the update count."""
+    factors.select(*FACTOR_COLUMNS).withColumn("n_updates", F.lit(int(n_updates)).cast("long")).write.mode(
+        "overwrite"
+    ).parquet(_factors_path(run_dir, step))
+
+
+def _read_factors(spark: SparkSession, run_dir: str, step: int) -> DataFrame:
+    return spark.read.parquet(_factors_path(run_dir, step))
+
+
 def _mse_value(ratings: DataFrame, factors: DataFrame) -> float:
     model0 = factors.where(F.col("model") == 0) if "model" in factors.columns else factors
     return float(model_mse(ratings, model0).first()["mse"])
