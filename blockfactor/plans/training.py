@@ -97,25 +97,39 @@ class PreparedRatings:
         self.df.unpersist()
 
 
-def prepare_ratings(ratings: DataFrame, num_blocks: int) -> PreparedRatings:
-    """Tag, partition by block and cache the training ratings.
+MAX_ROWS_PER_PARTITION = 20_000_000
 
-    The per-stratum counts (B numbers) are the only values brought to the
-    driver; they set every step's step-size offset.
+
+def prepare_ratings(
+    ratings: DataFrame, num_blocks: int, max_rows_per_partition: int = MAX_ROWS_PER_PARTITION
+) -> PreparedRatings:
+    """Tag, partition and cache the training ratings.
+
+    The per-stratum counts (B numbers) come first, from a partial aggregate
+    over the source; they set every step's step-size offset.  While a user
+    block of all strata fits ``max_rows_per_partition`` rows, the cache is
+    hash-partitioned by block, which a step's cogroup reuses without
+    shuffling ratings.  Beyond that, the cache is partitioned by (stratum,
+    block) into partitions of bounded size and each step shuffles only its
+    own stratum (1/B of the ratings) to the blocks.
     """
     spark = ratings.sparkSession
-    parts = num_partitions(spark, num_blocks)
-    df = (
-        with_blocks(ratings.select("user_id", "movie_id", "rating"), num_blocks)
-        .repartition(parts, "block")
-        .sortWithinPartitions("block", "stratum", "user_id", "movie_id", "rating")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    tagged = with_blocks(ratings.select("user_id", "movie_id", "rating"), num_blocks)
     counts = {
         r["stratum"]: r["n"]
-        for r in df.groupBy("stratum").agg(F.count(F.lit(1)).alias("n")).collect()
+        for r in tagged.groupBy("stratum").agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    return PreparedRatings(df, int(num_blocks), [int(counts.get(s, 0)) for s in range(num_blocks)])
+    stratum_counts = [int(counts.get(s, 0)) for s in range(num_blocks)]
+    total = sum(stratum_counts)
+    if total <= int(num_blocks) * max_rows_per_partition:
+        laid_out = tagged.repartition(num_partitions(spark, num_blocks), "block")
+    else:
+        parts = -(-total // max_rows_per_partition)
+        laid_out = tagged.repartition(parts, "stratum", "block")
+    df = laid_out.sortWithinPartitions("block", "stratum", "user_id", "movie_id", "rating").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    return PreparedRatings(df, int(num_blocks), stratum_counts)
 
 
 def rating_count_table(ratings: DataFrame) -> DataFrame:

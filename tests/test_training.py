@@ -149,3 +149,17 @@ def test_model_mse_counts_missing_vectors_as_zero(spark):
     row = model_mse(ratings, factors).first()
     assert row["n"] == 2
     assert row["mse"] == pytest.approx(((2 - 1.5) ** 2 + 16) / 2)
+
+
+def test_large_layout_gives_the_same_model(spark):
+    from blockfactor.plans.training import prepare_ratings
+
+    ratings = training_ratings(spark, tables("sf0.001"))
+    params = SGDParams(rank=4, num_blocks=4, num_steps=4, beta=0.6, reg=0.1)
+    small = vectors(fit(ratings, params))
+    prepared = prepare_ratings(ratings, 4, max_rows_per_partition=500)
+    assert prepared.df.rdd.getNumPartitions() > 4
+    large = vectors(fit(ratings, params, prepared=prepared))
+    assert small.keys() == large.keys()
+    for k in small:
+        assert small[k] == pytest.approx(large[k], abs=1e-12)
