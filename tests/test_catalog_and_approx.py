@@ -11,7 +11,7 @@ from blockfactor.jobs import approx as approx_jobs
 from blockfactor.jobs import model as model_jobs
 from blockfactor.operators import approx, recommend
 from blockfactor.sources.tables import training_ratings
-from conftest import tables
+from datapaths import tables
 
 VEC = "id long, vec array<double>"
 

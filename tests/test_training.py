@@ -12,7 +12,7 @@ from blockfactor.plans.training import (
     rating_count_table,
 )
 from blockfactor.sources.tables import training_ratings
-from conftest import tables
+from datapaths import tables
 import serial_model
 
 TINY = [(1, 1, 5.0), (1, 2, 3.0), (1, 3, 4.0), (2, 1, 4.0), (2, 3, 1.0), (4, 2, 2.0), (4, 5, 5.0)]
