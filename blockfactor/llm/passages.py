@@ -87,8 +87,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, id_col="doc_id",
     """One row per paragraph that occurs more than once, exactly or nearly:
     (id, first_word, n_words, group_id, group_doc, removed).
 
-    ``group_doc`` is the id of the group's first place, the only one that is
-    not ``removed``.  Words count from 0.
+    ``group_doc`` is the id of the group's first place, which is not ``removed``.  Words count from 0.
     """
     scratch = Scratch(docs.sparkSession, "passages")
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -168,11 +167,14 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, id_col="doc_id",
     )
     heads = grouped.groupBy("group_id").agg(F.min(order).alias("head"), apart.alias("apart")).where("apart")
     heads = scratch.write(heads.drop("apart"), "heads")
+    # What overlaps the first place in its own document stays with it.
+    near = F.col("first_word") - F.col("head.first_word") < SPAN + SHINGLE - 1
+    kept = F.col("id").eqNullSafe(F.col("head.id")) & near
     return grouped.join(heads, "group_id").select(
         F.col("id").alias(id_col),
         "first_word",
         F.lit(SPAN + SHINGLE - 1).alias("n_words"),
         "group_id",
         F.col("head.id").alias("group_doc"),
-        (order != F.col("head")).alias("removed"),
+        (~kept).alias("removed"),
     )
