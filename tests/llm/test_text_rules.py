@@ -64,7 +64,7 @@ def test_secrets(spark):
         f"x {key.hex()} y": [("hex", 2, 2 + 2 * len(key)), ("key", 2, 2 + 2 * len(key))],
         f"a {token} b": [("token", 2, 2 + len(token))],
         f"{part({'no': 1})}.{part({'a': 1})}.xx {plain}": [],
-        "API_key = 'abcdefghijkl' PASSWORD:token=abcdefghijklmnop AKIA" + "A" * 14: [("assign", 0, 23), ("access", 57, 75)],
+        "API_key = 'abcdefghijkl' PASSWORD:token=abcdefghijklmnop AKIA" + "A" * 14: [("assign", 0, 23), ("assign", 25, 56), ("access", 57, 75)],
         "ſecret=abcdefghijkl " + "0" * 15: [],
         "": [],
         None: [],
