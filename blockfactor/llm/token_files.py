@@ -31,10 +31,6 @@ from blockfactor.llm import words as w
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: A special token of the tokenizer that keeps words apart within one call.
-BREAK = "<|startoftext|>"
-
-
 class WordEncoder:
     """Token ids of texts, for tokenizers that drop white space.
 
@@ -44,12 +40,12 @@ class WordEncoder:
     fewer distinct words.
     """
 
-    def __init__(self, definition: str, most_known: int = 2_000_000):
+    def __init__(self, definition: str, most_known: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.break_id = self.tokenizer.token_to_id(BREAK)
+        (self.stop_id,) = self.tokenizer.encode(".", add_special_tokens=False).ids
         self.known: dict[str, int] = {}
         self.most_known = most_known
         self.forget()
@@ -61,19 +57,22 @@ class WordEncoder:
         self.learn([".", ","])
 
     def learn(self, new: list[str]) -> None:
-        plain = [x for x in new if "<|" not in x] if self.break_id is not None else []
-        rest = [x for x in new if "<|" in x] if self.break_id is not None else new
-        calls = [plain[i : i + 1000] for i in range(0, len(plain), 1000)]
-        encode = lambda texts: [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """Encode new words, many in one call with full stops between them."""
+        plain = [x for x in new if "." not in x and "<|" not in x]
+        rest = [x for x in new if "." in x or "<|" in x]
+        calls = [plain[i : i + 100] for i in range(0, len(plain), 100)]
         found, sizes = [], []
-        for part, ids in zip(calls, encode([BREAK.join(x) for x in calls])):
-            breaks = np.flatnonzero(ids == self.break_id)
-            assert len(breaks) == len(part) - 1
-            sizes.append(np.diff(np.r_[-1, breaks, len(ids)]) - 1)
-            found.append(np.delete(ids, breaks))
-        for ids in encode(rest):
+        encoded = self.tokenizer.encode_batch_fast([" . ".join(x) for x in calls] + rest, add_special_tokens=False)
+        for part, ids in zip(calls, encoded):
+            ids = np.array(ids.ids, np.int32)
+            stops = np.flatnonzero(ids == self.stop_id)
+            if len(stops) != len(part) - 1:
+                raise ValueError("the tokenizer does not keep full stops apart")
+            sizes.append(np.diff(np.r_[-1, stops, len(ids)]) - 1)
+            found.append(np.delete(ids, stops))
+        for ids in encoded[len(calls) :]:
             sizes.append(np.array([len(ids)]))
-            found.append(ids)
+            found.append(np.array(ids.ids, np.int32))
         for word in plain + rest:
             self.known[word] = len(self.known)
         if found:
@@ -89,7 +88,7 @@ class WordEncoder:
         words, rows = w.split_words(texts)
         codes, distinct = w.encode_words(words)
         distinct = distinct.to_pylist()
-        marks = {".": 0, ",": 1}
+        marks = {x: self.known[x] for x in ".,"}
         tails = np.array([marks.get(x[-1], -1) if len(x) > 1 and x[-2].isalpha() else -1 for x in distinct], np.int64)
         cores = [x if tail < 0 else x[:-1] for x, tail in zip(distinct, tails)]
         self.learn(list(dict.fromkeys(x for x in cores if x not in self.known)))
@@ -112,6 +111,22 @@ class WordEncoder:
         return out, np.add.reduceat(sizes, np.cumsum(per_text) - per_text) if len(texts) else np.empty(0, np.int64)
 
 
+def worker_encoder(definition: str) -> WordEncoder:
+    """The encoder of this worker process.
+
+    Spark uses its Python workers for many tasks, and words that one task has
+    encoded serve the next.  This module ships by value, so the encoder is kept
+    with the tokenizers library, which each process imports once.
+    """
+    import tokenizers
+
+    kept = tokenizers.__dict__.setdefault("_word_encoders", {})
+    if definition not in kept:
+        kept.clear()
+        kept[definition] = WordEncoder(definition)
+    return kept[definition]
+
+
 def write_token_files(
     docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col="doc_id", text_col="text"
 ) -> None:
@@ -126,7 +141,7 @@ def write_token_files(
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches):
-        encoder, before = WordEncoder(definition.value), 0
+        encoder, before = worker_encoder(definition.value), 0
         for batch in batches:
             for part in w.text_slices(batch, limit=w.SLICE_BYTES // 2):
                 ids, sizes = encoder.encode(pc.fill_null(part.column(1), ""), end_id)
@@ -155,37 +170,44 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the token files with ``start``, the number of ids of all
-    documents before, in all files."""
-    rows = spark.read.orc(path).withColumn("_file", F.col("_metadata.file_name"))
-    files = rows.groupBy("_file").agg(F.sum("n_tokens").alias("_size"))
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select(F.col("_file").alias("_name"), F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    """The rows of the token files, each with the name of its file."""
+    return spark.read.orc(path).withColumn("file_name", F.col("_metadata.file_name"))
+
+
+def with_start(rows: DataFrame, token_rows: DataFrame) -> DataFrame:
+    """``rows`` with ``start``, the number of ids of all documents before.
+
+    ``rows`` has the ``file_name`` and ``first_token`` of documents of
+    ``token_rows``, from :func:`read_token_files`.
+    """
+    files = token_rows.groupBy("file_name").agg(F.sum("n_tokens").alias("_size"))
+    before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select(F.col("file_name").alias("_name"), F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
     return (
-        rows.join(offsets, F.col("_file") == F.col("_name"))
+        rows.join(offsets, F.col("file_name") == F.col("_name"))
         .withColumn("start", F.col("_before") + F.col("first_token"))
-        .drop("_file", "_name", "_before")
+        .drop("_name", "_before")
     )
 
 
-def token_checksums(tokens: DataFrame, id_col="doc_id") -> DataFrame:
+def token_checksums(token_rows: DataFrame, id_col="doc_id") -> DataFrame:
     """(id, start, n_tokens, ids_crc32): the CRC-32 of each document's ids as
-    little-endian unsigned 32-bit integers."""
-    id_type = tokens.schema[id_col].dataType.simpleString()
+    little-endian unsigned 32-bit integers, read from the token files."""
+    id_type = token_rows.schema[id_col].dataType.simpleString()
 
     def run(batches):
         for batch in batches:
             lists = batch.column(3)
-            ids = lists.values.to_numpy(zero_copy_only=False).astype("<u4")
+            ids = lists.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False)
             cuts = lists.offsets.to_numpy()
             sums = [zlib.crc32(ids[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
             sizes = pa.array(np.diff(cuts).astype(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), sizes, pa.array(sums, pa.int64())], ["id", "start", "n_tokens", "ids_crc32"]
+                [batch.column(0), batch.column(1), batch.column(2), sizes, pa.array(sums, pa.int64())],
+                ["id", "file_name", "first_token", "n_tokens", "ids_crc32"],
             )
 
-    return (
-        tokens.select(F.col(id_col).alias("id"), "start", "n_tokens", "token_ids")
-        .mapInArrow(run, f"id {id_type}, start long, n_tokens long, ids_crc32 long")
-        .withColumnRenamed("id", id_col)
+    summed = token_rows.select(F.col(id_col).alias("id"), "file_name", "first_token", "token_ids").mapInArrow(
+        run, f"id {id_type}, file_name string, first_token long, n_tokens long, ids_crc32 long"
     )
+    return with_start(summed, token_rows).select(F.col("id").alias(id_col), "start", "n_tokens", "ids_crc32")

@@ -101,10 +101,11 @@ def test_token_files_round_trip(spark, docs, scratch_dir):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write_token_files(docs, scratch_dir + "/ids", path, 2)
-    rows = token_files.read_token_files(spark, scratch_dir + "/ids").orderBy("doc_id")
+    rows = token_files.read_token_files(spark, scratch_dir + "/ids")
     whole, start = Tokenizer.from_file(path), 0
     sums = {r.doc_id: r.ids_crc32 for r in token_files.token_checksums(rows).collect()}
-    for row, text in zip(rows.collect(), odd_texts(), strict=True):
+    placed = token_files.with_start(rows, rows).orderBy("doc_id").collect()
+    for row, text in zip(placed, odd_texts(), strict=True):
         expected = whole.encode(text or "", add_special_tokens=False).ids + [2]
         assert row.token_ids == expected and row.start == start and row.n_tokens == len(expected)
         assert sums[row.doc_id] == zlib.crc32(np.array(expected, "<u4").tobytes())
