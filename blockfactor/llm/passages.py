@@ -38,6 +38,8 @@ from blockfactor.llm.scratch import Scratch
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHINGLE, REACH, SPAN, BANDS = 5, 32, 16, 3
+#: Bits of the table that tells tasks which bands may be shared.
+TABLE_BITS = 23
 #: Bands with more different paragraphs than this compare each with one of them.
 CROWDED = 16
 
@@ -76,6 +78,18 @@ def paragraphs(texts: pa.Array):
     return of[at], (first - np.searchsorted(rows, of))[at], runs[at[:, None] + np.arange(SPAN)]
 
 
+def slot_of(keys: np.ndarray) -> np.ndarray:
+    return (keys.view(np.uint64) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+
+
+def bit_table(keys: DataFrame):
+    """A broadcast table of fixed size, with a bit for every slot that a key has."""
+    slots = keys.select(F.shiftrightunsigned("key", 64 - TABLE_BITS).alias("slot")).distinct()
+    table = np.zeros(1 << TABLE_BITS, bool)
+    table[slots.toPandas()["slot"].to_numpy(np.int64)] = True  # no more rows than the table has bits
+    return keys.sparkSession.sparkContext.broadcast(np.packbits(table))
+
+
 def content_hash(shingles: np.ndarray) -> np.ndarray:
     total = np.zeros(len(shingles), np.uint64)
     for k in range(SPAN):
@@ -96,26 +110,39 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, id_col="doc_id",
         for batch in batches:
             for part in w.text_slices(batch):
                 of, first, shingles = paragraphs(part.column(1))
-                bands = [w.mix(shingles + np.uint64(0x632BE59BD9B4E019 * (k + 1) % 2**64)).min(axis=1) for k in range(BANDS)]
                 columns = {"id": part.column(0).take(pa.array(of)), "first_word": first, "content": content_hash(shingles)}
-                columns["bands"] = pa.FixedSizeListArray.from_arrays(
-                    pa.array(np.stack(bands, axis=1).view(np.int64).ravel()), BANDS
-                ).cast(pa.list_(pa.int64()))
+                for k in range(BANDS):
+                    salt = np.uint64(0x632BE59BD9B4E019 * (k + 1) % 2**64)
+                    columns[f"band{k}"] = w.mix(shingles + salt).min(axis=1).view(np.int64)
                 yield pa.RecordBatch.from_pydict(columns)
 
+    bands = [f"band{k}" for k in range(BANDS)]
     two = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     signed = scratch.write(
-        two.mapInArrow(sign, f"id {id_type}, first_word long, content long, bands array<long>"), "paragraphs"
+        two.mapInArrow(sign, f"id {id_type}, first_word long, content long, " + ", ".join(f"{x} long" for x in bands)),
+        "paragraphs",
+    )
+    # Exact copies become one row, however many there are.
+    texts = signed.groupBy("content").agg(
+        F.min("id").alias("of"), F.count(F.lit(1)).alias("places"), *(F.min(x).alias(x) for x in bands)
     )
-    keyed = signed.select("id", "first_word", "content", F.posexplode("bands").alias("band", "key"))
+    texts = scratch.write(texts, "texts")
     # Bands have hash functions of their own, so a key belongs to one band.
-    shared = scratch.write(keyed.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
-    places = scratch.write(keyed.drop("band").join(shared, "key"), "places")
-
-    texts = places.groupBy("key", "content").agg(F.min(F.struct("id", "first_word")).alias("place"))
-    groups = texts.groupBy("key").agg(F.count(F.lit(1)).alias("different"), F.min("content").alias("smallest"))
+    keyed = texts.select("content", F.explode(F.array(*bands)).alias("key"))
+    groups = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("different"), F.min("content").alias("smallest"))
     groups = scratch.write(groups.where("different > 1"), "groups")
-    members = scratch.write(texts.join(groups, "key"), "members")
+    may_meet = bit_table(groups.select("key"))
+
+    def meet(batches):
+        known = np.unpackbits(may_meet.value).view(bool)
+        for batch in batches:
+            for k in range(BANDS):
+                key = batch.column(2 + k)
+                hit = pa.array(known[slot_of(key.to_numpy())])
+                yield pa.RecordBatch.from_arrays([x.filter(hit) for x in (batch.column(0), batch.column(1), key)], ["content", "of", "key"])
+
+    candidates = texts.select("content", "of", *bands).mapInArrow(meet, f"content long, of {id_type}, key long")
+    members = scratch.write(candidates.join(groups, "key"), "members")
     few = members.where(F.col("different") <= CROWDED)
     pairs = few.select("key", F.col("content").alias("a")).join(few.select("key", F.col("content").alias("b")), "key")
     pairs = pairs.where("a < b").select("a", "b").union(
@@ -125,18 +152,18 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, id_col="doc_id",
     def fetch(batches):
         for batch in batches:
             for part in w.text_slices(batch, "text"):
-                of, first, shingles = paragraphs(part.column(0))
-                wanted = [set(x) for x in part.column(1).to_pylist()]
-                chosen = np.array([f in wanted[r] for r, f in zip(of.tolist(), first.tolist())], bool)
+                of, _, shingles = paragraphs(part.column(0))
+                contents, wanted = content_hash(shingles), part.column(1)
+                chosen = np.isin(contents, wanted.flatten().to_numpy())
                 own = shingles[chosen]
                 offsets = pa.array(np.arange(len(own) + 1) * SPAN, pa.int32())
                 lists = pa.ListArray.from_arrays(offsets, pa.array(own.view(np.int64).ravel()))
-                yield pa.RecordBatch.from_arrays([pa.array(content_hash(own)), lists], ["content", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(contents[chosen]), lists], ["content", "shingles"])
 
-    needed = members.groupBy(F.col("place.id").alias("of")).agg(F.collect_set("place.first_word").alias("wanted"))
+    needed = members.groupBy(F.col("of").alias("doc")).agg(F.collect_set("content").alias("wanted"))
     needed = scratch.write(needed, "needed")
     known = scratch.write(
-        two.join(needed, F.col("id") == F.col("of"))
+        two.join(needed, F.col("id") == F.col("doc"))
         .select("text", "wanted")
         .mapInArrow(fetch, "content long, shingles array<long>")
         .dropDuplicates(["content"]),
@@ -150,13 +177,15 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, id_col="doc_id",
     alike = F.size(F.array_intersect("x", "y")) >= similarity * F.size(F.array_union("x", "y"))
     parts = scratch.write(connected_components(compared.where(alike).select("a", "b"), scratch), "components")
 
-    once = places.select("id", "first_word", "content").distinct().withColumn("group", F.col("content"))
-    copies = places.groupBy("key", "content").count().where("count > 1").select("content").distinct()
+    copied = texts.where("places > 1").select("content").union(parts.select("node")).distinct()
+    named = scratch.write(
+        copied.join(parts.withColumnRenamed("node", "content"), "content", "left").select(
+            F.col("content").alias("text_hash"), F.coalesce("component", "content").alias("group_id")
+        ),
+        "named",
+    )
     grouped = scratch.write(
-        once.join(copies.union(parts.select("node")).distinct(), "content", "left_semi")
-        .join(parts.withColumnRenamed("node", "content"), "content", "left")
-        .select("id", "first_word", F.coalesce("component", "group").alias("group_id")),
-        "grouped",
+        signed.join(named, F.col("content") == F.col("text_hash")).select("id", "first_word", "group_id").distinct(), "grouped"
     )
     order = F.struct(F.col("id").isNull().alias("unknown"), "id", "first_word")
     # Neighbouring paragraphs of one document overlap, and do not repeat each other.
