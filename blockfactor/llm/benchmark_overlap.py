@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockfactor.llm import words as w
-from blockfactor.llm.scratch import Scratch
+from blockfactor.llm.scratch import Scratch, broadcast_if_small
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -150,7 +150,7 @@ def contained_items(
 
     wanted = items.select(items[item_col].alias("item_id"), items[item_text_col].alias("item_text"))
     pairs = (
-        texts.join(candidates, F.col("id") == F.col("doc"))
+        texts.join(broadcast_if_small(candidates), F.col("id") == F.col("doc"))
         .join(wanted, F.col("item") == F.col("item_id"))
         .select("id", "item", "text", "item_text")
     )

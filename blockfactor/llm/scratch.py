@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blockfactor.session import new_work_dir
 
@@ -34,3 +35,12 @@ class Scratch:
         jvm = self.spark.sparkContext._jvm
         target = jvm.org.apache.hadoop.fs.Path(path)
         target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def broadcast_if_small(table: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
+    """``table``, marked for a broadcast join if it has no more than ``most_rows``.
+
+    For narrow written tables that select documents: joining them does not move
+    the texts then.  Larger ones are joined by a shuffle, with the same result.
+    """
+    return F.broadcast(table) if table.count() <= most_rows else table

@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from blockfactor.llm import words as w
 from blockfactor.llm.components import connected_components
-from blockfactor.llm.scratch import Scratch
+from blockfactor.llm.scratch import Scratch, broadcast_if_small
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -189,6 +189,6 @@ def keep_first_of_groups(docs: DataFrame, groups: DataFrame, id_col="doc_id") ->
         ids.where("_first").select(F.col(id_col).alias("_id"), "_rows"), "first"
     )
     same = docs[id_col] == F.col("_id")
-    once = docs.join(first.where("_rows = 1"), same, "left_semi")
-    again = docs.join(first.where("_rows > 1"), same, "left_semi").dropDuplicates([id_col])
+    once = docs.join(broadcast_if_small(first.where("_rows = 1")), same, "left_semi")
+    again = docs.join(broadcast_if_small(first.where("_rows > 1")), same, "left_semi").dropDuplicates([id_col])
     return once.unionByName(again).unionByName(docs.where(docs[id_col].isNull()))

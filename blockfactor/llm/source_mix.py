@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockfactor.llm.scratch import Scratch
+from blockfactor.llm.scratch import Scratch, broadcast_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 RANGES = 4096
@@ -149,5 +149,5 @@ def take_copies(docs: DataFrame, plan: DataFrame, id_col="doc_id") -> DataFrame:
     Rows without an id are taken once."""
     copies = plan.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").alias("_copies"))
     copies = Scratch(docs.sparkSession, "copies").write(copies.where("_copies > 0"), "copies")
-    kept = docs.join(copies, docs[id_col] == F.col("_id")).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    kept = docs.join(broadcast_if_small(copies), docs[id_col] == F.col("_id")).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     return kept.select(*(docs[c] for c in docs.columns)).unionByName(docs.where(docs[id_col].isNull()))

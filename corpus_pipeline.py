@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blockfactor.llm import benchmark_overlap, repetition, simhash, source_mix, token_files
 from blockfactor.llm.jobs import END_ID, SOURCE_WEIGHTS, default_tokenizer
-from blockfactor.llm.scratch import Scratch
+from blockfactor.llm.scratch import Scratch, broadcast_if_small
 from blockfactor.session import new_work_dir
 from blockfactor.sources.tables import load_table
 
@@ -29,7 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     leaks = benchmark_overlap.contained_items(docs, load_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    leaks = Scratch(spark, "benchmark-leaks").write(leaks.select("doc_id").distinct(), "documents")
+    return docs.join(broadcast_if_small(leaks), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
