@@ -4,9 +4,9 @@ Every job reads a folder that receives new files, keeps its progress in a
 checkpoint folder and writes through ``foreachBatch`` into per-batch
 folders (``batch=<id>``) with overwrite.  A micro-batch that is replayed
 after a failure or restart rewrites exactly its own folder, so sinks hold
-each input once.  Aggregations run in update mode under a watermark, so
-the state of closed groups is dropped; the readers below reduce the
-emitted versions to the latest row per key.
+each input once.  Aggregations write the partial sums of each batch, and the
+readers add them up.  So no state is kept between batches, and a row counts
+however late it arrives.
 
 ``run_available`` drives a query over everything that has arrived (the
 ``availableNow`` trigger) and returns when it is done.
@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockfactor.functions.vectors import dot, is_finite
@@ -58,105 +58,73 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def event_time(col: str):
-    """Watermarks need an instant: the wall-clock column read in the session zone."""
-    return F.col(col).cast("timestamp")
-
-
-def latest_per_key(df: DataFrame, keys, version_col: str = "batch") -> DataFrame:
-    """The row of the highest version per key (update-mode emissions)."""
-    order = Window.partitionBy(*keys).orderBy(F.desc(version_col))
-    return df.withColumn("_k", F.row_number().over(order)).where(F.col("_k") == 1).drop("_k")
-
-
 def ingest_ratings(
     spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
-    dedup_delay: str = "2 days", max_files: int = 1,
+    max_files: int = 1,
 ) -> DataFrame:
     """Append each usable rating row once to ``table``; rows with a null or
     non-finite rating go to ``quarantine``.
 
-    Exact repeats are dropped with streaming de-duplication on all five
-    columns; the watermark on ``loaded_at`` lets Spark forget keys once their
-    load time is older than ``dedup_delay``.
+    A repeat equals an earlier row in all five columns.  Repeats are dropped
+    within the batch and against the rows that other batches have stored for
+    the same load times, at any distance in time.
     """
     stream = (
         spark.readStream.schema(RATING_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(source)
     )
     usable = F.col("rating").isNotNull() & is_finite(F.col("rating"))
-    deduped = (
-        stream.withColumn("_event", event_time("loaded_at"))
-        .withWatermark("_event", dedup_delay)
-        .dropDuplicates(["user_id", "movie_id", "rating", "rated_on", "loaded_at", "_event"])
-        .drop("_event")
-    )
-    writer = _batch_writer(
-        {table: lambda b: b.where(usable), quarantine: lambda b: b.where(~usable)}
-    )
-    run_available(deduped.writeStream.foreachBatch(writer), checkpoint)
+
+    columns = ["user_id", "movie_id", "rating", "rated_on", "loaded_at"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first, last = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        for path, wanted in ((table, usable), (quarantine, ~usable)):
+            rows = batch.where(wanted).select(*columns).distinct()
+            stored = read_batches(batch.sparkSession, path, RATING_SCHEMA + ", batch int").where(
+                (F.col("batch") < batch_id) & F.col("loaded_at").between(F.lit(first), F.lit(last))
+            )
+            same = [rows[c].eqNullSafe(stored[c]) for c in columns]
+            rows.join(stored, same, "left_anti").write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+
+    run_available(stream.writeStream.foreachBatch(write), checkpoint)
     return read_batches(spark, table, RATING_SCHEMA + ", batch int").drop("batch")
 
 
 def movie_daily_counts(
-    spark: SparkSession, source: str, out: str, late_out: str, checkpoint: str,
-    grace_days: int = 4, max_files: int = 1,
+    spark: SparkSession, source: str, out: str, checkpoint: str, grace_days: int = 4, max_files: int = 1,
 ) -> DataFrame:
     """Per (rated_on, movie_id): ratings loaded before ``rated_on + grace_days``
     (on time) and the others (late).
 
-    On-time rows are counted under a watermark on the day's closing time,
-    so a day's state is dropped once it closes; late rows never reopen it and
-    are written to ``late_out``.  The result joins both.
+    A late rating never changes a day's on-time count.  That count is final
+    once all loads from before the day's close have arrived.
     """
     stream = (
         spark.readStream.schema(RATING_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(source)
         .where(F.col("rating").isNotNull() & is_finite(F.col("rating")) & F.col("rated_on").isNotNull())
     )
     closes = F.col("rated_on").cast("timestamp_ntz") + F.make_dt_interval(F.lit(int(grace_days)))
-    tagged = stream.withColumn("closes_at", closes).withColumn("_closes", event_time("closes_at"))
-    on_time = tagged.where(F.col("loaded_at") < F.col("closes_at"))
-    late = tagged.where(F.col("loaded_at") >= F.col("closes_at")).select("rated_on", "movie_id", "loaded_at")
-    # An on-time row's closes_at lies within grace_days after its loaded_at,
-    # so with this delay a day stays open until loads have passed its close.
-    delay = f"{int(grace_days)} days"
-    counts = (
-        on_time.withWatermark("_closes", delay)
-        .groupBy("_closes", "closes_at", "movie_id")
-        .agg(F.count(F.lit(1)).alias("n_on_time"))
-    )
-    run_available(
-        counts.drop("_closes").writeStream.outputMode("update").foreachBatch(_batch_writer({out: lambda b: b})),
-        os.path.join(checkpoint, "on_time"),
-    )
-    run_available(
-        late.writeStream.foreachBatch(_batch_writer({late_out: lambda b: b})),
-        os.path.join(checkpoint, "late"),
-    )
-    emitted = read_batches(spark, out, "closes_at timestamp_ntz, movie_id long, n_on_time long, batch int")
-    on_time_final = latest_per_key(emitted, ["closes_at", "movie_id"]).select(
-        F.to_date(F.col("closes_at") - F.make_dt_interval(F.lit(int(grace_days)))).alias("rated_on"),
-        "movie_id",
-        "n_on_time",
-    )
-    late_counts = read_batches(
-        spark, late_out, "rated_on date, movie_id long, loaded_at timestamp_ntz, batch int"
-    ).groupBy("rated_on", "movie_id").agg(F.count(F.lit(1)).alias("n_late"))
-    return on_time_final.join(late_counts, ["rated_on", "movie_id"], "full").select(
-        "rated_on",
-        "movie_id",
-        F.coalesce("n_on_time", F.lit(0)).cast("long").alias("n_on_time"),
-        F.coalesce("n_late", F.lit(0)).cast("long").alias("n_late"),
+    on_time = F.col("loaded_at") < closes
+
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("rated_on", "movie_id").agg(
+            F.count_if(on_time).alias("n_on_time"), F.count_if(~on_time).alias("n_late")
+        )
+
+    run_available(stream.writeStream.foreachBatch(_batch_writer({out: count})), checkpoint)
+    parts = read_batches(spark, out, "rated_on date, movie_id long, n_on_time long, n_late long, batch int")
+    return parts.groupBy("rated_on", "movie_id").agg(
+        F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late")
     )
 
 
 def hourly_model_error(
     spark: SparkSession, source: str, model: DataFrame, out: str, checkpoint: str,
-    delay: str = "3 hours", max_files: int = 1,
+    max_files: int = 1,
 ) -> DataFrame:
     """Per hour of arrival: ratings and the model's mean squared error.
 
-    The model is a static table joined to every micro-batch; hours are
-    windows on ``loaded_at`` under a watermark.
+    The model is a static table joined to every micro-batch.
     """
     w = side_vectors(model, "W").select(F.col("id").alias("user_id"), F.col("vec").alias("w"))
     h = side_vectors(model, "H").select(F.col("id").alias("movie_id"), F.col("vec").alias("h"))
@@ -166,23 +134,16 @@ def hourly_model_error(
     )
     err = F.col("rating") - F.coalesce(dot("w", "h"), F.lit(0.0))
     scored = stream.join(w, "user_id", "left").join(h, "movie_id", "left").select(
-        "loaded_at", event_time("loaded_at").alias("_event"), (err * err).alias("se")
-    )
-    hourly = (
-        scored.withWatermark("_event", delay)
-        .groupBy(F.window("_event", "1 hour"), F.date_trunc("hour", "loaded_at").alias("hour_start"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("se").alias("sse"))
-        .select("hour_start", "n", "sse")
-    )
-    run_available(
-        hourly.writeStream.outputMode("update").foreachBatch(_batch_writer({out: lambda b: b})),
-        checkpoint,
-    )
-    emitted = read_batches(spark, out, "hour_start timestamp_ntz, n long, sse double, batch int")
-    return latest_per_key(emitted, ["hour_start"]).select(
-        "hour_start", "n", (F.col("sse") / F.col("n")).alias("mse")
+        F.date_trunc("hour", "loaded_at").cast("timestamp_ntz").alias("hour_start"), (err * err).alias("se")
     )
 
+    def add_up(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("hour_start").agg(F.count(F.lit(1)).alias("n"), F.sum("se").alias("sse"))
+
+    run_available(scored.writeStream.foreachBatch(_batch_writer({out: add_up})), checkpoint)
+    parts = read_batches(spark, out, "hour_start timestamp_ntz, n long, sse double, batch int")
+    return parts.groupBy("hour_start").agg(F.sum("n").alias("n"), (F.sum("sse") / F.sum("n")).alias("mse"))
+
 
 def score_requests(
     spark: SparkSession, source: str, model: DataFrame, out: str, checkpoint: str, max_files: int = 1,
@@ -252,10 +213,9 @@ def incremental_sgd(
     start_model.select("side", "id", "n", "vec").write.mode("overwrite").parquet(start_path)
 
     def train(batch: DataFrame, batch_id: int) -> None:
-        prior = read_batches(spark, model_dir, "side string, id long, n long, vec array<double>, batch int")
-        prior = latest_per_key(prior, ["side", "id"]).drop("batch") if batch_id > 0 else None
-        if prior is None or prior.isEmpty():
-            prior = spark.read.parquet(start_path)
+        # The model of the batch before, never this batch's own: a replay starts
+        # from where the first attempt did.
+        prior = spark.read.parquet(os.path.join(model_dir, f"batch={batch_id - 1}") if batch_id else start_path)
         counts = batch.groupBy(F.col("user_id").alias("id")).agg(F.count(F.lit(1)).alias("n_new")).select(
             F.lit("W").alias("side"), "id", "n_new"
         ).unionByName(
@@ -278,5 +238,6 @@ def incremental_sgd(
         res.factors.write.mode("overwrite").parquet(os.path.join(model_dir, f"batch={batch_id}"))
 
     run_available(stream.writeStream.foreachBatch(train), checkpoint)
-    final = read_batches(spark, model_dir, "side string, id long, n long, vec array<double>, batch int")
-    return latest_per_key(final, ["side", "id"]).drop("batch")
+    models = read_batches(spark, model_dir, "side string, id long, n long, vec array<double>, batch int")
+    last = models.agg(F.max("batch")).first()[0]
+    return models.where(F.col("batch") == last).drop("batch")

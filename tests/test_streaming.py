@@ -43,6 +43,33 @@ def test_ingest_once_across_batches_and_restarts(spark, scratch_dir):
     assert spark.read.parquet(q).count() == 2
 
 
+def test_rows_weeks_out_of_order_count(spark, scratch_dir):
+    src = scratch_dir + "/src"
+    new = (1, 1, 3.0, dt.date(2020, 3, 1), dt.datetime(2020, 3, 1, 10))
+    old = (1, 1, 1.0, dt.date(2020, 1, 1), dt.datetime(2020, 1, 1, 10))
+    land(spark, src, 0, [new])
+    land(spark, src, 1, [old])
+    land(spark, src, 2, [new, old])
+    out = streams.ingest_ratings(spark, src, *(scratch_dir + x for x in ("/t", "/q", "/c1")))
+    assert sorted(map(tuple, out.collect())) == sorted([new, old])
+    days = streams.movie_daily_counts(spark, src, scratch_dir + "/d", scratch_dir + "/c2")
+    assert sorted(map(tuple, days.collect())) == [(old[3], 1, 2, 0), (new[3], 1, 2, 0)]
+    hours = streams.hourly_model_error(spark, src, model(spark), scratch_dir + "/h", scratch_dir + "/c3")
+    assert sorted(map(tuple, hours.collect())) == [(old[4], 2, 1.0), (new[4], 2, 1.0)]
+
+
+def test_replayed_batch_trains_once(spark, scratch_dir):
+    """Without its commit record, the last batch runs again after a restart."""
+    land(spark, scratch_dir + "/src", 0, rows([(0, 5.0)] * 6))
+    start = model(spark).select("side", "id", "n", "vec")
+    args = (spark, scratch_dir + "/src", start, scratch_dir + "/m", scratch_dir + "/ck", SGDParams(rank=2, num_blocks=2, num_steps=2, beta=0.6, reg=0.0))
+    once = sorted(map(tuple, streams.incremental_sgd(*args).collect()))
+    for name in ("0", ".0.crc"):
+        if os.path.exists(f"{scratch_dir}/ck/commits/{name}"):
+            os.remove(f"{scratch_dir}/ck/commits/{name}")
+    assert sorted(map(tuple, streams.incremental_sgd(*args).collect())) == once
+
+
 def test_daily_counts_match_batch_rule(spark, scratch_dir):
     src = os.path.join(scratch_dir, "src")
     data = rows([(0, 4.0), (5, 3.0), (1, 2.0), (30, 5.0), (3, 1.0), (0, 2.0), (10, 4.0), (0, None)])
@@ -50,7 +77,7 @@ def test_daily_counts_match_batch_rule(spark, scratch_dir):
     for b, chunk in enumerate([data[:3], data[3:6], data[6:]]):
         land(spark, src, b, chunk)
     got = streams.movie_daily_counts(
-        spark, src, scratch_dir + "/out", scratch_dir + "/late", scratch_dir + "/ck"
+        spark, src, scratch_dir + "/out", scratch_dir + "/ck"
     )
     batch = spark.createDataFrame(data, SCHEMA).where(F.col("rating").isNotNull() & F.col("rated_on").isNotNull())
     on_time = F.col("loaded_at") < F.col("rated_on").cast("timestamp_ntz") + F.expr("INTERVAL 4 DAYS")
