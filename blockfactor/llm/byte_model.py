@@ -113,15 +113,13 @@ def weigh(nodes, depth: int, slot_bits: int) -> tuple[np.ndarray, np.ndarray, np
     n = 1 << slot_bits
     zeros, ones, parent = np.zeros((depth + 1) * n), np.zeros((depth + 1) * n), np.zeros((depth + 1) * n, np.int64)
     slot = nodes["slot"].to_numpy()
-    zeros[slot], ones[slot], parent[slot] = nodes["zeros"], nodes["ones"], nodes["parent"]
+    zeros[slot], ones[slot], parent[slot] = (nodes[x].to_numpy() for x in ("zeros", "ones", "parent"))
     total = zeros + ones
     lgamma = np.frompyfunc(math.lgamma, 1, 1)
     own = np.zeros(len(total))
     seen = np.flatnonzero(total)
-    own[seen] = (
-        lgamma(zeros[seen] + 0.5).astype(float) + lgamma(ones[seen] + 0.5).astype(float)
-        - lgamma(total[seen] + 1).astype(float) - math.log(math.pi)
-    )
+    for part in np.array_split(seen, len(seen) // 50_000 + 1):  # lgamma makes an object of each value
+        own[part] = lgamma(zeros[part] + 0.5) + lgamma(ones[part] + 0.5) - lgamma(total[part] + 1) - math.log(math.pi)
     weight, below = np.ones(len(total)), np.zeros(len(total))
     mixed = own.copy()
     for d in range(depth, -1, -1):
@@ -132,7 +130,7 @@ def weigh(nodes, depth: int, slot_bits: int) -> tuple[np.ndarray, np.ndarray, np
         if d:
             below += np.bincount(parent[level], weights=mixed[level], minlength=len(below))
     tag = np.full(len(total), -1, np.int32)
-    tag[slot] = nodes["tag"]
+    tag[slot] = nodes["tag"].to_numpy()
     return tag, ((ones + 0.5) / (total + 1)).astype(np.float32), weight.astype(np.float32)
 
 
@@ -198,7 +196,7 @@ def score_documents(docs: DataFrame, learn, depth: int = 5, slot_bits: int = 19,
     known = vocabulary.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
     n_train, n_distinct = known[0], known[1]
 
-    model = weigh(count_nodes(vocabulary, depth, slot_bits).toPandas(), depth, slot_bits)  # as many rows as slots at most
+    model = weigh(count_nodes(vocabulary, depth, slot_bits).toArrow(), depth, slot_bits)  # as many rows as slots at most
     model = spark.sparkContext.broadcast(model)
 
     def score(batches):

@@ -172,7 +172,7 @@ def test_byte_model_is_a_distribution(spark):
     import pyarrow as pa
 
     words = spark.createDataFrame([("ab", 50), ("abc", 7), ("b", 3), ("", 9)], "word string, count long")
-    model = byte_model.weigh(byte_model.count_nodes(words, 2, 12).toPandas(), 2, 12)
+    model = byte_model.weigh(byte_model.count_nodes(words, 2, 12).toArrow(), 2, 12)
     ends = pa.array([chr(c) for c in range(1, 128) if c not in (32, 9, 10, 11, 12, 13)])
     one = 10 ** byte_model.word_scores(ends, model, 2, 12)
     assert 0 < one.sum() < 1
