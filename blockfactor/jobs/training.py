@@ -98,7 +98,8 @@ def warm_start_training(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("side", "id", "n", F.coalesce("_saved", "_seeded").alias("vec"))
     )
     res = fit(ratings, L2, start=start)
-    run_id = (saved.agg(F.max("run_id")).first()[0] or 0) + 1
+    runs = [load_table(spark, tables_dir, x, ["run_id"]) for x in ("user_vectors", "movie_vectors")]
+    run_id = (runs[0].union(runs[1]).agg(F.max("run_id")).first()[0] or 0) + 1
     out = new_work_dir(spark, "warm-start")
     stamp = F.current_timestamp().cast("timestamp_ntz")
     for side, table, key in (("W", "user_vectors", "user_id"), ("H", "movie_vectors", "movie_id")):

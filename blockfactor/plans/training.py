@@ -20,7 +20,6 @@ Plan of one run:
 from __future__ import annotations
 
 import os
-import re
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -230,19 +229,13 @@ def _read_progress(spark: SparkSession, run_dir: str):
 def completed_steps(spark: SparkSession, run_dir: str) -> list:
     """Steps whose factor table was committed in ``run_dir``, ascending.
 
-    A step folder holds data files only after its write job committed, so
-    the listing of data files is the run's progress record.
+    Spark writes ``_SUCCESS`` after all files of a table are in place.  A step
+    without it was cut short and is computed again.
     """
-    try:
-        files = spark.read.parquet(os.path.join(run_dir, "factors")).inputFiles()
-    except AnalysisException:
-        return []
-    steps = set()
-    for f in files:
-        m = re.search(r"step=(\d+)", f)
-        if m:
-            steps.add(int(m.group(1)))
-    return sorted(steps)
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(os.path.join(run_dir, "factors", "step=*", "_SUCCESS"))
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return sorted(int(x.getPath().getParent().getName().removeprefix("step=")) for x in found)
 
 
 def _factors_path(run_dir: str, step: int) -> str:

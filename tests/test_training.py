@@ -1,5 +1,6 @@
 """Blocked SGD against hand-computed values and a serial Python model."""
 
+import os
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,17 @@ def test_result_ignores_input_partitioning(spark):
         assert a[k] == pytest.approx(b[k], abs=1e-12)
 
 
+def test_resume_ignores_a_half_written_step(spark, scratch_dir):
+    ratings = spark.createDataFrame([(i, j, float((i * j) % 5 + 1)) for i in range(8) for j in range(6)], "user_id long, movie_id long, rating double")
+    params = SGDParams(rank=2, num_blocks=2, num_steps=3, beta=0.6, reg=0.1)
+    whole = vectors(fit(ratings, params, run_dir=scratch_dir + "/whole"))
+    fit(ratings, params, run_dir=scratch_dir + "/cut")
+    last = os.path.join(scratch_dir, "cut", "factors", "step=000003")
+    os.remove(os.path.join(last, "_SUCCESS"))  # written last, so a crash leaves it out
+    os.remove(next(os.path.join(last, x) for x in sorted(os.listdir(last)) if x.startswith("part-")))
+    assert vectors(fit(ratings, params, run_dir=scratch_dir + "/cut")) == whole
+
+
 def test_resume_equals_uninterrupted_run(spark, scratch_dir):
     ratings = spark.createDataFrame(TINY * 3, SCHEMA)
     params = SGDParams(rank=2, num_blocks=2, num_steps=5, beta=0.5, reg=1.0)
