@@ -2,18 +2,20 @@
 
 Text is seen as words with a byte that ends each, and one more that ends the
 text.  A byte is eight binary decisions.  For each decision there is a context
-tree over the bytes before it in the same word: a node at depth d knows the
-last d bytes.  Every node has a Krichevsky-Trofimov estimate of its decision.
-Context-tree weighting (Willems et al., 1995) mixes the estimates of all
-depths, each by how well it would have coded the training text.  Where a text
-has a context that training has not, the next shorter one decides.
-
-A word's probability depends on the word alone, so the corpus is counted by
-distinct word, and each distinct word is scored once.  Nodes are kept in tables
-of fixed size, one for each depth, addressed by hash.  Of nodes that want the same
-slot the one from the more frequent words has it, and shorter contexts stand in
-for the others.  So the model has the same, bounded size for any corpus, and is
-sent to all tasks; the counts in it come from every training text.
+tree over the bytes before it: a node at depth d knows the last d bytes.  Every
+node has a Krichevsky-Trofimov estimate of its decision.  Context-tree weighting
+(Willems et al., 1995) mixes the estimates of all depths, each by how well it
+would have coded the training text.  Where a text has a context that training
+has not, the next shorter one decides.
+
+The first three bytes of a word, its head, are seen after the last three of the
+word before.  The contexts of the other bytes, its tail, end at the start of the
+word.  So the corpus is counted by distinct tail and by distinct head with the
+bytes before it, and each of these is scored once, however often it occurs.
+Nodes are kept in tables of fixed size, one for each depth, addressed by hash.
+Of nodes that want the same slot the one from the more frequent words has it, and
+shorter contexts stand in for the others.  So the model can be sent to all tasks
+for any corpus; the counts in it come from every training text.
 
 Texts are cut into blocks of a few megabytes.  A block keeps its distinct words
 once and its texts as numbers of them.  Counts and scores come back to a block by
@@ -46,108 +48,184 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 END = ""
 
 
-def decisions(words: pa.Array, depth: int, slot_bits: int):
-    """All binary decisions in the spelling of the words.
+#: Bytes of a word that are seen after the word before, and bytes seen of that one.
+HEAD = 3
+#: Stands where a short word has no byte; UTF-8 never uses it.
+NO_BYTE = 0xFF
 
-    Returns the slots and the tags of the nodes (depth + 1, 8, bytes), the bits
-    (8, bytes) and the index of each byte's word.  The tag tells nodes of one slot apart.
+
+def level_starts(depth: int, slot_bits: int) -> np.ndarray:
+    """The first slot of each depth's table, and the number of all slots."""
+    return np.append(0, np.cumsum([1 << level_bits(d, slot_bits) for d in range(depth + 1)]))
+
+
+def level_bits(d: int, slot_bits: int) -> int:
+    """Short contexts are few, so their tables are smaller."""
+    return min(slot_bits, 10 + 4 * d)
+
+
+def word_edges(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The head of each word, with its end, and its last bytes, as 24-bit numbers."""
+    binary = words.cast(pa.binary())
+
+    def packed(pieces: pa.Array) -> np.ndarray:
+        data = b"".join(pieces.to_pylist())
+        return np.frombuffer(data, np.uint8).reshape(-1, HEAD).astype(np.int64) @ np.array([1 << 16, 1 << 8, 1])
+
+    joined = pc.binary_join_element_wise
+    no_byte = pa.scalar(bytes([NO_BYTE]) * HEAD, pa.binary())
+    ended = pc.if_else(pc.equal(words, END), pa.scalar(b"\n"), joined(binary, pa.scalar(b" "), pa.scalar(b"")))
+    heads = pc.binary_slice(joined(ended, no_byte, pa.scalar(b"")), 0, HEAD)
+    lasts = pc.binary_slice(joined(pa.scalar(b" " * HEAD), binary, pa.scalar(b"")), -HEAD)
+    return packed(heads), packed(lasts)
+
+
+def heads_in_order(heads: np.ndarray, lasts: np.ndarray, codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The head of every word and end of some texts after the bytes before it, and the index of its text.
+
+    ``heads`` and ``lasts`` are those of the distinct words, then of the end.
     """
-    spelled = pc.if_else(pc.equal(words, END), "\n", pc.binary_join_element_wise(words, " ", ""))
+    ends = np.cumsum(sizes)
+    tokens = np.insert(codes, ends, len(heads) - 1)
+    before = np.append(len(heads) - 1, tokens[:-1]) if len(tokens) else tokens
+    return lasts[before] << 24 | heads[tokens], np.repeat(np.arange(len(sizes)), sizes + 1)
+
+
+def spell_tails(words: pa.Array):
+    """The bytes of the words, the index of each byte's word, and its place."""
+    spelled = pc.if_else(pc.equal(words, END), "", pc.binary_join_element_wise(words, " ", ""))
     offsets = np.frombuffer(spelled.buffers()[1], np.int32)[spelled.offset : spelled.offset + len(spelled) + 1]
-    text = np.frombuffer(spelled.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    text = np.frombuffer(spelled.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     owner = np.repeat(np.arange(len(words)), np.diff(offsets))
-    place = np.arange(len(text)) - (offsets[:-1] - offsets[0])[owner]
-    bits = np.stack([(text >> (7 - k)) & 1 for k in range(8)])
-    prefix = np.stack([(1 << k) | (text.astype(np.uint64) >> np.uint64(8 - k)) for k in range(8)])
-    context = np.zeros(len(text), np.uint64)
-    slots = np.empty((depth + 1, 8, len(text)), np.int64)
+    return text, owner, np.arange(len(text)) - (offsets[:-1] - offsets[0])[owner], HEAD
+
+
+def spell_heads(heads: np.ndarray):
+    """As ``spell_tails``, for heads after the last bytes of the word before and a space."""
+    shifts = np.array([40, 32, 24, 0, 16, 8, 0])
+    text = (heads[:, None] >> shifts & 0xFF).astype(np.uint8)
+    text[:, HEAD] = 0x20
+    return text.ravel(), np.repeat(np.arange(len(heads)), 2 * HEAD + 1), np.tile(np.arange(2 * HEAD + 1), len(heads)), HEAD + 1
+
+
+def decisions(spelled: tuple, depth: int, slot_bits: int):
+    """All binary decisions in some spelled words, after the bytes that are context only.
+
+    Returns the slots and the tags of the nodes (depth + 1, 8, bytes), the bits
+    (8, bytes) and the index of each byte's word.  The tag tells nodes of one slot apart.
+    """
+    text, owner, place, lead = spelled
+    at = np.flatnonzero((place >= lead) & (text != NO_BYTE))
+    own, place = text[at], place[at]
+    bits = np.stack([(own >> (7 - k)) & 1 for k in range(8)])
+    prefix = np.stack([(1 << k) | (own.astype(np.uint64) >> np.uint64(8 - k)) for k in range(8)])
+    context = np.zeros(len(at), np.uint64)
+    slots = np.empty((depth + 1, 8, len(at)), np.int32)
     tags = np.empty(slots.shape, np.int32)
+    starts = level_starts(depth, slot_bits)
     for d in range(depth + 1):
         if d:
-            before = np.full(len(text), 0x20, np.uint64)
-            inside = place >= d
-            before[inside] = text[np.flatnonzero(inside) - d]
+            before = np.where(place >= d, text[np.maximum(at - d, 0)], 0x20).astype(np.uint64)
             context = w.mix(context * np.uint64(257) + before + np.uint64(d))
         node = w.mix(context[None, :] + prefix)
-        slots[d] = (node >> np.uint64(64 - slot_bits)).astype(np.int64) + (d << slot_bits)
+        slots[d] = (node >> np.uint64(64 - level_bits(d, slot_bits))).astype(np.int32) + starts[d]
         tags[d] = (node & np.uint64(0x7FFFFFFF)).astype(np.int32)
-    return slots, tags, bits, owner
+    return slots, tags, bits, owner[at]
 
 
-def count_nodes(vocabulary: DataFrame, depth: int, slot_bits: int) -> DataFrame:
-    """(slot, tag, zeros, ones, parent) summed over the (word, count) of ``vocabulary``."""
-    n_slots = (depth + 1) << slot_bits
+def count_nodes(vocabulary: DataFrame, heads: DataFrame, depth: int, slot_bits: int) -> DataFrame:
+    """(slot, tag, zeros, ones, parent) summed over the (word, count) of ``vocabulary``
+    and the (head, count) of ``heads``."""
+    n_slots = int(level_starts(depth, slot_bits)[-1])
 
     def run(batches):
-        counts, parent, tag = np.zeros(2 * n_slots), np.full(n_slots, -1, np.int64), np.full(n_slots, -1, np.int32)
+        counts, parent, tag = np.zeros(2 * n_slots), np.full(n_slots, -1, np.int32), np.full(n_slots, -1, np.int32)
         for batch in batches:
-            slots, tags, bits, owner = decisions(batch.column(0), depth, slot_bits)
-            weight = np.broadcast_to(batch.column(1).to_numpy().astype(float)[owner], slots.shape)
-            free = tag[slots] < 0
-            tag[slots[free][::-1]] = tags[free][::-1]  # the first one stays
-            own = tag[slots] == tags
-            counts += np.bincount((2 * slots + bits)[own], weights=weight[own], minlength=2 * n_slots)
-            parent[slots[1:][own[1:]]] = slots[:-1][own[1:]]
-        used = np.flatnonzero(tag >= 0)
+            whole = batch.column(1).is_valid()
+            for part, spell in ((batch.filter(whole), lambda x: spell_heads(x.column(1).to_numpy())),
+                                (batch.filter(pc.invert(whole)), lambda x: spell_tails(x.column(0)))):
+                slots, tags, bits, owner = decisions(spell(part), depth, slot_bits)
+                weight = np.broadcast_to(part.column(2).to_numpy().astype(float)[owner], slots.shape)
+                free = tag[slots] < 0
+                tag[slots[free][::-1]] = tags[free][::-1]  # the first one stays
+                own = tag[slots] == tags
+                np.add.at(counts, (2 * slots + bits)[own], weight[own])
+                parent[slots[1:][own[1:]]] = slots[:-1][own[1:]]
+        used = np.flatnonzero(tag >= 0).astype(np.int32)
         for part in np.array_split(used, len(used) // 100_000 + 1):
             yield pa.RecordBatch.from_pydict(
                 {"slot": part, "tag": tag[part], "zeros": counts[2 * part], "ones": counts[2 * part + 1], "parent": parent[part]}
             )
 
+    spelled = vocabulary.select("word", F.lit(None).cast("long").alias("head"), "count").union(
+        heads.select(F.lit("").alias("word"), "head", "count")
+    )
     return (
-        vocabulary.select("word", "count")
-        .where("count > 0")
-        .sortWithinPartitions(F.desc("count"), "word")
-        .mapInArrow(run, "slot long, tag int, zeros double, ones double, parent long")
+        spelled.where("count > 0")
+        .repartition(F.coalesce(F.col("head"), F.xxhash64("word")))
+        .sortWithinPartitions(F.desc("count"), "word", "head")
+        .mapInArrow(run, "slot int, tag int, zeros double, ones double, parent int")
         .groupBy("slot", "tag")
         .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.max("parent").alias("parent"))
         .groupBy("slot")
         .agg(F.max(F.struct(F.expr("zeros + ones"), "tag", "zeros", "ones", "parent")).alias("node"))
-        .select("slot", "node.tag", "node.zeros", "node.ones", "node.parent")
+        .select("slot", "node.tag", *(F.col(f"node.{x}").cast("float").alias(x) for x in ("zeros", "ones")), "node.parent")
     )
 
 
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    """The logarithm of the gamma function for x > 0, by Stirling's series at x + 6."""
+    product = x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5)
+    y = x + 6
+    series = 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5)
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + series - np.log(product)
+
+
 def weigh(nodes, depth: int, slot_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each slot, the tag of its node (-1 if it has none), the estimate of a one
     and the weight of this estimate against those of deeper contexts."""
-    n = 1 << slot_bits
-    zeros, ones, parent = np.zeros((depth + 1) * n), np.zeros((depth + 1) * n), np.zeros((depth + 1) * n, np.int64)
+    starts = level_starts(depth, slot_bits)
+    n = int(starts[-1])
+    zeros, ones, parent, tag = np.zeros(n, np.float32), np.zeros(n, np.float32), np.zeros(n, np.int32), np.full(n, -1, np.int32)
     slot = nodes["slot"].to_numpy()
-    zeros[slot], ones[slot], parent[slot] = (nodes[x].to_numpy() for x in ("zeros", "ones", "parent"))
-    total = zeros + ones
-    lgamma = np.frompyfunc(math.lgamma, 1, 1)
-    own = np.zeros(len(total))
-    seen = np.flatnonzero(total)
-    for part in np.array_split(seen, len(seen) // 50_000 + 1):  # lgamma makes an object of each value
-        own[part] = lgamma(zeros[part] + 0.5) + lgamma(ones[part] + 0.5) - lgamma(total[part] + 1) - math.log(math.pi)
-    weight, below = np.ones(len(total)), np.zeros(len(total))
-    mixed = own.copy()
+    for name, target in (("zeros", zeros), ("ones", ones), ("parent", parent), ("tag", tag)):
+        target[slot] = nodes[name].to_numpy()
+    weight, estimate = np.ones(n, np.float32), np.full(n, 0.5, np.float32)
+    below = covered = np.zeros(0)
     for d in range(depth, -1, -1):
-        level = seen[(seen >= d * n) & (seen < (d + 1) * n)]
+        level = slice(starts[d], starts[d + 1])
+        a, b = zeros[level].astype(float), ones[level].astype(float)
+        own = log_gamma(a + 0.5) + log_gamma(b + 0.5) - log_gamma(a + b + 1) - math.log(math.pi)
+        estimate[level] = (b + 0.5) / (a + b + 1)
+        mixed = own
         if d < depth:
-            weight[level] = 1 / (1 + np.exp(np.clip(below[level] - own[level], -700, 700)))
-            mixed[level] = np.logaddexp(own[level], below[level]) - math.log(2)
+            # What was counted here but has no slot below is coded here in either case.
+            below = below + own * (1 - covered / np.maximum(a + b, 1))
+            weight[level] = 1 / (1 + np.exp(np.clip(below - own, -700, 700)))
+            mixed = np.logaddexp(own, below) - math.log(2)
         if d:
-            below += np.bincount(parent[level], weights=mixed[level], minlength=len(below))
-    tag = np.full(len(total), -1, np.int32)
-    tag[slot] = nodes["tag"].to_numpy()
-    return tag, ((ones + 0.5) / (total + 1)).astype(np.float32), weight.astype(np.float32)
+            seen = tag[level] >= 0
+            above, n_above = parent[level][seen] - starts[d - 1], starts[d] - starts[d - 1]
+            below = np.bincount(above, weights=mixed[seen], minlength=n_above)
+            covered = np.bincount(above, weights=(a + b)[seen], minlength=n_above)
+    return tag, estimate, weight
 
 
-def word_scores(words: pa.Array, model: tuple, depth: int, slot_bits: int) -> np.ndarray:
-    """log10 of the model's probability of each word."""
+def code_lengths(spelled: tuple, n_words: int, model: tuple, depth: int, slot_bits: int) -> np.ndarray:
+    """log10 of the model's probability of each spelled word."""
     tag, estimate, weight = model
-    slots, tags, bits, owner = decisions(words, depth, slot_bits)
+    slots, tags, bits, owner = decisions(spelled, depth, slot_bits)
     one = np.full(bits.shape, np.nan)
     for d in range(depth, -1, -1):
         here, share = np.where(tag[slots[d]] == tags[d], estimate[slots[d]], np.nan), weight[slots[d]]
         mixed = np.where(np.isnan(one), here, share * here + (1 - share) * one)
         one = np.where(np.isnan(here), one, mixed)
     one = np.clip(np.nan_to_num(one, nan=0.5), 1e-9, 1 - 1e-9)
-    return np.bincount(owner, weights=np.log10(np.where(bits == 1, one, 1 - one)).sum(axis=0), minlength=len(words))
+    lengths = np.log10(np.where(bits == 1, one, 1 - one)).sum(axis=0)
+    return np.bincount(owner, weights=lengths, minlength=n_words).astype(float)  # of no bytes, the counts are integers
 
 
-def score_documents(docs: DataFrame, learn, depth: int = 5, slot_bits: int = 19, id_col="doc_id", text_col="text") -> DataFrame:
+def score_documents(docs: DataFrame, learn, depth: int = 6, slot_bits: int = 21, id_col="doc_id", text_col="text") -> DataFrame:
     """One row per document: (id, learned, n_tokens, n_known, train_tokens,
     base_score, score, bits_per_byte).
 
@@ -167,6 +245,9 @@ def score_documents(docs: DataFrame, learn, depth: int = 5, slot_bits: int = 19,
                 learned = part.column(2).to_numpy(zero_copy_only=False)
                 sizes = np.bincount(rows, minlength=part.num_rows)
                 counts = np.bincount(codes, weights=learned[rows], minlength=len(distinct)).astype(np.int64)
+                heads, lasts = word_edges(pa.concat_arrays([distinct, pa.array([END])]))
+                seen, texts = heads_in_order(heads, lasts, codes, sizes)
+                seen, times = np.unique(seen[learned[texts]], return_counts=True)
                 row = {
                     "block": [uuid.uuid4().int >> 65],
                     "ids": [part.column(0).to_pylist()],
@@ -175,6 +256,9 @@ def score_documents(docs: DataFrame, learn, depth: int = 5, slot_bits: int = 19,
                     "words": pa.ListArray.from_arrays([0, len(distinct)], distinct),
                     "counts": [counts],
                     "codes": [codes.astype(np.int32).tobytes()],
+                    "edges": [np.stack([heads, lasts]).astype(np.int32).tobytes()],
+                    "heads": pa.ListArray.from_arrays([0, len(seen)], pa.array(seen)),
+                    "head_counts": pa.ListArray.from_arrays([0, len(seen)], pa.array(times)),
                 }
                 yield pa.RecordBatch.from_pydict(row)
 
@@ -183,7 +267,7 @@ def score_documents(docs: DataFrame, learn, depth: int = 5, slot_bits: int = 19,
         three.mapInArrow(
             cut,
             f"block long, ids array<{id_type.simpleString()}>, learned array<boolean>, sizes array<long>, "
-            "words array<string>, counts array<long>, codes binary",
+            "words array<string>, counts array<long>, codes binary, edges binary, heads array<long>, head_counts array<long>",
         ),
         "blocks",
     )
@@ -196,16 +280,21 @@ def score_documents(docs: DataFrame, learn, depth: int = 5, slot_bits: int = 19,
     known = vocabulary.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
     n_train, n_distinct = known[0], known[1]
 
-    model = weigh(count_nodes(vocabulary, depth, slot_bits).toArrow(), depth, slot_bits)  # as many rows as slots at most
+    heads = (
+        blocks.select(F.explode(F.arrays_zip("heads", "head_counts")).alias("x"))
+        .groupBy(F.col("x.heads").alias("head"))
+        .agg(F.sum("x.head_counts").alias("count"))
+    )
+    # As many rows as slots at most.
+    model = weigh(count_nodes(vocabulary, heads, depth, slot_bits).toArrow(), depth, slot_bits)
     model = spark.sparkContext.broadcast(model)
 
     def score(batches):
         for batch in batches:
-            scores = word_scores(batch.column(0), model.value, depth, slot_bits)
+            scores = code_lengths(spell_tails(batch.column(0)), batch.num_rows, model.value, depth, slot_bits)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores)], ["word", "count", "score"])
 
-    scored = scratch.write(vocabulary.mapInArrow(score, "word string, count long, score double"), "scored-words")
-    end_score = scored.where(F.col("word") == END).first()["score"]
+    scored = vocabulary.mapInArrow(score, "word string, count long, score double")
 
     def base(count):
         return np.log10((count + 0.5) / (n_train + 0.5 * (n_distinct + 1)))
@@ -221,8 +310,13 @@ def score_documents(docs: DataFrame, learn, depth: int = 5, slot_bits: int = 19,
                 order = found["code"].to_numpy()
                 count, points, spelled = np.zeros(len(order)), np.zeros(len(order)), np.zeros(len(order))
                 count[order], points[order], spelled[order] = (found[x].to_numpy() for x in ("count", "score", "bytes"))
-                sums = lambda values: np.bincount(rows, weights=values[codes], minlength=len(sizes))
-                total = sums(points) + end_score
+                sums = lambda values: np.bincount(rows, weights=values[codes], minlength=len(sizes)).astype(float)
+                edges = np.frombuffer(get("edges").as_py(), np.int32).reshape(2, -1).astype(np.int64)
+                seen, texts = heads_in_order(*edges, codes, sizes)
+                seen, which = np.unique(seen, return_inverse=True)
+                parts = np.array_split(seen, len(seen) // 20_000 + 1)
+                by_head = np.concatenate([code_lengths(spell_heads(x), len(x), model.value, depth, slot_bits) for x in parts])
+                total = sums(points) + np.bincount(texts, weights=by_head[which], minlength=len(sizes))
                 out.append(
                     pa.table(
                         {
@@ -242,7 +336,7 @@ def score_documents(docs: DataFrame, learn, depth: int = 5, slot_bits: int = 19,
     found = listed.select(F.col("block").alias("of_block"), "code", "word").join(
         scored.select("word", "count", "score", F.octet_length("word").cast("double").alias("bytes")), "word"
     )
-    texts = blocks.select("block", "ids", "learned", "sizes", "codes")
+    texts = blocks.select("block", "ids", "learned", "sizes", "codes", "edges")
     return (
         texts.groupBy("block")
         .cogroup(found.drop("word").groupBy("of_block"))

@@ -164,19 +164,27 @@ def test_byte_model_base_and_probabilities(spark, docs):
         assert math.isclose(scored[k].base_score, base)
         assert (scored[k].n_tokens, scored[k].n_known) == (len(own), sum(counts[x] > 0 for x in own))
         assert scored[k].score < 0
-    assert scored[14].bits_per_byte < scored[8].bits_per_byte * 2
+    # A learned text of repeated words costs less than long prose, and that less than strange words.
+    assert 2 * scored[8].bits_per_byte < scored[14].bits_per_byte < 0.5 * scored[15].bits_per_byte
 
 
 def test_byte_model_is_a_distribution(spark):
-    """The chances of all single bytes at a word's start add up to one."""
-    import pyarrow as pa
-
-    words = spark.createDataFrame([("ab", 50), ("abc", 7), ("b", 3), ("", 9)], "word string, count long")
-    model = byte_model.weigh(byte_model.count_nodes(words, 2, 12).toArrow(), 2, 12)
-    ends = pa.array([chr(c) for c in range(1, 128) if c not in (32, 9, 10, 11, 12, 13)])
-    one = 10 ** byte_model.word_scores(ends, model, 2, 12)
-    assert 0 < one.sum() < 1
-    assert byte_model.word_scores(pa.array(["ab", "zq"]), model, 2, 12)[0] > -0.5
+    """The chances of all bytes at a word's start add up to one."""
+    words = spark.createDataFrame([("ab", 50), ("abcd", 7), ("b", 3), ("", 9)], "word string, count long")
+    no_byte = byte_model.NO_BYTE
+    first = [0x202020 << 24 | byte << 16 | no_byte << 8 | no_byte for byte in range(no_byte)]
+    heads = spark.createDataFrame([(first[ord("a")], 57), (first[ord("b")], 3), (first[ord("\n")], 9)], "head long, count long")
+    model = byte_model.weigh(byte_model.count_nodes(words, heads, 4, 12).toArrow(), 4, 12)
+    chances = 10 ** byte_model.code_lengths(byte_model.spell_heads(np.array(first)), len(first), model, 4, 12)
+    assert 0.99 < chances.sum() < 1
+    assert chances.argmax() == ord("a")
+
+
+def test_byte_model_learns_which_words_follow_each_other(spark):
+    cycle = "amber birch cedar dahlia elder fir gorse hazel".split()
+    texts = [" ".join((cycle * 9)[k % 8 : k % 8 + 40]) for k in range(40)]
+    scored = byte_model.score_documents(table(spark, texts), F.col("doc_id") % 5 != 1)
+    assert all(r.score > 0.5 * r.base_score for r in scored.where("not learned").collect())
 
 
 def test_repeated_passages(spark):
