@@ -52,6 +52,8 @@ END = ""
 HEAD = 3
 #: Stands where a short word has no byte; UTF-8 never uses it.
 NO_BYTE = 0xFF
+#: The part of a tag that the finished model keeps.
+TAG_BITS = 0x7FFF
 
 
 def level_starts(depth: int, slot_bits: int) -> np.ndarray:
@@ -182,21 +184,24 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
 
 
 def weigh(nodes, depth: int, slot_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each slot, the tag of its node (-1 if it has none), the estimate of a one
-    and the weight of this estimate against those of deeper contexts."""
+    """For each slot, the low bits of its node's tag (-1 if it has none), the log odds of a
+    one, and the weight of this estimate against those of deeper contexts.
+
+    Two bytes each, as every executor keeps a copy.
+    """
     starts = level_starts(depth, slot_bits)
     n = int(starts[-1])
     zeros, ones, parent, tag = np.zeros(n, np.float32), np.zeros(n, np.float32), np.zeros(n, np.int32), np.full(n, -1, np.int32)
     slot = nodes["slot"].to_numpy()
     for name, target in (("zeros", zeros), ("ones", ones), ("parent", parent), ("tag", tag)):
         target[slot] = nodes[name].to_numpy()
-    weight, estimate = np.ones(n, np.float32), np.full(n, 0.5, np.float32)
+    weight, odds = np.ones(n, np.float16), np.zeros(n, np.float16)
     below = covered = np.zeros(0)
     for d in range(depth, -1, -1):
         level = slice(starts[d], starts[d + 1])
         a, b = zeros[level].astype(float), ones[level].astype(float)
         own = log_gamma(a + 0.5) + log_gamma(b + 0.5) - log_gamma(a + b + 1) - math.log(math.pi)
-        estimate[level] = (b + 0.5) / (a + b + 1)
+        odds[level] = np.log((b + 0.5) / (a + 0.5))
         mixed = own
         if d < depth:
             # What was counted here but has no slot below is coded here in either case.
@@ -208,16 +213,17 @@ def weigh(nodes, depth: int, slot_bits: int) -> tuple[np.ndarray, np.ndarray, np
             above, n_above = parent[level][seen] - starts[d - 1], starts[d] - starts[d - 1]
             below = np.bincount(above, weights=mixed[seen], minlength=n_above)
             covered = np.bincount(above, weights=(a + b)[seen], minlength=n_above)
-    return tag, estimate, weight
+    return np.where(tag < 0, -1, tag & TAG_BITS).astype(np.int16), odds, weight
 
 
 def code_lengths(spelled: tuple, n_words: int, model: tuple, depth: int, slot_bits: int) -> np.ndarray:
     """log10 of the model's probability of each spelled word."""
-    tag, estimate, weight = model
+    tag, odds, weight = model
     slots, tags, bits, owner = decisions(spelled, depth, slot_bits)
     one = np.full(bits.shape, np.nan)
     for d in range(depth, -1, -1):
-        here, share = np.where(tag[slots[d]] == tags[d], estimate[slots[d]], np.nan), weight[slots[d]]
+        estimate, share = 1 / (1 + np.exp(-odds[slots[d]].astype(np.float32))), weight[slots[d]].astype(np.float32)
+        here = np.where(tag[slots[d]] == (tags[d] & TAG_BITS), estimate, np.nan)
         mixed = np.where(np.isnan(one), here, share * here + (1 - share) * one)
         one = np.where(np.isnan(here), one, mixed)
     one = np.clip(np.nan_to_num(one, nan=0.5), 1e-9, 1 - 1e-9)
@@ -225,7 +231,7 @@ def code_lengths(spelled: tuple, n_words: int, model: tuple, depth: int, slot_bi
     return np.bincount(owner, weights=lengths, minlength=n_words).astype(float)  # of no bytes, the counts are integers
 
 
-def score_documents(docs: DataFrame, learn, depth: int = 6, slot_bits: int = 21, id_col="doc_id", text_col="text") -> DataFrame:
+def score_documents(docs: DataFrame, learn, depth: int = 6, slot_bits: int = 20, id_col="doc_id", text_col="text") -> DataFrame:
     """One row per document: (id, learned, n_tokens, n_known, train_tokens,
     base_score, score, bits_per_byte).
 
