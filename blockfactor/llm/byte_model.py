@@ -167,6 +167,7 @@ def count_nodes(vocabulary: DataFrame, heads: DataFrame, depth: int, slot_bits:
         .repartition(F.coalesce(F.col("head"), F.xxhash64("word")))
         .sortWithinPartitions(F.desc("count"), "word", "head")
         .mapInArrow(run, "slot int, tag int, zeros double, ones double, parent int")
+        .repartition("slot")  # serves both aggregates; each task has summed its own nodes
         .groupBy("slot", "tag")
         .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.max("parent").alias("parent"))
         .groupBy("slot")
