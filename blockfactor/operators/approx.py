@@ -16,7 +16,7 @@ def distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """(movie_id, n_users_est): HyperLogLog++ distinct users per movie.
 
     With ``rsd=0.01`` the standard error is 1%, so 5% holds for almost all
-    movies; small counts are exact in the sketch's sparse mode.
+    movies.
     """
     return ratings.groupBy("movie_id").agg(
         F.approx_count_distinct("user_id", rsd=rsd).cast("long").alias("n_users_est")
@@ -33,19 +33,15 @@ def rating_quantiles(ratings: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def sampled_mse(
-    ratings: DataFrame, model: DataFrame, target_rows: int = 50_000, seed: int = 42
+    ratings: DataFrame, model: DataFrame, fraction: float = 0.5, seed: int = 42
 ) -> DataFrame:
     """(n_sampled, mse_est): the model's mean squared error on a Bernoulli
-    sample of about ``target_rows`` ratings (every row when there are fewer).
+    sample that takes each rating with a chance of ``fraction``.
 
-    The relative standard error is about cv / sqrt(target_rows) whatever the
-    table size, so only the scan grows with the data; the joins and the
-    scoring run on the sample.
+    The relative standard error is about cv / sqrt(fraction * rows).  One half
+    keeps it within 2% from some 80,000 ratings on; larger tables allow less.
     """
-    total = ratings.count()
-    fraction = 1.0 if total <= target_rows else target_rows / total
-    sample = ratings if fraction >= 1.0 else ratings.sample(False, fraction, seed)
-    return squared_error(sample, model).agg(
+    return squared_error(ratings.sample(False, float(fraction), seed), model).agg(
         F.count(F.lit(1)).alias("n_sampled"), F.avg("se").alias("mse_est")
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockfactor.plans.training import with_blocks
+from blockfactor.session import checkpoint_root
 
 
 def assign_blocks(ratings: DataFrame, num_blocks: int) -> DataFrame:
@@ -125,6 +126,7 @@ def sort_ratings(ratings: DataFrame) -> DataFrame:
 def with_global_position(df: DataFrame, order_cols, name: str) -> DataFrame:
     """Add a 1-based global position in ``order_cols`` order without a
     single-partition window."""
+    checkpoint_root(df.sparkSession)  # sets a shared folder where the session has none
     sorted_df = (
         df.repartitionByRange(*order_cols)
         .sortWithinPartitions(*order_cols)

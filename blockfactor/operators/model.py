@@ -49,16 +49,21 @@ def current_model(snapshots: DataFrame, rank: int = 8) -> DataFrame:
 
 def snapshot_problems(snapshots: DataFrame, rank: int = 8) -> DataFrame:
     """Saved rows that cannot be used, with the first problem that applies:
-    'null_vector', 'wrong_length', 'non_finite' or 'repeated'."""
+    'null_vector', 'wrong_length', 'non_finite' or 'repeated'.
+
+    Where the rows of one id and run differ, a problem of any of them counts.
+    """
+    v = F.col("vec")
     grouped = snapshots.groupBy("side", "run_id", "id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.first("vec").alias("vec"),
+        F.max(v.isNull()).alias("any_null"),
+        F.max(F.size(v) != F.lit(int(rank))).alias("any_length"),
+        F.max(~F.forall(v, lambda x: is_finite(x))).alias("any_non_finite"),
     )
-    v = F.col("vec")
     problem = (
-        F.when(v.isNull(), F.lit("null_vector"))
-        .when(F.size(v) != F.lit(int(rank)), F.lit("wrong_length"))
-        .when(~F.forall(v, lambda x: is_finite(x)), F.lit("non_finite"))
+        F.when(F.col("any_null"), F.lit("null_vector"))
+        .when(F.col("any_length"), F.lit("wrong_length"))
+        .when(F.col("any_non_finite"), F.lit("non_finite"))
         .when(F.col("copies") > 1, F.lit("repeated"))
     )
     return (
@@ -125,15 +130,12 @@ def densify(vectors: DataFrame, rank: int) -> DataFrame:
     )
 
 
-def transpose_dense(dense: DataFrame, rank: int, max_width: int = 50_000_000) -> DataFrame:
+def transpose_dense(dense: DataFrame, rank: int) -> DataFrame:
     """(factor, vals): one row per component d holding it for every row id.
 
     This is the factors-by-movies layout of H.  A row holds one value per
-    movie id, so its width is checked against ``max_width``.
+    movie id.
     """
-    width = dense.agg(F.max("row_id").alias("w")).first()["w"] or 0
-    if width > max_width:
-        raise ValueError(f"transposed row of {width} values exceeds max_width={max_width}")
     cells = dense.select("row_id", F.posexplode("vec").alias("factor", "value"))
     return cells.groupBy(F.col("factor").cast("int").alias("factor")).agg(
         F.transform(

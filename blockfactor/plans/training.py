@@ -310,6 +310,11 @@ def fit_many(
                                n_updates=prepared.updates_before(t), mse=None))
             for t in done
         ]
+        for rec in history:
+            # The run may have stopped between a step's factors and its error.
+            if trace and rec["mse"] is None:
+                rec["mse"] = _mse_value(prepared.df, _read_factors(spark, run_dir, rec["step"]))
+                _append_progress(spark, run_dir, rec)
     else:
         step0 = 0
         counts = rating_count_table(prepared.df)

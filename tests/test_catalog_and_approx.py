@@ -118,5 +118,5 @@ def test_all_sample_sizes_are_whole(spark):
         list(itertools.product(range(1, 11), range(1, 11), [3.0])), "user_id long, movie_id long, rating double"
     )
     model = spark.createDataFrame([], "side string, id long, run_id long, n long, vec array<double>")
-    row = approx.sampled_mse(ratings, model, target_rows=1000).first()
+    row = approx.sampled_mse(ratings, model, fraction=1.0).first()
     assert row["n_sampled"] == 100 and row["mse_est"] == pytest.approx(9.0)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blockfactor.params import SGDParams
+from blockfactor.plans.evaluation import als_holdout_rmse
 from blockfactor.plans.training import (
     fit,
     fit_many,
@@ -175,3 +176,22 @@ def test_large_layout_gives_the_same_model(spark):
     assert small.keys() == large.keys()
     for k in small:
         assert small[k] == pytest.approx(large[k], abs=1e-12)
+
+
+def test_resumed_trace_computes_a_lost_error(spark, scratch_dir):
+    ratings = spark.createDataFrame(TINY * 3, SCHEMA)
+    params = SGDParams(rank=2, num_blocks=2, num_steps=2, beta=0.5, reg=1.0)
+    whole = fit(ratings, params, trace=True).trace
+    # A run that stopped after the factors of its first step, before any error was written.
+    fit(ratings, params, run_dir=scratch_dir + "/run", stop_after=1)
+    resumed = fit(ratings, params, run_dir=scratch_dir + "/run", trace=True).trace
+    assert [t["mse"] for t in resumed] == pytest.approx([t["mse"] for t in whole])
+
+
+def test_least_squares_takes_64_bit_ids(spark):
+    far = 1 << 40
+    rows = [(far + u, far + m, 1.0 + 4.0 * ((u + m) % 2)) for u in range(20) for m in range(12)]
+    ratings = spark.createDataFrame(rows, SCHEMA)
+    held = ratings.where("(user_id + 3 * movie_id) % 7 = 0")
+    rmse = als_holdout_rmse(ratings.exceptAll(held), held, rank=3).first()[0]
+    assert rmse < 1.0  # predicting the mean gives 2
