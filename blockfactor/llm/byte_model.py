@@ -12,14 +12,15 @@ The first three bytes of a word, its head, are seen after the last three of the
 word before.  The contexts of the other bytes, its tail, end at the start of the
 word.  So the corpus is counted by distinct tail and by distinct head with the
 bytes before it, and each of these is scored once, however often it occurs.
-Nodes are kept in tables of fixed size, one for each depth, addressed by hash.
-Of nodes that want the same slot the one from the more frequent words has it, and
-shorter contexts stand in for the others.  So the model can be sent to all tasks
-for any corpus; the counts in it come from every training text.
+A gram is a byte with the six before it.  The table of all distinct grams and
+their counts holds every node of the trees, as a node's counts are sums over the
+grams below it.  The table is dealt out by the last three bytes of the context,
+so a task has whole subtrees.  The nodes above them are as many as the short
+contexts that bytes can form, whatever the corpus, and every task has them all.
 
-Texts are cut into blocks of a few megabytes.  A block keeps its distinct words
-once and its texts as numbers of them.  Counts and scores come back to a block by
-a join on the word, so the vocabulary is never held in one place.
+Texts are cut into blocks of some megabytes.  A block keeps its distinct words
+and heads once and its texts as numbers of them.  Counts and scores come back to
+a block by joins, so neither the vocabulary nor the grams are held in one place.
 
 Defined results: a null or empty text is the end of text alone; repeated rows
 are counted and scored each time; without training texts every decision has
@@ -52,18 +53,14 @@ END = ""
 HEAD = 3
 #: Stands where a short word has no byte; UTF-8 never uses it.
 NO_BYTE = 0xFF
-#: The part of a tag that the finished model keeps.
-TAG_BITS = 0x7FFF
-
-
-def level_starts(depth: int, slot_bits: int) -> np.ndarray:
-    """The first slot of each depth's table, and the number of all slots."""
-    return np.append(0, np.cumsum([1 << level_bits(d, slot_bits) for d in range(depth + 1)]))
-
-
-def level_bits(d: int, slot_bits: int) -> int:
-    """Short contexts are few, so their tables are smaller."""
-    return min(slot_bits, 10 + 4 * d)
+#: The bytes of context in a gram; with the byte itself they fit a 64-bit number.
+DEPTH = 6
+#: The bytes of context that all grams of a subtree share.
+ROOT = 3
+#: Grams that a task weighs at once, if no subtree has more.
+CHUNK = 200_000
+#: Large blocks repeat fewer words.
+BLOCK_BYTES = 32 << 20
 
 
 def word_edges(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -110,70 +107,35 @@ def spell_heads(heads: np.ndarray):
     return text.ravel(), np.repeat(np.arange(len(heads)), 2 * HEAD + 1), np.tile(np.arange(2 * HEAD + 1), len(heads)), HEAD + 1
 
 
-def decisions(spelled: tuple, depth: int, slot_bits: int):
-    """All binary decisions in some spelled words, after the bytes that are context only.
+def spell_grams(spelled: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """The gram of every byte in some spelled words, and the index of the byte's word.
 
-    Returns the slots and the tags of the nodes (depth + 1, 8, bytes), the bits
-    (8, bytes) and the index of each byte's word.  The tag tells nodes of one slot apart.
+    Bytes that are context only have none.  The byte is the lowest of its gram,
+    the one before it the highest, so sorted grams have their contexts together.
     """
     text, owner, place, lead = spelled
     at = np.flatnonzero((place >= lead) & (text != NO_BYTE))
-    own, place = text[at], place[at]
-    bits = np.stack([(own >> (7 - k)) & 1 for k in range(8)])
-    prefix = np.stack([(1 << k) | (own.astype(np.uint64) >> np.uint64(8 - k)) for k in range(8)])
-    context = np.zeros(len(at), np.uint64)
-    slots = np.empty((depth + 1, 8, len(at)), np.int32)
-    tags = np.empty(slots.shape, np.int32)
-    starts = level_starts(depth, slot_bits)
-    for d in range(depth + 1):
-        if d:
-            before = np.where(place >= d, text[np.maximum(at - d, 0)], 0x20).astype(np.uint64)
-            context = w.mix(context * np.uint64(257) + before + np.uint64(d))
-        node = w.mix(context[None, :] + prefix)
-        slots[d] = (node >> np.uint64(64 - level_bits(d, slot_bits))).astype(np.int32) + starts[d]
-        tags[d] = (node & np.uint64(0x7FFFFFFF)).astype(np.int32)
-    return slots, tags, bits, owner[at]
-
-
-def count_nodes(vocabulary: DataFrame, heads: DataFrame, depth: int, slot_bits: int) -> DataFrame:
-    """(slot, tag, zeros, ones, parent) summed over the (word, count) of ``vocabulary``
-    and the (head, count) of ``heads``."""
-    n_slots = int(level_starts(depth, slot_bits)[-1])
+    grams = text[at].astype(np.int64)
+    for d in range(1, DEPTH + 1):
+        before = np.where(place[at] >= d, text[np.maximum(at - d, 0)], 0x20)
+        grams |= before.astype(np.int64) << 8 * (DEPTH + 1 - d)
+    return grams, owner[at]
+
+
+def item_grams(items: DataFrame) -> DataFrame:
+    """(gram, item, count) for every gram of the words and heads in ``items``."""
 
     def run(batches):
-        counts, parent, tag = np.zeros(2 * n_slots), np.full(n_slots, -1, np.int32), np.full(n_slots, -1, np.int32)
         for batch in batches:
             whole = batch.column(1).is_valid()
             for part, spell in ((batch.filter(whole), lambda x: spell_heads(x.column(1).to_numpy())),
                                 (batch.filter(pc.invert(whole)), lambda x: spell_tails(x.column(0)))):
-                slots, tags, bits, owner = decisions(spell(part), depth, slot_bits)
-                weight = np.broadcast_to(part.column(2).to_numpy().astype(float)[owner], slots.shape)
-                free = tag[slots] < 0
-                tag[slots[free][::-1]] = tags[free][::-1]  # the first one stays
-                own = tag[slots] == tags
-                np.add.at(counts, (2 * slots + bits)[own], weight[own])
-                parent[slots[1:][own[1:]]] = slots[:-1][own[1:]]
-        used = np.flatnonzero(tag >= 0).astype(np.int32)
-        for part in np.array_split(used, len(used) // 100_000 + 1):
-            yield pa.RecordBatch.from_pydict(
-                {"slot": part, "tag": tag[part], "zeros": counts[2 * part], "ones": counts[2 * part + 1], "parent": parent[part]}
-            )
-
-    spelled = vocabulary.select("word", F.lit(None).cast("long").alias("head"), "count").union(
-        heads.select(F.lit("").alias("word"), "head", "count")
-    )
-    return (
-        spelled.where("count > 0")
-        .repartition(F.coalesce(F.col("head"), F.xxhash64("word")))
-        .sortWithinPartitions(F.desc("count"), "word", "head")
-        .mapInArrow(run, "slot int, tag int, zeros double, ones double, parent int")
-        .repartition("slot")  # serves both aggregates; each task has summed its own nodes
-        .groupBy("slot", "tag")
-        .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.max("parent").alias("parent"))
-        .groupBy("slot")
-        .agg(F.max(F.struct(F.expr("zeros + ones"), "tag", "zeros", "ones", "parent")).alias("node"))
-        .select("slot", "node.tag", *(F.col(f"node.{x}").cast("float").alias(x) for x in ("zeros", "ones")), "node.parent")
-    )
+                if part.num_rows:
+                    grams, owner = spell_grams(spell(part))
+                    owner = pa.array(owner)
+                    yield pa.RecordBatch.from_arrays([pa.array(grams), part.column(2).take(owner), part.column(3).take(owner)], ["gram", "item", "count"])
+
+    return items.select("word", "head", "item", "count").mapInArrow(run, "gram long, item long, count long")
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -184,55 +146,126 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + series - np.log(product)
 
 
-def weigh(nodes, depth: int, slot_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each slot, the low bits of its node's tag (-1 if it has none), the log odds of a
-    one, and the weight of this estimate against those of deeper contexts.
+def weigh(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For some nodes of one depth, the chance of a one (NaN where nothing was counted), the
+    weight of this estimate against those of deeper contexts, and the log of the mixture.
 
-    Two bytes each, as every executor keeps a copy.
+    ``below`` is the sum of the mixtures of each node's children.
     """
-    starts = level_starts(depth, slot_bits)
-    n = int(starts[-1])
-    zeros, ones, parent, tag = np.zeros(n, np.float32), np.zeros(n, np.float32), np.zeros(n, np.int32), np.full(n, -1, np.int32)
-    slot = nodes["slot"].to_numpy()
-    for name, target in (("zeros", zeros), ("ones", ones), ("parent", parent), ("tag", tag)):
-        target[slot] = nodes[name].to_numpy()
-    weight, odds = np.ones(n, np.float16), np.zeros(n, np.float16)
-    below = covered = np.zeros(0)
-    for d in range(depth, -1, -1):
-        level = slice(starts[d], starts[d + 1])
-        a, b = zeros[level].astype(float), ones[level].astype(float)
-        own = log_gamma(a + 0.5) + log_gamma(b + 0.5) - log_gamma(a + b + 1) - math.log(math.pi)
-        odds[level] = np.log((b + 0.5) / (a + 0.5))
-        mixed = own
-        if d < depth:
-            # What was counted here but has no slot below is coded here in either case.
-            below = below + own * (1 - covered / np.maximum(a + b, 1))
-            weight[level] = 1 / (1 + np.exp(np.clip(below - own, -700, 700)))
-            mixed = np.logaddexp(own, below) - math.log(2)
-        if d:
-            seen = tag[level] >= 0
-            above, n_above = parent[level][seen] - starts[d - 1], starts[d] - starts[d - 1]
-            below = np.bincount(above, weights=mixed[seen], minlength=n_above)
-            covered = np.bincount(above, weights=(a + b)[seen], minlength=n_above)
-    return np.where(tag < 0, -1, tag & TAG_BITS).astype(np.int16), odds, weight
-
-
-def code_lengths(spelled: tuple, n_words: int, model: tuple, depth: int, slot_bits: int) -> np.ndarray:
-    """log10 of the model's probability of each spelled word."""
-    tag, odds, weight = model
-    slots, tags, bits, owner = decisions(spelled, depth, slot_bits)
-    one = np.full(bits.shape, np.nan)
-    for d in range(depth, -1, -1):
-        estimate, share = 1 / (1 + np.exp(-odds[slots[d]].astype(np.float32))), weight[slots[d]].astype(np.float32)
-        here = np.where(tag[slots[d]] == (tags[d] & TAG_BITS), estimate, np.nan)
-        mixed = np.where(np.isnan(one), here, share * here + (1 - share) * one)
-        one = np.where(np.isnan(here), one, mixed)
-    one = np.clip(np.nan_to_num(one, nan=0.5), 1e-9, 1 - 1e-9)
-    lengths = np.log10(np.where(bits == 1, one, 1 - one)).sum(axis=0)
-    return np.bincount(owner, weights=lengths, minlength=n_words).astype(float)  # of no bytes, the counts are integers
-
-
-def score_documents(docs: DataFrame, learn, depth: int = 6, slot_bits: int = 20, id_col="doc_id", text_col="text") -> DataFrame:
+    own = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
+    chance = np.where(zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), np.nan)
+    if below is None:
+        return chance, np.ones(len(own)), own
+    return chance, 1 / (1 + np.exp(np.clip(below - own, -700, 700))), np.logaddexp(own, below) - math.log(2)
+
+
+def mix_chances(here: np.ndarray, share: np.ndarray, deeper: np.ndarray) -> np.ndarray:
+    """The chance of a one by a context and all deeper ones; a context not seen has no say."""
+    mixed = np.where(np.isnan(deeper), here, share * here + (1 - share) * deeper)
+    return np.where(np.isnan(here), deeper, mixed)
+
+
+def binary_steps(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bits of each gram's byte (8, grams), and the bits before each after a leading one."""
+    byte, k = grams & 0xFF, np.arange(8)[:, None]
+    return byte >> (7 - k) & 1, 1 << k | byte >> (8 - k)
+
+
+def weigh_subtrees(grams: np.ndarray, counts: np.ndarray):
+    """Weigh all nodes from DEPTH up to ROOT over sorted grams that make up whole subtrees.
+
+    Returns the chances of a one (8, grams), and for each root its context and
+    bits, its zeros and ones, and the log of its mixture.
+    """
+    bits, prefix = binary_steps(grams)
+    weights = np.broadcast_to(counts.astype(float), bits.shape).ravel()
+    chances, below, first = np.full(bits.size, np.nan), None, None
+    for d in range(DEPTH, ROOT - 1, -1):
+        context = grams >> 8 * (DEPTH + 1 - d)
+        rank = np.cumsum(np.r_[False, context[1:] != context[:-1]])
+        _, start, node = np.unique((rank << 8 | prefix).ravel(), return_index=True, return_inverse=True)
+        if first is not None:
+            below = np.bincount(node[first], weights=mixed, minlength=len(start))
+        total = np.bincount(node, weights=weights)
+        ones = np.bincount(node, weights=weights * bits.ravel())
+        chance, share, mixed = weigh(total - ones, ones, below)
+        chances, first = mix_chances(chance[node], share[node], chances), start
+    roots = (np.broadcast_to(context << 8, prefix.shape) | prefix).ravel()[first]
+    return chances.reshape(bits.shape), (roots, total - ones, ones, mixed)
+
+
+def whole_subtrees(batches):
+    """(grams, counts) of whole subtrees, from batches in which each subtree is in one piece."""
+    kept = np.empty(0, np.int64), np.empty(0, np.int64)
+    for batch in batches:
+        kept = tuple(np.concatenate([x, batch.column(k).to_numpy()]) for k, x in enumerate(kept))
+        root = kept[0] >> 8 * (DEPTH + 1 - ROOT)
+        last = np.flatnonzero(root != root[-1])[-1] + 1 if len(root) >= CHUNK and root[0] != root[-1] else 0
+        if last:
+            yield tuple(x[:last] for x in kept)
+            kept = tuple(x[last:] for x in kept)
+    if len(kept[0]):
+        yield kept
+
+
+def weigh_top(nodes: pa.Table) -> list[tuple]:
+    """(context and bits, chance of a one, weight) of all nodes above the subtrees, deepest first.
+
+    ``nodes`` are those next above the subtrees, with sums over their children.
+    """
+    key, zeros, ones, below = (nodes[x].to_numpy() for x in ("node", "zeros", "ones", "below"))
+    order, levels = np.argsort(key), []
+    key, zeros, ones, below = key[order], zeros[order], ones[order], below[order]
+    for _ in range(ROOT):
+        chance, share, mixed = weigh(zeros, ones, below)
+        levels.append((key, chance, share))
+        key, parent = np.unique(key >> 16 << 8 | key & 0xFF, return_inverse=True)
+        zeros, ones, below = (np.bincount(parent, weights=x, minlength=len(key)) for x in (zeros, ones, mixed))
+    return levels
+
+
+def score_grams(grams: DataFrame) -> DataFrame:
+    """(gram, score) with log10 of the chance of each gram's byte after its context.
+
+    ``grams`` has each (gram, count) once.  Those that are only to be scored
+    have a count of 0.
+    """
+    subtrees = grams.select("gram", "count").repartition(F.shiftright("gram", 8 * (DEPTH + 1 - ROOT))).sortWithinPartitions("gram")
+
+    def sum_roots(batches):
+        for keys, counts in whole_subtrees(batches):
+            roots, *sums = weigh_subtrees(keys, counts)[1]
+            node, parent = np.unique(roots >> 16 << 8 | roots & 0xFF, return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (node, *(np.bincount(parent, weights=x) for x in sums))], ["node", "zeros", "ones", "below"])
+
+    roots = subtrees.mapInArrow(sum_roots, "node long, zeros double, ones double, below double")
+    # Contexts of two bytes at most: their number has a bound that no corpus moves.
+    top = roots.groupBy("node").agg(*(F.sum(x).alias(x) for x in ("zeros", "ones", "below"))).toArrow()
+    top = grams.sparkSession.sparkContext.broadcast(weigh_top(top))
+
+    def score(batches):
+        for keys, counts in whole_subtrees(batches):
+            one, (bits, prefix) = weigh_subtrees(keys, counts)[0], binary_steps(keys)
+            for d, (nodes, chance, share) in zip(range(ROOT - 1, -1, -1), top.value, strict=True):
+                at = np.searchsorted(nodes, keys >> 8 * (DEPTH + 1 - d) << 8 | prefix)
+                one = mix_chances(chance[at], share[at], one)
+            one = np.nan_to_num(one, nan=0.5)
+            scores = np.log10(np.where(bits == 1, one, 1 - one)).sum(axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(scores)], ["gram", "score"])
+
+    return subtrees.mapInArrow(score, "gram long, score double")
+
+
+def score_items(items: DataFrame, scratch: Scratch) -> DataFrame:
+    """``items`` (item, word, head, count) with the ``score`` of each word's tail or of each head."""
+    spelled = item_grams(items)
+    grams = scratch.write(spelled.groupBy("gram").agg(F.sum("count").alias("count")), "grams")
+    scores = spelled.select("gram", "item").join(score_grams(grams), "gram").groupBy("item").agg(F.sum("score").alias("score"))
+    # Short words have no tail.
+    return items.join(scores, "item", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
+
+
+def score_documents(docs: DataFrame, learn, id_col="doc_id", text_col="text") -> DataFrame:
     """One row per document: (id, learned, n_tokens, n_known, train_tokens,
     base_score, score, bits_per_byte).
 
@@ -246,7 +279,7 @@ def score_documents(docs: DataFrame, learn, depth: int = 6, slot_bits: int = 20,
 
     def cut(batches):
         for batch in batches:
-            for part in w.text_slices(batch):
+            for part in w.text_slices(batch, limit=BLOCK_BYTES):
                 words, rows = w.split_words(pc.ascii_lower(pc.fill_null(part.column(1), "")))
                 codes, distinct = w.encode_words(words)
                 learned = part.column(2).to_numpy(zero_copy_only=False)
@@ -254,12 +287,15 @@ def score_documents(docs: DataFrame, learn, depth: int = 6, slot_bits: int = 20,
                 counts = np.bincount(codes, weights=learned[rows], minlength=len(distinct)).astype(np.int64)
                 heads, lasts = word_edges(pa.concat_arrays([distinct, pa.array([END])]))
                 seen, texts = heads_in_order(heads, lasts, codes, sizes)
-                seen, times = np.unique(seen[learned[texts]], return_counts=True)
+                seen, which = np.unique(seen, return_inverse=True)
+                times = np.bincount(which, weights=learned[texts], minlength=len(seen)).astype(np.int64)
+                spelled = pc.binary_length(distinct).to_numpy(zero_copy_only=False)[codes]
                 row = {
                     "block": [uuid.uuid4().int >> 65],
                     "ids": [part.column(0).to_pylist()],
                     "learned": [learned.tolist()],
                     "sizes": [sizes],
+                    "n_bytes": [w.row_sums(rows, spelled + 1, part.num_rows) + 1],
                     "words": pa.ListArray.from_arrays([0, len(distinct)], distinct),
                     "counts": [counts],
                     "codes": [codes.astype(np.int32).tobytes()],
@@ -273,35 +309,30 @@ def score_documents(docs: DataFrame, learn, depth: int = 6, slot_bits: int = 20,
     blocks = scratch.write(
         three.mapInArrow(
             cut,
-            f"block long, ids array<{id_type.simpleString()}>, learned array<boolean>, sizes array<long>, "
+            f"block long, ids array<{id_type.simpleString()}>, learned array<boolean>, sizes array<long>, n_bytes array<long>, "
             "words array<string>, counts array<long>, codes binary, edges binary, heads array<long>, head_counts array<long>",
         ),
         "blocks",
     )
-    listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "x")).select(
-        "block", "code", F.col("x.words").alias("word"), F.col("x.counts").alias("count")
+
+    def listed(kind, counts, skip):
+        zipped = F.arrays_zip(F.col(kind + "s").alias(kind), F.col(counts).alias("count"))
+        each = blocks.select("block", skip.alias("skip"), F.posexplode(zipped).alias("place", "x"))
+        return each.select("block", (F.col("skip") + F.col("place")).alias("code"), "x.*")
+
+    # In a block, the codes of heads come after those of words.
+    words, heads = listed("word", "counts", F.lit(0)), listed("head", "head_counts", F.size("words"))
+    total = F.sum("count").alias("count")
+    items = (
+        words.groupBy("word").agg(total).select("word", F.lit(None).cast("long").alias("head"), "count")
+        .union(heads.groupBy("head").agg(total).select(F.lit(None).cast("string"), "head", "count"))
+        .withColumn("item", F.monotonically_increasing_id())
     )
+    items = scratch.write(items, "items")
     n_learned = blocks.select(F.sum(F.size(F.filter("learned", lambda x: x)))).first()[0] or 0
-    end = spark.createDataFrame([(END, n_learned)], "word string, count long")
-    vocabulary = scratch.write(listed.groupBy("word").agg(F.sum("count").alias("count")).union(end), "vocabulary")
-    known = vocabulary.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
-    n_train, n_distinct = known[0], known[1]
-
-    heads = (
-        blocks.select(F.explode(F.arrays_zip("heads", "head_counts")).alias("x"))
-        .groupBy(F.col("x.heads").alias("head"))
-        .agg(F.sum("x.head_counts").alias("count"))
-    )
-    # As many rows as slots at most.
-    model = weigh(count_nodes(vocabulary, heads, depth, slot_bits).toArrow(), depth, slot_bits)
-    model = spark.sparkContext.broadcast(model)
-
-    def score(batches):
-        for batch in batches:
-            scores = code_lengths(spell_tails(batch.column(0)), batch.num_rows, model.value, depth, slot_bits)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores)], ["word", "count", "score"])
-
-    scored = vocabulary.mapInArrow(score, "word string, count long, score double")
+    known = items.where("word is not null").agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
+    n_train, n_distinct = (known[0] or 0) + n_learned, known[1] + (n_learned > 0)
+    scored = scratch.write(score_items(items, scratch), "scores")
 
     def base(count):
         return np.log10((count + 0.5) / (n_train + 0.5 * (n_distinct + 1)))
@@ -314,16 +345,15 @@ def score_documents(docs: DataFrame, learn, depth: int = 6, slot_bits: int = 20,
                 sizes = get("sizes").values.to_numpy()
                 codes = np.frombuffer(get("codes").as_py(), np.int32)
                 rows = np.repeat(np.arange(len(sizes)), sizes)
-                order = found["code"].to_numpy()
-                count, points, spelled = np.zeros(len(order)), np.zeros(len(order)), np.zeros(len(order))
-                count[order], points[order], spelled[order] = (found[x].to_numpy() for x in ("count", "score", "bytes"))
-                sums = lambda values: np.bincount(rows, weights=values[codes], minlength=len(sizes)).astype(float)
                 edges = np.frombuffer(get("edges").as_py(), np.int32).reshape(2, -1).astype(np.int64)
                 seen, texts = heads_in_order(*edges, codes, sizes)
                 seen, which = np.unique(seen, return_inverse=True)
-                parts = np.array_split(seen, len(seen) // 20_000 + 1)
-                by_head = np.concatenate([code_lengths(spell_heads(x), len(x), model.value, depth, slot_bits) for x in parts])
-                total = sums(points) + np.bincount(texts, weights=by_head[which], minlength=len(sizes))
+                n_words = edges.shape[1] - 1
+                order = found["code"].to_numpy()
+                count, points = np.zeros(n_words + len(seen)), np.zeros(n_words + len(seen))
+                count[order], points[order] = found["count"].to_numpy(), found["score"].to_numpy()
+                sums = lambda values: np.bincount(rows, weights=values[codes], minlength=len(sizes)).astype(float)
+                total = sums(points) + np.bincount(texts, weights=points[n_words + which], minlength=len(sizes))
                 out.append(
                     pa.table(
                         {
@@ -334,19 +364,20 @@ def score_documents(docs: DataFrame, learn, depth: int = 6, slot_bits: int = 20,
                             "train_tokens": np.full(len(sizes), n_train),
                             "base_score": sums(base(count)) + base(n_learned),
                             "score": total,
-                            "bits_per_byte": -total * math.log2(10) / (sums(spelled + 1) + 1),
+                            "bits_per_byte": -total * math.log2(10) / get("n_bytes").values.to_numpy(),
                         }
                     )
                 )
         return pa.concat_tables(out)
 
-    found = listed.select(F.col("block").alias("of_block"), "code", "word").join(
-        scored.select("word", "count", "score", F.octet_length("word").cast("double").alias("bytes")), "word"
-    )
-    texts = blocks.select("block", "ids", "learned", "sizes", "codes", "edges")
+    def found(listed, kind):
+        return listed.join(scored.where(f"{kind} is not null").select(kind, "count", "score"), kind).drop(kind)
+
+    points = found(words.drop("count"), "word").union(found(heads.drop("count"), "head")).withColumnRenamed("block", "of_block")
+    texts = blocks.select("block", "ids", "learned", "sizes", "n_bytes", "codes", "edges")
     return (
         texts.groupBy("block")
-        .cogroup(found.drop("word").groupBy("of_block"))
+        .cogroup(points.groupBy("of_block"))
         .applyInArrow(
             add_up,
             f"id {id_type.simpleString()}, learned boolean, n_tokens long, n_known long, train_tokens long, "

@@ -170,16 +170,24 @@ def test_byte_model_base_and_probabilities(spark, docs):
 
 def test_byte_model_is_a_distribution(spark):
     """The chances of all bytes at a word's start add up to one."""
-    words = spark.createDataFrame([("ab", 50), ("abcd", 7), ("b", 3), ("", 9)], "word string, count long")
     no_byte = byte_model.NO_BYTE
     first = [0x202020 << 24 | byte << 16 | no_byte << 8 | no_byte for byte in range(no_byte)]
-    heads = spark.createDataFrame([(first[ord("a")], 57), (first[ord("b")], 3), (first[ord("\n")], 9)], "head long, count long")
-    model = byte_model.weigh(byte_model.count_nodes(words, heads, 4, 12).toArrow(), 4, 12)
-    chances = 10 ** byte_model.code_lengths(byte_model.spell_heads(np.array(first)), len(first), model, 4, 12)
+    counts = {ord("a"): 57, ord("b"): 3, ord("\n"): 9}
+    rows = [(None, head, counts.get(byte, 0)) for byte, head in enumerate(first)] + [("ab", None, 50), ("abcd", None, 7), ("b", None, 3)]
+    items = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "item long, word string, head long, count long")
+    scored = byte_model.score_items(items, Scratch(spark, "test-model")).where("head is not null").orderBy("head").collect()
+    chances = np.array([10**r.score for r in scored])
     assert 0.99 < chances.sum() < 1
     assert chances.argmax() == ord("a")
 
 
+def test_byte_model_keeps_every_context(spark):
+    texts = [*odd_texts()[:13], "a stranger's words", prose(7, 900)]
+    scored = byte_model.score_documents(table(spark, texts).repartition(3), F.col("doc_id") % 3 != 1).orderBy("doc_id").collect()
+    expected = plain.byte_model([t for k, t in enumerate(texts) if k % 3 != 1], texts)
+    assert [r.score for r in scored] == pytest.approx(expected, rel=1e-7)
+
+
 def test_byte_model_learns_which_words_follow_each_other(spark):
     cycle = "amber birch cedar dahlia elder fir gorse hazel".split()
     texts = [" ".join((cycle * 9)[k % 8 : k % 8 + 40]) for k in range(40)]
