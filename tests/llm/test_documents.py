@@ -188,6 +188,20 @@ def test_byte_model_keeps_every_context(spark):
     assert [r.score for r in scored] == pytest.approx(expected, rel=1e-7)
 
 
+def test_byte_model_scores_do_not_depend_on_partitions(spark):
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(400)) for _ in range(12)]
+    before, scores = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for parts in (1, 6):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            scored = byte_model.score_documents(table(spark, texts).repartition(parts), F.col("doc_id") % 4 != 1)
+            scores.append([r.score for r in scored.orderBy("doc_id").collect()])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert scores[0] == pytest.approx(scores[1], rel=1e-9)
+
+
 def test_byte_model_learns_which_words_follow_each_other(spark):
     cycle = "amber birch cedar dahlia elder fir gorse hazel".split()
     texts = [" ".join((cycle * 9)[k % 8 : k % 8 + 40]) for k in range(40)]
