@@ -37,8 +37,14 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 LONG_HEX = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{64,}")
-#: Base64 that may go on over line ends, as in key files.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: A line end, or one written as an escape in JSON or source code.
+LINE_END = re.compile(r"\r?\n|(?:\\+r)?\\+n|\\+r")
+#: Base64 that may go on over line ends, as in key files.  The letter of a written line end is not part of it.
+BASE64 = re.compile(
+    rf"(?:(?<![A-Za-z0-9+/\\])|(?<=\\)(?![nr])|(?<=\\[nr]))[A-Za-z0-9+/]{{32,}}(?:(?:{LINE_END.pattern})[A-Za-z0-9+/]+)*={{0,2}}"
+)
+#: How a key starts in base64: with a sequence tag or OpenSSH's magic.
+KEY_START = re.compile(r"M|b3BlbnNzaC1rZXkt")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]*)\.([A-Za-z0-9_-]+)")
 
 #: Cheap tests, run over a whole column, that a text must pass to be searched.
@@ -112,22 +118,44 @@ def openssh_key_end(data: bytes) -> int | None:
     return at
 
 
+def base64_key_end(symbols: str, at: int) -> int | None:
+    """Where the private key that starts at ``at`` in some base64 ends, if one is there."""
+
+    def decoded(end):
+        part = symbols[at:end]
+        part = part[: len(part) - (len(part) % 4 == 1)]
+        return base64.b64decode(part + "=" * (-len(part) % 4))
+
+    if symbols[at] == "M":
+        # The sequence says how long it is, and an integer comes first in it.
+        head = decoded(at + 12)
+        outer = der_item(head, 0)
+        if not outer or head[outer[1] : outer[1] + 1] != b"\x02" or outer[2] * 8 > (len(symbols) - at) * 6:
+            return None
+        end = der_key_end(decoded(at + (outer[2] + 2) // 3 * 4))
+    else:
+        end = openssh_key_end(decoded(len(symbols)))
+    return at + (end * 8 + 5) // 6 if end else None
+
+
 def key_spans(text: str):
     for match in BASE64.finditer(text):
         found = match.group()
-        # A key starts with a sequence tag or OpenSSH's magic.
-        if found[0] != "M" and not found.startswith("b3BlbnNzaC1rZXkt"):
-            continue
-        symbols = [i for i, c in enumerate(found) if c not in "\r\n="]
-        whole = "".join(found[i] for i in symbols)
-        usable = len(whole) - (len(whole) % 4 == 1)
-        data = base64.b64decode(whole[:usable] + "=" * (-usable % 4))
-        end = der_key_end(data) or openssh_key_end(data)
-        if end:
-            last = symbols[(end * 8 + 5) // 6 - 1] + 1
-            while last < len(found) and found[last] == "=":
-                last += 1
-            yield match.start(), match.start() + last
+        places, line = [], 0
+        for end in LINE_END.finditer(found):
+            places += range(line, end.start())
+            line = end.end()
+        places += range(line, len(found.rstrip("=")))
+        symbols = "".join(found[i] for i in places)
+        start = KEY_START.search(symbols)
+        while start:
+            end = base64_key_end(symbols, start.start())
+            if end:
+                last = places[end - 1] + 1
+                while last < len(found) and found[last] == "=":
+                    last += 1
+                yield match.start() + places[start.start()], match.start() + last
+            start = KEY_START.search(symbols, end or start.start() + 1)
     for match in LONG_HEX.finditer(text):
         found = match.group()
         if found[:2] == "30":

@@ -73,3 +73,17 @@ def test_secrets(spark):
     for row in secret_scan.find_secrets(frame).collect():
         assert [tuple(x) for x in row.spans] == list(texts.values())[row.doc_id], row.doc_id
     assert secret_scan.find_secrets(frame.limit(0)).count() == 0
+
+
+def test_keys_with_written_line_ends_and_after_other_lines():
+    # The key is made up: its numbers are repeated bytes.
+    key = der(0x30, der(2, b"\0") + b"".join(der(2, bytes([k + 1]) * 60) for k in range(8)))
+    body = base64.b64encode(key).decode()
+    lines = [body[k : k + 64] for k in range(0, len(body), 64)]
+    other = base64.b64encode(bytes(range(48))).decode()
+    for end in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n"):
+        written = end.join(lines)
+        for before in ("-----BEGIN PRIVATE KEY-----" + end, other + end, "ab" * 32 + end, other):
+            text = f'{{"private_key": "{before}{written}{end}-----END PRIVATE KEY-----{end}"}}'
+            start = text.index(written)
+            assert list(secret_scan.key_spans(text)) == [(start, start + len(written))], (end, before)
