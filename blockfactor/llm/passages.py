@@ -1,21 +1,20 @@
-"""Repeated passages: MinHash banding over blocks of words.
+"""Repeated passages: windows of words that occur more than once.
 
 Texts repeat each other in the middle of a line as often as in whole lines, so
-the paragraphs compared here do not begin at line ends but where the words
-themselves say so.  Of every 32 neighbouring five-word shingles the smallest
-hash marks a start, and a paragraph is the 16 shingles from there on.  A passage
-of 51 words or more thus has at least one whole paragraph inside, cut in the
-same way wherever the passage stands.
-
-Each paragraph has three bands of one MinHash value.  At a similarity of 0.8
-two paragraphs share a band with a chance of 1 - 0.2 ** 3 = 99.2 %.  Only bands
-that occur more than once go on.  Different paragraphs that share a band are
-compared by the exact Jaccard similarity of their shingles: all pairs in small
-groups, and in crowded ones each with the group's smallest.  Connected
-components of the similar ones are the groups, and the first place of each group
-is kept.
-
-Defined results: texts of fewer than 20 words and null texts have no paragraphs;
+the windows compared here do not begin at line ends but where the words
+themselves say so.  Of every 5 neighbouring five-word shingles the smallest
+hash marks a start, and a window is the 16 shingles from there on, 20 words.
+Any run of 24 words thus has at least one whole window inside, cut in the same
+way wherever the run stands.
+
+Passages that are edited copies of each other meet in the runs between the
+edits.  A changed word inside a passage alters 5 shingles.  At a Jaccard
+similarity of 0.8 at most a ninth of a passage's shingles are altered, so two
+such passages of 27 words or more always have a run of 24 words in common.  No
+pairs are compared, and a passage may have any number of variants.  The places of
+one window are a group, and the first place of each group is kept.
+
+Defined results: texts of fewer than 20 words and null texts have no windows;
 letters A-Z count as a-z; repeated rows of one id are one place; a null id comes
 last in its group; columns other than the id and the text play no part.
 """
@@ -32,16 +31,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockfactor.llm import words as w
-from blockfactor.llm.components import connected_components
 from blockfactor.llm.scratch import Scratch
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SHINGLE, REACH, SPAN, BANDS = 5, 32, 16, 3
-#: Bits of the table that tells tasks which bands may be shared.
+SHINGLE, REACH, SPAN = 5, 5, 16
+#: Bits of the table that tells tasks which windows may be repeated.
 TABLE_BITS = 23
-#: Bands with more different paragraphs than this compare each with one of them.
-CROWDED = 16
 
 
 def sliding_min(values: np.ndarray, length: int) -> np.ndarray:
@@ -54,8 +50,8 @@ def sliding_min(values: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def paragraphs(texts: pa.Array):
-    """(row, first word, shingle hashes (n, SPAN)) of the paragraphs of some texts."""
+def windows(texts: pa.Array):
+    """(row, first word, shingle hashes (n, SPAN)) of the windows of some texts."""
     words, rows = w.split_words(pc.ascii_lower(pc.fill_null(texts, "")))
     codes, distinct = w.encode_words(words)
     hashes = w.hash_words(distinct)[codes] if len(codes) else np.empty(0, np.uint64)
@@ -64,14 +60,14 @@ def paragraphs(texts: pa.Array):
     starts = np.zeros(len(runs), bool)
     if len(runs) >= REACH:
         smallest = sliding_min(runs, REACH)
-        # A window over two texts marks nothing; its place in the maximum is empty.
+        # A run over two texts marks nothing; its place in the maximum is empty.
         smallest[of[: len(smallest)] != of[REACH - 1 :]] = 0
         padded = np.concatenate([np.zeros(REACH - 1, np.uint64), smallest, np.zeros(REACH - 1, np.uint64)])
         starts = ~sliding_min(~padded, REACH) == runs
-    # Texts with a paragraph's length but no whole window have one at their start.
+    # Texts that may be too short for a marked window have one at their start.
     begins = np.flatnonzero(np.r_[True, of[1:] != of[:-1]]) if len(of) else np.empty(0, np.int64)
     sizes = np.diff(np.r_[begins, len(of)])
-    starts[begins[sizes < REACH]] = True
+    starts[begins[sizes < SPAN + REACH - 1]] = True
     at = np.flatnonzero(starts)
     at = at[at + SPAN <= len(runs)]
     at = at[of[at] == of[at + SPAN - 1]]
@@ -97,8 +93,8 @@ def content_hash(shingles: np.ndarray) -> np.ndarray:
     return total.view(np.int64)
 
 
-def repeated_passages(docs: DataFrame, similarity: float = 0.8, id_col="doc_id", text_col="text") -> DataFrame:
-    """One row per paragraph that occurs more than once, exactly or nearly:
+def repeated_passages(docs: DataFrame, id_col="doc_id", text_col="text") -> DataFrame:
+    """One row per place of a window that occurs more than once:
     (id, first_word, n_words, group_id, group_doc, removed).
 
     ``group_doc`` is the id of the group's first place, which is not ``removed``.  Words count from 0.
@@ -109,86 +105,26 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, id_col="doc_id",
     def sign(batches):
         for batch in batches:
             for part in w.text_slices(batch):
-                of, first, shingles = paragraphs(part.column(1))
-                columns = {"id": part.column(0).take(pa.array(of)), "first_word": first, "content": content_hash(shingles)}
-                for k in range(BANDS):
-                    salt = np.uint64(0x632BE59BD9B4E019 * (k + 1) % 2**64)
-                    columns[f"band{k}"] = w.mix(shingles + salt).min(axis=1).view(np.int64)
-                yield pa.RecordBatch.from_pydict(columns)
-
-    bands = [f"band{k}" for k in range(BANDS)]
+                of, first, shingles = windows(part.column(1))
+                columns = [part.column(0).take(pa.array(of)), pa.array(first), pa.array(content_hash(shingles))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "first_word", "group_id"])
+
     two = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    signed = scratch.write(
-        two.mapInArrow(sign, f"id {id_type}, first_word long, content long, " + ", ".join(f"{x} long" for x in bands)),
-        "paragraphs",
-    )
-    # Exact copies become one row, however many there are.
-    texts = signed.groupBy("content").agg(
-        F.min("id").alias("of"), F.count(F.lit(1)).alias("places"), *(F.min(x).alias(x) for x in bands)
-    )
-    texts = scratch.write(texts, "texts")
-    # Bands have hash functions of their own, so a key belongs to one band.
-    keyed = texts.select("content", F.explode(F.array(*bands)).alias("key"))
-    groups = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("different"), F.min("content").alias("smallest"))
-    groups = scratch.write(groups.where("different > 1"), "groups")
-    may_meet = bit_table(groups.select("key"))
-
-    def meet(batches):
-        known = np.unpackbits(may_meet.value).view(bool)
+    places = f"id {id_type}, first_word long, group_id long"
+    signed = scratch.write(two.mapInArrow(sign, places), "windows")
+    repeated = signed.groupBy("group_id").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
+    repeated = scratch.write(repeated.select(F.col("group_id").alias("key")), "repeated")
+    may_repeat = bit_table(repeated)
+
+    def pick(batches):
+        known = np.unpackbits(may_repeat.value).view(bool)
         for batch in batches:
-            for k in range(BANDS):
-                key = batch.column(2 + k)
-                hit = pa.array(known[slot_of(key.to_numpy())])
-                yield pa.RecordBatch.from_arrays([x.filter(hit) for x in (batch.column(0), batch.column(1), key)], ["content", "of", "key"])
-
-    candidates = texts.select("content", "of", *bands).mapInArrow(meet, f"content long, of {id_type}, key long")
-    members = scratch.write(candidates.join(groups, "key"), "members")
-    few = members.where(F.col("different") <= CROWDED)
-    pairs = few.select("key", F.col("content").alias("a")).join(few.select("key", F.col("content").alias("b")), "key")
-    pairs = pairs.where("a < b").select("a", "b").union(
-        members.where((F.col("different") > CROWDED) & (F.col("content") > F.col("smallest"))).select("smallest", "content")
-    )
+            yield batch.filter(pa.array(known[slot_of(batch.column(2).to_numpy())]))
 
-    def fetch(batches):
-        for batch in batches:
-            for part in w.text_slices(batch, "text"):
-                of, _, shingles = paragraphs(part.column(0))
-                contents, wanted = content_hash(shingles), part.column(1)
-                chosen = np.isin(contents, wanted.flatten().to_numpy())
-                own = shingles[chosen]
-                offsets = pa.array(np.arange(len(own) + 1) * SPAN, pa.int32())
-                lists = pa.ListArray.from_arrays(offsets, pa.array(own.view(np.int64).ravel()))
-                yield pa.RecordBatch.from_arrays([pa.array(contents[chosen]), lists], ["content", "shingles"])
-
-    needed = members.groupBy(F.col("of").alias("doc")).agg(F.collect_set("content").alias("wanted"))
-    needed = scratch.write(needed, "needed")
-    known = scratch.write(
-        two.join(needed, F.col("id") == F.col("doc"))
-        .select("text", "wanted")
-        .mapInArrow(fetch, "content long, shingles array<long>")
-        .dropDuplicates(["content"]),
-        "shingles",
-    )
-    compared = (
-        scratch.write(pairs.distinct(), "pairs")
-        .join(known.select(F.col("content").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(known.select(F.col("content").alias("b"), F.col("shingles").alias("y")), "b")
-    )
-    alike = F.size(F.array_intersect("x", "y")) >= similarity * F.size(F.array_union("x", "y"))
-    parts = scratch.write(connected_components(compared.where(alike).select("a", "b"), scratch), "components")
-
-    copied = texts.where("places > 1").select("content").union(parts.select("node")).distinct()
-    named = scratch.write(
-        copied.join(parts.withColumnRenamed("node", "content"), "content", "left").select(
-            F.col("content").alias("text_hash"), F.coalesce("component", "content").alias("group_id")
-        ),
-        "named",
-    )
-    grouped = scratch.write(
-        signed.join(named, F.col("content") == F.col("text_hash")).select("id", "first_word", "group_id").distinct(), "grouped"
-    )
+    grouped = signed.mapInArrow(pick, places).join(repeated, F.col("group_id") == F.col("key")).drop("key")
+    grouped = scratch.write(grouped.distinct(), "grouped")
     order = F.struct(F.col("id").isNull().alias("unknown"), "id", "first_word")
-    # Neighbouring paragraphs of one document overlap, and do not repeat each other.
+    # Neighbouring windows of one document overlap, and do not repeat each other.
     apart = (
         (F.min("id") != F.max("id"))
         | (F.count("id").between(1, F.count(F.lit(1)) - 1))

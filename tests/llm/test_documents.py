@@ -223,6 +223,18 @@ def test_repeated_passages(spark):
     assert all(r.removed == (r.doc_id != 0) for r in found)
 
 
+def test_repeated_passages_with_edits_inside(spark):
+    """Copies of 30 words, and of 55 words with another one in the middle, are found wherever they stand."""
+    texts = []
+    for k in range(40):
+        passage = prose(1000 + k, 30 if k % 2 else 55).split()
+        edited = passage if k % 2 else [*passage[:27], "other", *passage[28:]]
+        texts += [f"{prose(2000 + 2 * k + j, 90)} {' '.join(x)} {prose(3000 + 2 * k + j, 60)}" for j, x in enumerate((passage, edited))]
+    found = passages.repeated_passages(table(spark, texts)).collect()
+    assert {r.doc_id for r in found if r.removed} == set(range(1, 80, 2))
+    assert {(r.doc_id // 2, r.group_doc // 2) for r in found} == {(k, k) for k in range(40)}
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     bench = spark.createDataFrame([], "item_id long, text string")
