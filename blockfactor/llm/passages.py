@@ -122,7 +122,8 @@ def repeated_passages(docs: DataFrame, id_col="doc_id", text_col="text") -> Data
             yield batch.filter(pa.array(known[slot_of(batch.column(2).to_numpy())]))
 
     grouped = signed.mapInArrow(pick, places).join(repeated, F.col("group_id") == F.col("key")).drop("key")
-    grouped = scratch.write(grouped.distinct(), "grouped")
+    # Written before repeated rows go, so that Spark can split the places of a common window over tasks.
+    grouped = scratch.write(scratch.write(grouped, "places").distinct(), "grouped")
     order = F.struct(F.col("id").isNull().alias("unknown"), "id", "first_word")
     # Neighbouring windows of one document overlap, and do not repeat each other.
     apart = (

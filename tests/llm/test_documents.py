@@ -235,6 +235,14 @@ def test_repeated_passages_with_edits_inside(spark):
     assert {(r.doc_id // 2, r.group_doc // 2) for r in found} == {(k, k) for k in range(40)}
 
 
+def test_repeated_passage_with_many_variants(spark):
+    """Each variant of a passage has one copy, which is found in the crowd."""
+    common = prose(70, 19)
+    texts = [f"{common} {prose(4000 + k // 2, 24)} {prose(5000 + k, 40)}" for k in range(120)]
+    found = passages.repeated_passages(table(spark, texts)).collect()
+    assert {(r.doc_id, r.group_doc) for r in found if r.removed} >= {(k + 1, k) for k in range(0, 120, 2)}
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     bench = spark.createDataFrame([], "item_id long, text string")
