@@ -11,8 +11,10 @@ from blockfactor.llm import (
     benchmark_overlap,
     byte_model,
     chat_format,
+    lexical_search,
     passages,
     repetition,
+    resampling,
     secret_scan,
     simhash,
     source_mix,
@@ -133,3 +135,15 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(number, ("assign", "access", "hex")), F.sha2(written(plain), 256).alias("base_sha256"), written("spans").alias("spans")
     )
+
+
+def draw_benchmark_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark, and draw a twentieth."""
+    docs = load_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return resampling.resample(docs, load_table(spark, tables_dir, "benchmark", ["text"]))
+
+
+def search_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the ten documents that match each benchmark item best."""
+    docs = load_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return lexical_search.search(docs, load_table(spark, tables_dir, "benchmark", ["item_id", "text"]))
