@@ -12,6 +12,7 @@ from blockfactor.llm import (
     byte_model,
     chat_format,
     lexical_search,
+    ngram_join,
     passages,
     repetition,
     resampling,
@@ -147,3 +148,8 @@ def search_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the ten documents that match each benchmark item best."""
     docs = load_table(spark, tables_dir, "documents", ["doc_id", "text"])
     return lexical_search.search(docs, load_table(spark, tables_dir, "benchmark", ["item_id", "text"]))
+
+
+def link_similar_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name the group of every document that shares nine tenths of its word triples."""
+    return ngram_join.linked_documents(load_table(spark, tables_dir, "documents", ["doc_id", "text"]))
