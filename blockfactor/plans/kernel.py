@@ -1,23 +1,28 @@
-"""The per-block SGD kernel, run by ``cogroup(...).applyInPandas``.
+"""The SGD kernel: trains the blocks of one stratum from a sorted stream of rows.
 
-A block of one stratum holds the ratings whose user is in block b and whose
-movie is in block b for that stratum, together with every factor vector of
-those users and movies.  No other block of the same stratum touches these
-vectors, so blocks run in parallel while updates inside a block run in
-sequence.  Several models (for example the settings of a parameter grid) can
-share one pass: their vectors are told apart by the ``model`` column and
-each is trained on the same ratings in turn.
+The rows of a block come in this order: the vectors of its movies; then, user
+by user, the user's vector and ratings.  No other block of the same stratum
+touches these vectors, so blocks run in parallel while the updates inside a
+block run in sequence.  A task holds the block's movie vectors and one batch of
+rows.  A user's vector leaves with the batch that ends the user's ratings, and
+the movie vectors leave at the end of the block.
 
-This module is self-contained (numpy and pandas only) and ships to Python
+Several models (for example the settings of a parameter grid) can share one
+pass: their vectors are told apart by the ``model`` column and each is trained
+on the same ratings in turn.
+
+This module is self-contained (numpy and pyarrow only) and ships to Python
 workers by value.
 """
 
 from __future__ import annotations
 
 import sys
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Ship this module's functions by value, so executors need not have the
@@ -27,13 +32,133 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FACTOR_SCHEMA = "model int, side string, id long, n long, vec array<double>"
 FACTOR_COLUMNS = ["model", "side", "id", "n", "vec"]
 
+#: What a row of the stream holds, in the order of the stream.
+MOVIE_VECTOR, USER_VECTOR, RATING = 0, 1, 2
+STREAM_COLUMNS = ["block", "kind", "user_id", "movie_id", "rating", "model", "n", "vec"]
+
 
 class DivergenceError(ArithmeticError):
     """Raised when an update produces a non-finite factor component."""
 
 
-def make_block_kernel(settings: dict, n0: int):
-    """Build the kernel for one step.
+class Vectors(NamedTuple):
+    """Vectors of one model and side, in ascending order of their ids."""
+
+    ids: np.ndarray
+    n: pa.Array
+    values: np.ndarray
+
+    def part(self, start: int, stop: int) -> "Vectors":
+        return Vectors(self.ids[start:stop], self.n.slice(start, stop - start), self.values[start:stop])
+
+    def find(self, ids: np.ndarray, block: int) -> np.ndarray:
+        """Places of ``ids``, all of which must be here."""
+        at = np.searchsorted(self.ids, ids)
+        if len(ids) and (not len(self.ids) or (self.ids[np.minimum(at, len(self.ids) - 1)] != ids).any()):
+            raise ValueError(f"block {block}: a rating has no user or movie vector")
+        return at
+
+    def penalties(self, reg: float) -> list:
+        """2 * reg / N per vector; vectors without ratings never use it."""
+        counts = pc.fill_null(self.n, 0).to_numpy(zero_copy_only=False).astype(np.float64)
+        return (2.0 * reg / np.maximum(counts, 1.0)).tolist()
+
+    def rows(self, model: int, side: str, block: int) -> pa.RecordBatch:
+        if not np.isfinite(self.values).all():
+            raise DivergenceError(
+                f"block {block}: SGD diverged (non-finite factor); use smaller "
+                "step sizes (larger tau0 or beta) or a lower rank"
+            )
+        size, rank = self.values.shape
+        cuts = pa.array(np.arange(size + 1, dtype=np.int32) * rank)
+        columns = [
+            pa.array(np.full(size, model, np.int32)),
+            pa.array([side] * size, pa.string()),
+            pa.array(self.ids),
+            self.n,
+            pa.ListArray.from_arrays(cuts, pa.array(self.values.ravel())),
+        ]
+        return pa.RecordBatch.from_arrays(columns, FACTOR_COLUMNS)
+
+
+def join_vectors(parts: list) -> Vectors:
+    ids, n, values = zip(*parts)
+    return Vectors(np.concatenate(ids), pa.concat_arrays(n), np.concatenate(values))
+
+
+class BlockTrainer:
+    """Trains one block as its rows arrive."""
+
+    def __init__(self, block: int, settings: dict, n0: int):
+        self.block, self.settings, self.n0 = block, settings, n0
+        self.arriving = {m: [] for m in settings}
+        self.movies: dict[int, Vectors] = {}
+        self.movie_penalties: dict[int, list] = {}
+        self.last_user: dict[int, Vectors] = {}
+        self.position = 0
+
+    def take(self, rows: pa.RecordBatch):
+        """Use the next rows; yields the vectors of users that are done."""
+        kind = rows.column("kind").to_numpy()
+        first_user, n_rows = int(np.searchsorted(kind > MOVIE_VECTOR, True)), len(kind)
+        for m, vectors in self._vectors(rows.slice(0, first_user), "movie_id"):
+            self.arriving[m].append(vectors)
+        if first_user == n_rows:
+            return
+        self._close_movies()
+        rows, kind = rows.slice(first_user), kind[first_user:]
+        ratings = rows.filter(pa.array(kind == RATING))
+        users, movies, values = (ratings.column(c).to_numpy() for c in ("user_id", "movie_id", "rating"))
+        positions = self.n0 + self.position + np.arange(len(values), dtype=np.float64)
+        self.position += len(values)
+        new = dict(self._vectors(rows.filter(pa.array(kind == USER_VECTOR)), "user_id"))
+        for m, (reg, beta, tau0) in self.settings.items():
+            held = [x[m] for x in (self.last_user, new) if m in x]
+            if len(values) and not (held and m in self.movies):
+                raise ValueError(f"block {self.block}: ratings without factor vectors")
+            if not held:
+                continue
+            held = join_vectors(held)
+            if len(values):
+                w_at = held.find(users, self.block)
+                h_at = self.movies[m].find(movies, self.block)
+                penalties = (held.penalties(reg), self.movie_penalties[m]) if reg else None
+                steps = (tau0 + positions) ** (-beta)
+                train(held.values, self.movies[m].values, w_at, h_at, values, steps, penalties)
+            # The next batch may go on with the last user.
+            self.last_user[m] = held.part(len(held.ids) - 1, len(held.ids))
+            yield held.part(0, len(held.ids) - 1).rows(m, "W", self.block)
+
+    def finish(self):
+        """Yields the vectors of the last user and of the movies."""
+        self._close_movies()
+        for side, vectors in (("W", self.last_user), ("H", self.movies)):
+            for m, held in vectors.items():
+                yield held.rows(m, side, self.block)
+
+    def _vectors(self, rows: pa.RecordBatch, id_col: str):
+        """(model, vectors) of the rows of one side."""
+        models = rows.column("model").to_numpy(zero_copy_only=False)
+        for m in np.unique(models).tolist():
+            own = rows.filter(pa.array(models == m))
+            ids, lists = own.column(id_col).to_numpy(), own.column("vec")
+            sizes = pc.list_value_length(lists)
+            if sizes.null_count or pc.min(sizes).as_py() != pc.max(sizes).as_py():
+                raise ValueError(f"block {self.block}: factor vectors of unequal length")
+            # A writable copy, which training changes in place.
+            values = np.array(lists.flatten().to_numpy(zero_copy_only=False)).reshape(len(ids), -1)
+            yield int(m), Vectors(ids, own.column("n"), values)
+
+    def _close_movies(self) -> None:
+        for m, parts in self.arriving.items():
+            if parts:
+                self.movies[m] = join_vectors(parts)
+                self.movie_penalties[m] = self.movies[m].penalties(self.settings[m][0])
+        self.arriving = {m: [] for m in self.settings}
+
+
+def make_stream_kernel(settings: dict, n0: int):
+    """Build the ``mapInArrow`` function of one step.
 
     ``settings`` maps a model number to (reg, beta, tau0).  ``n0`` is the
     number of updates made by all earlier steps; the rating at 0-based
@@ -41,73 +166,27 @@ def make_block_kernel(settings: dict, n0: int):
     """
     settings = {int(m): (float(r), float(b), float(t)) for m, (r, b, t) in settings.items()}
 
-    def kernel(key, ratings: pd.DataFrame, factors: pd.DataFrame) -> pd.DataFrame:
-        if len(factors) == 0:
-            if len(ratings):
-                raise ValueError(f"block {key}: ratings without factor vectors")
-            return pd.DataFrame({c: [] for c in FACTOR_COLUMNS})
-        factors = factors[FACTOR_COLUMNS]
-        if len(ratings) == 0:
-            return factors
-
-        users = ratings["user_id"].to_numpy()
-        movies = ratings["movie_id"].to_numpy()
-        values = ratings["rating"].to_numpy(dtype=np.float64)
-        order = np.lexsort((values, movies, users))
-        users, movies, values = users[order], movies[order], values[order]
-        positions = np.arange(len(values), dtype=np.float64)
-
-        parts = []
-        for model, part in factors.groupby("model", sort=True):
-            reg, beta, tau0 = settings[int(model)]
-            eps = (tau0 + float(n0) + positions) ** (-beta)
-            parts.append(_train_model(key, part, users, movies, values, eps, reg))
-        return pd.concat(parts, ignore_index=True)
-
-    return kernel
-
-
-def _train_model(key, factors, users, movies, values, eps, reg):
-    is_w = factors["side"].to_numpy() == "W"
-    fw = factors[is_w]
-    fh = factors[~is_w]
-    W = np.array(fw["vec"].tolist(), dtype=np.float64)
-    H = np.array(fh["vec"].tolist(), dtype=np.float64)
-    if W.ndim != 2 or H.ndim != 2:
-        raise ValueError(f"block {key}: factor vectors of unequal length")
-    ui = pd.Index(fw["id"].to_numpy()).get_indexer(users)
-    mi = pd.Index(fh["id"].to_numpy()).get_indexer(movies)
-    if (ui < 0).any() or (mi < 0).any():
-        raise ValueError(f"block {key}: a rating has no user or movie vector")
-    cw = ch = None
-    if reg:
-        cw = _penalty(fw["n"], reg)
-        ch = _penalty(fh["n"], reg)
-    _sgd_loop(W, H, ui, mi, values, eps, cw, ch)
-    if not (np.isfinite(W).all() and np.isfinite(H).all()):
-        raise DivergenceError(
-            f"block {key}: SGD diverged (non-finite factor); use smaller "
-            "step sizes (larger tau0 or beta) or a lower rank"
-        )
-    return pd.DataFrame(
-        {
-            "model": np.concatenate([fw["model"].to_numpy(), fh["model"].to_numpy()]),
-            "side": np.concatenate([fw["side"].to_numpy(), fh["side"].to_numpy()]),
-            "id": np.concatenate([fw["id"].to_numpy(), fh["id"].to_numpy()]),
-            "n": pd.concat([fw["n"], fh["n"]], ignore_index=True),
-            "vec": list(W) + list(H),
-        }
-    )
-
-
-def _penalty(counts: pd.Series, reg: float) -> np.ndarray:
-    """2 * reg / N per vector; vectors without ratings never use it."""
-    n = counts.fillna(0).to_numpy(dtype=np.float64)
-    return (2.0 * reg) / np.where(n > 0, n, 1.0)
-
-
-def _sgd_loop(W, H, ui, mi, values, eps, cw, ch) -> None:
-    """Sequential SGD over one block, in place.
+    def run(batches):
+        trainer = None
+        for batch in batches:
+            blocks = batch.column("block").to_numpy()
+            cuts = np.flatnonzero(np.diff(blocks)) + 1
+            for start, stop in zip([0, *cuts], [*cuts, len(blocks)]):
+                if start == stop:
+                    continue
+                if trainer is None or trainer.block != blocks[start]:
+                    if trainer is not None:
+                        yield from trainer.finish()
+                    trainer = BlockTrainer(int(blocks[start]), settings, int(n0))
+                yield from trainer.take(batch.slice(start, stop - start))
+        if trainer is not None:
+            yield from trainer.finish()
+
+    return run
+
+
+def train(W, H, w_at, h_at, values, steps, penalties) -> None:
+    """Sequential SGD over some ratings of a block, in place.
 
     Per rating, from the current w and h:
         g  = -2 (r - w.h)
@@ -115,19 +194,14 @@ def _sgd_loop(W, H, ui, mi, values, eps, cw, ch) -> None:
         h' = h - eps (g w + (2 lambda / N_j) h)
     The next rating sees the new vectors.
     """
-    regularized = cw is not None
-    for t in range(len(values)):
-        u = ui[t]
-        m = mi[t]
+    for u, m, r, e in zip(w_at.tolist(), h_at.tolist(), values.tolist(), steps.tolist()):
         w = W[u]
         h = H[m]
-        g = -2.0 * (values[t] - w.dot(h))
-        e = eps[t]
-        if regularized:
-            new_w = w - e * (g * h + cw[u] * w)
-            new_h = h - e * (g * w + ch[m] * h)
+        g = -2.0 * e * (r - w.dot(h))
+        if penalties:
+            new_w = (1.0 - e * penalties[0][u]) * w - g * h
+            H[m] = (1.0 - e * penalties[1][m]) * h - g * w
         else:
-            new_w = w - e * (g * h)
-            new_h = h - e * (g * w)
+            new_w = w - g * h
+            H[m] = h - g * w
         W[u] = new_w
-        H[m] = new_h

@@ -3,14 +3,14 @@
 Plan of one run:
 
 1. ``prepare_ratings``: tag every training rating with its user block
-   ``pmod(user, B)`` and stratum ``pmod(user - movie, B)``, hash-partition by
-   block once and keep it cached (memory and disk).  Filtering a stratum
-   keeps that partitioning, so each step shuffles only the factor table.
+   ``pmod(user, B)`` and stratum ``pmod(user - movie, B)`` and keep the rows
+   cached (memory and disk), sorted by stratum so that a step reads its own.
 2. ``initial_factors``: one row per user ('W') and movie ('H') with its rating
    count and md5-seeded start vector.
-3. For step t, stratum ``s = t mod B``: the factor rows get block
-   ``pmod(id, B)`` (users) or ``pmod(id + s, B)`` (movies) and are cogrouped
-   with the stratum's ratings; the kernel runs each block sequentially.
+3. For step t, stratum ``s = t mod B``: the vectors get block ``pmod(id, B)``
+   (users) or ``pmod(id + s, B)`` (movies) and are merged with the stratum's
+   ratings.  Each block is one partition, sorted so that the kernel can train
+   it as a stream: a task never holds a block's ratings or user vectors.
 4. Each step's factor table is written to the run folder below the shared
    checkpoint directory together with a progress row (step, updates so far,
    optional error).  That cuts lineage, survives executor loss and lets a
@@ -30,7 +30,15 @@ from pyspark.sql import types as T
 
 from blockfactor.functions.vectors import dot, seeded_vector
 from blockfactor.params import SGDParams
-from blockfactor.plans.kernel import FACTOR_COLUMNS, FACTOR_SCHEMA, make_block_kernel
+from blockfactor.plans.kernel import (
+    FACTOR_COLUMNS,
+    FACTOR_SCHEMA,
+    MOVIE_VECTOR,
+    RATING,
+    STREAM_COLUMNS,
+    USER_VECTOR,
+    make_stream_kernel,
+)
 from blockfactor.session import new_work_dir
 
 PROGRESS_SCHEMA = T.StructType(
@@ -69,14 +77,9 @@ def factor_blocks(factors: DataFrame, num_blocks: int, stratum: int) -> DataFram
     )
 
 
-def num_partitions(spark: SparkSession, num_blocks: int) -> int:
-    """Partitions of the block shuffle: at least one per block."""
-    return max(int(num_blocks), 1)
-
-
 @dataclass
 class PreparedRatings:
-    """Training ratings tagged, partitioned by block and cached."""
+    """Training ratings tagged with block and stratum, and cached."""
 
     df: DataFrame
     num_blocks: int
@@ -96,39 +99,20 @@ class PreparedRatings:
         self.df.unpersist()
 
 
-MAX_ROWS_PER_PARTITION = 20_000_000
-
+def prepare_ratings(ratings: DataFrame, num_blocks: int) -> PreparedRatings:
+    """Tag and cache the training ratings.
 
-def prepare_ratings(
-    ratings: DataFrame, num_blocks: int, max_rows_per_partition: int = MAX_ROWS_PER_PARTITION
-) -> PreparedRatings:
-    """Tag, partition and cache the training ratings.
-
-    The per-stratum counts (B numbers) come first, from a partial aggregate
-    over the source; they set every step's step-size offset.  While a user
-    block of all strata fits ``max_rows_per_partition`` rows, the cache is
-    hash-partitioned by block, which a step's cogroup reuses without
-    shuffling ratings.  Beyond that, the cache is partitioned by (stratum,
-    block) into partitions of bounded size and each step shuffles only its
-    own stratum (1/B of the ratings) to the blocks.
+    The rows stay in the partitions of their source.  The cache keeps the range
+    of strata of each of its batches, so a step skips nearly all others.  The
+    per-stratum counts (B numbers) set every step's step-size offset.
     """
-    spark = ratings.sparkSession
-    tagged = with_blocks(ratings.select("user_id", "movie_id", "rating"), num_blocks)
-    counts = {
-        r["stratum"]: r["n"]
-        for r in tagged.groupBy("stratum").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    stratum_counts = [int(counts.get(s, 0)) for s in range(num_blocks)]
-    total = sum(stratum_counts)
-    if total <= int(num_blocks) * max_rows_per_partition:
-        laid_out = tagged.repartition(num_partitions(spark, num_blocks), "block")
-    else:
-        parts = -(-total // max_rows_per_partition)
-        laid_out = tagged.repartition(parts, "stratum", "block")
-    df = laid_out.sortWithinPartitions("block", "stratum", "user_id", "movie_id", "rating").persist(
-        StorageLevel.MEMORY_AND_DISK
+    df = (
+        with_blocks(ratings.select("user_id", "movie_id", "rating"), num_blocks)
+        .sortWithinPartitions("stratum")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return PreparedRatings(df, int(num_blocks), stratum_counts)
+    counts = {r["stratum"]: r["n"] for r in df.groupBy("stratum").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return PreparedRatings(df, int(num_blocks), [int(counts.get(s, 0)) for s in range(num_blocks)])
 
 
 def rating_count_table(ratings: DataFrame) -> DataFrame:
@@ -164,21 +148,45 @@ def sgd_step(
     number to (reg, beta, tau0).  Returns the full factor table after the
     step; vectors of ids without a rating in the stratum are carried over.
     """
-    b = prepared.num_blocks
-    s = int(step) % b
-    n0 = prepared.updates_before(step)
-    parts = num_partitions(factors.sparkSession, b)
-    stratum_ratings = prepared.df.where(F.col("stratum") == F.lit(s)).select(
-        "block", "user_id", "movie_id", "rating"
+    s = int(step) % prepared.num_blocks
+    stream = training_stream(prepared.df.where(F.col("stratum") == s), factors, prepared.num_blocks, s)
+    return stream.mapInArrow(make_stream_kernel(settings, prepared.updates_before(step)), FACTOR_SCHEMA)
+
+
+def training_stream(ratings: DataFrame, factors: DataFrame, num_blocks: int, stratum: int) -> DataFrame:
+    """The vectors and ratings of one stratum, block by block in training order.
+
+    Block b is partition b.  It starts with the movie vectors; then each user's
+    vectors come before the user's ratings, in ascending (movie_id, rating).
+    """
+    is_user = F.col("side") == "W"
+    none = F.lit(None)
+    vectors = factor_blocks(factors, num_blocks, stratum).select(
+        "block",
+        F.when(is_user, USER_VECTOR).otherwise(MOVIE_VECTOR).alias("kind"),
+        F.when(is_user, F.col("id")).alias("user_id"),
+        F.when(~is_user, F.col("id")).alias("movie_id"),
+        none.cast("double").alias("rating"),
+        "model",
+        "n",
+        "vec",
     )
-    blocked_factors = factor_blocks(factors.select(*FACTOR_COLUMNS), b, s).repartition(
-        parts, "block"
+    rated = ratings.select(
+        "block",
+        F.lit(RATING).alias("kind"),
+        "user_id",
+        "movie_id",
+        "rating",
+        none.cast("int").alias("model"),
+        none.cast("long").alias("n"),
+        none.cast("array<double>").alias("vec"),
     )
-    kernel = make_block_kernel(settings, n0)
+    # Movie vectors have no user and so come first.
     return (
-        stratum_ratings.groupBy("block")
-        .cogroup(blocked_factors.groupBy("block"))
-        .applyInPandas(kernel, FACTOR_SCHEMA)
+        vectors.union(rated)
+        .repartitionById(int(num_blocks), F.col("block"))
+        .sortWithinPartitions("block", F.asc_nulls_first("user_id"), "kind", "movie_id", "rating")
+        .select(*STREAM_COLUMNS)
     )
 
 

@@ -11,7 +11,9 @@ from blockfactor.plans.training import (
     fit_many,
     initial_factors,
     model_mse,
+    prepare_ratings,
     rating_count_table,
+    training_stream,
 )
 from blockfactor.sources.tables import training_ratings
 from datapaths import tables
@@ -164,18 +166,27 @@ def test_model_mse_counts_missing_vectors_as_zero(spark):
     assert row["mse"] == pytest.approx(((2 - 1.5) ** 2 + 16) / 2)
 
 
-def test_large_layout_gives_the_same_model(spark):
-    from blockfactor.plans.training import prepare_ratings
+def test_each_block_is_a_partition_of_its_own(spark):
+    ratings = training_ratings(spark, tables("sf0.001"))
+    prepared = prepare_ratings(ratings, 7)
+    factors = initial_factors(ratings, 2).withColumn("model", F.lit(0))
+    stream = training_stream(prepared.df.where("stratum = 3"), factors, 7, 3)
+    found = stream.select("block", F.spark_partition_id().alias("part")).distinct().collect()
+    assert sorted((r["block"], r["part"]) for r in found) == [(k, k) for k in range(7)]
+
 
+def test_users_and_movies_that_span_batches(spark):
     ratings = training_ratings(spark, tables("sf0.001"))
-    params = SGDParams(rank=4, num_blocks=4, num_steps=4, beta=0.6, reg=0.1)
-    small = vectors(fit(ratings, params))
-    prepared = prepare_ratings(ratings, 4, max_rows_per_partition=500)
-    assert prepared.df.rdd.getNumPartitions() > 4
-    large = vectors(fit(ratings, params, prepared=prepared))
-    assert small.keys() == large.keys()
-    for k in small:
-        assert small[k] == pytest.approx(large[k], abs=1e-12)
+    params = [SGDParams(rank=4, num_blocks=4, num_steps=4, reg=0.1), SGDParams(rank=3, num_blocks=4, num_steps=4, loss="nzsl")]
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    whole = fit_many(ratings, params).factors.collect()
+    try:
+        spark.conf.set(name, "5")
+        cut = fit_many(ratings, params).factors.collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sorted(map(tuple, cut), key=lambda r: r[:3]) == sorted(map(tuple, whole), key=lambda r: r[:3])
 
 
 def test_resumed_trace_computes_a_lost_error(spark, scratch_dir):
