@@ -27,12 +27,6 @@ def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.similar_items(side_vectors(current(spark, tables_dir), "H"), TOP)
 
 
-def score_all_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """w.h for every user vector and movie vector of the current model."""
-    model = current(spark, tables_dir)
-    return recommend.score_all_pairs(side_vectors(model, "W"), side_vectors(model, "H"))
-
-
 TOP_K_RECOMMENDATIONS_SQL = SNAPSHOT_CTE + """,
 u AS (SELECT DISTINCT user_id FROM score_requests WHERE user_id IN (SELECT user_id FROM cw)),
 c AS (SELECT u.user_id, ch.movie_id, list_dot_product(cw.w, ch.h) AS score
@@ -49,6 +43,3 @@ c AS (SELECT a.movie_id, b.movie_id AS other_id,
       FROM v a JOIN v b ON a.movie_id <> b.movie_id),
 r AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY cosine DESC, other_id) AS rank FROM c)
 SELECT movie_id, CAST(rank AS INTEGER) AS rank, other_id, cosine FROM r WHERE rank <= 10"""
-
-SCORE_ALL_PAIRS_SQL = SNAPSHOT_CTE + """
-SELECT cw.user_id, ch.movie_id, list_dot_product(cw.w, ch.h) AS score FROM cw CROSS JOIN ch"""

@@ -43,20 +43,42 @@ def test_recommend_unrated_matches_brute_force(spark):
     assert [r[3] for r in rows] == pytest.approx([e[3] for e in sorted(expected)])
 
 
-def test_recommend_across_catalog_chunks(spark):
-    users, movies, U, M = small_model(spark)
-    rated_df = spark.createDataFrame([(1, 2)], "user_id long, movie_id long")
-    req = spark.createDataFrame([(i,) for i in U], "user_id long")
-    one = recommend.recommend_unrated(req, users, movies, rated_df, 10).collect()
-    cands = recommend.top_scores(
-        users.select(F.col("id").alias("qid"), "vec"), movies, 10, chunk_rows=7
+@pytest.mark.parametrize("first_blocks", [1, 100])
+def test_matches_over_many_blocks_and_parts(spark, first_blocks):
+    rng = np.random.default_rng(3)
+    # Vectors of very different lengths, many of them equal, and a zero query.
+    catalog = {j: (rng.integers(-2, 3, 3) * rng.choice([0.125, 1.0, 8.0])).tolist() for j in range(1, 300)}
+    asked = {i: rng.integers(-2, 3, 3).astype(float).tolist() for i in range(1, 90)} | {90: [0.0] * 3, 91: [1.0, 0.0, 0.0]}
+    skip = {i: sorted(rng.choice(299, rng.choice([0, 3, 120, 295]), replace=False).tolist()) for i in asked}
+    queries = spark.createDataFrame([(i, v, skip[i]) for i, v in asked.items()], "qid long, vec array<double>, skip array<long>")
+    got = recommend.top_matches(
+        queries, spark.createDataFrame(list(catalog.items()), VEC), 5, block_rows=16, queries_per_part=20, first_blocks=first_blocks
     )
-    chunked = recommend.rank_candidates(cands, 10).collect()
-    assert len(chunked) == len(U) * 10
-    assert len(one) == len(U) * 10
+    want = []
+    for i, v in asked.items():
+        best = sorted((-sum(a * b for a, b in zip(v, h)), j) for j, h in catalog.items() if j not in skip[i])
+        want += [(i, k + 1, j, -s) for k, (s, j) in enumerate(best[:5])]
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_short_vectors_are_skipped_by_their_bound():
+    from blockfactor.operators.catalog_kernels import Matcher
+
+    matcher = Matcher(np.array([1]), np.array([[1.0, 1.0]]), np.array([-np.inf]), [np.array([], int)], 1, False)
+    matcher.see(np.array([7]), np.array([[3.0, 3.0]]))
+    matcher._keep = None  # would fail if it were called
+    matcher.see(np.array([8]), np.array([[1.0, 1.0]]))
+    assert matcher.rows().to_pylist() == [{"qid": 1, "cid": 7, "score": 6.0}]
+
+
+def test_recommendations_from_empty_tables(spark):
+    users, movies, _, _ = small_model(spark)
+    rated, asked = spark.createDataFrame([], "user_id long, movie_id long"), spark.createDataFrame([(1,)], "user_id long")
+    assert recommend.recommend_unrated(asked, users, movies.limit(0), rated).collect() == []
+    assert recommend.recommend_unrated(asked.limit(0), users, movies, rated).collect() == []
 
 
-def test_similar_items_and_all_pairs(spark):
+def test_similar_items(spark):
     users, movies, U, M = small_model(spark)
     got = {(r.movie_id, r.rank): (r.other_id, r.cosine) for r in recommend.similar_items(movies, 3).collect()}
     assert all(k[0] != 1 for k in got)
@@ -69,16 +91,6 @@ def test_similar_items_and_all_pairs(spark):
         for rank, (neg, b) in enumerate(sorted(cands)[:3], 1):
             assert got[(a, rank)][0] == b
             assert got[(a, rank)][1] == pytest.approx(-neg)
-    pairs = recommend.score_all_pairs(users, movies)
-    assert pairs.count() == len(U) * len(M)
-    row = pairs.where((F.col("user_id") == 3) & (F.col("movie_id") == 7)).first()
-    assert row.score == pytest.approx(float(np.dot(U[3], M[7])))
-
-
-def test_catalog_size_is_checked(spark):
-    users, movies, _, _ = small_model(spark)
-    with pytest.raises(ValueError, match="max_catalog"):
-        list(recommend.catalog_chunks(movies, 10, max_catalog=5))
 
 
 def test_approximate_summaries_within_bounds(spark):
