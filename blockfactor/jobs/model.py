@@ -10,11 +10,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blockfactor.operators import model as fm
 from blockfactor.operators import scoring
+from blockfactor.operators.fold_in import fold_in
+from blockfactor.plans.model_runs import publish, published_vectors
 from blockfactor.plans.training import initial_factors, rating_count_table
-from blockfactor.session import new_work_dir
+from blockfactor.session import new_work_dir, written
 from blockfactor.sources.tables import load_table, training_ratings
 
 RANK = 8
@@ -40,16 +43,51 @@ SEEDED_H = ("list_transform(range(8), lambda d: CAST(('0x' || substr(md5('42:H:'
             " || ':' || CAST(d AS VARCHAR)), 1, 8))::UBIGINT AS DOUBLE) / 4294967296.0)")
 
 
-def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def snapshots(spark: SparkSession, tables_dir: str, runs_dir: str | None = None) -> DataFrame:
+    """Rows of the saved vector tables, and of the runs published in ``runs_dir``."""
     cols = ["run_id", "n", "vec"]
-    return fm.snapshot_rows(
+    saved = fm.snapshot_rows(
         load_table(spark, tables_dir, "user_vectors", ["user_id", *cols]),
         load_table(spark, tables_dir, "movie_vectors", ["movie_id", *cols]),
     )
+    return saved if runs_dir is None else saved.unionByName(published_vectors(spark, runs_dir))
 
 
-def current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fm.current_model(snapshots(spark, tables_dir), RANK)
+def current(spark: SparkSession, tables_dir: str, runs_dir: str | None = None) -> DataFrame:
+    return fm.current_model(snapshots(spark, tables_dir, runs_dir), RANK)
+
+
+def last_run(rows: DataFrame) -> int:
+    return rows.agg(F.max("run_id")).first()[0] or 0
+
+
+def factor_snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many runs saved each id, how many of them usably, and the current one."""
+    return fm.snapshot_history(snapshots(spark, tables_dir), RANK)
+
+
+FACTOR_SNAPSHOT_HISTORY_SQL = SNAPSHOT_CTE + """
+SELECT s.side, s.id, count(DISTINCT s.run_id) AS n_saved, count(DISTINCT u.run_id) AS n_usable,
+       max(u.run_id) AS current_run
+FROM snap s LEFT JOIN usable u ON u.side = s.side AND u.id = s.id AND u.run_id = s.run_id
+GROUP BY s.side, s.id"""
+
+
+def fold_in_users(spark: SparkSession, tables_dir: str, runs_dir: str | None = None) -> DataFrame:
+    """Give rated but unmodelled users a vector, so that they can be served.
+
+    The vectors are published as a run of their own in ``runs_dir`` (a new
+    folder if there is none), where ``current`` finds them.  No other vector changes.
+    """
+    runs_dir = runs_dir or new_work_dir(spark, "model-runs")
+    saved = snapshots(spark, tables_dir, runs_dir)
+    model = fm.current_model(saved, RANK)
+    known = fm.side_vectors(model, "W").select(F.col("id").alias("user_id"))
+    new = training_ratings(spark, tables_dir).join(known, "user_id", "left_anti")
+    folded = written(fold_in(new, fm.side_vectors(model, "H"), RANK), "folded-users")
+    users = folded.select(F.lit("W").alias("side"), F.col("user_id").alias("id"), "n", "vec")
+    publish(users, runs_dir, last_run(saved))
+    return folded
 
 
 def merge_factor_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

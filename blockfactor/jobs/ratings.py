@@ -9,9 +9,12 @@ them in DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blockfactor.operators import blocks, scoring
 from blockfactor.operators import ratings as rstats
+from blockfactor.operators.rebalance import rebalance
+from blockfactor.session import new_work_dir
 from blockfactor.sources.tables import load_table, training_ratings
 
 NUM_BLOCKS = 10
@@ -123,6 +126,20 @@ SELECT stratum, CAST(sum(n) AS BIGINT) AS n, CAST(max(n) AS BIGINT) AS max_block
 FROM f GROUP BY stratum"""
 
 
+def block_rebalance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels for all users and movies under which no training block is much
+    larger than it must be.
+
+    The labels are written next to a table of each stratum's largest block
+    before and after.
+    """
+    out = new_work_dir(spark, "relabelling")
+    found = rebalance(_training(spark, tables_dir))
+    found.strata.write.parquet(f"{out}/strata")
+    found.labels.withColumn("num_blocks", F.lit(found.num_blocks)).write.parquet(f"{out}/labels")
+    return spark.read.schema("side string, id long, label long, num_blocks int").parquet(f"{out}/labels")
+
+
 def sort_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training ratings with their position in the order blocked SGD visits them."""
     return blocks.sort_ratings(_training(spark, tables_dir))

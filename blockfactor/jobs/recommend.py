@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blockfactor.jobs.model import SNAPSHOT_CTE, current
-from blockfactor.operators import recommend
+from blockfactor.operators import quality, recommend
 from blockfactor.operators.model import side_vectors
 from blockfactor.sources.tables import load_table
 
@@ -27,6 +27,17 @@ def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.similar_items(side_vectors(current(spark, tables_dir), "H"), TOP)
 
 
+def recommendation_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recall and NDCG of the model's top-ten lists on held-out likes, next to
+    those of most-rated-movies lists."""
+    model = current(spark, tables_dir)
+    movies = load_table(spark, tables_dir, "movies", ["movie_id"]).withColumnRenamed("movie_id", "id")
+    holdout = load_table(spark, tables_dir, "holdout_ratings", ["user_id", "movie_id", "rating"])
+    rated = load_table(spark, tables_dir, "movie_ratings", ["user_id", "movie_id"])
+    catalog = side_vectors(model, "H").join(movies, "id")
+    return quality.recommendation_quality(holdout, rated, side_vectors(model, "W"), catalog, TOP)
+
+
 TOP_K_RECOMMENDATIONS_SQL = SNAPSHOT_CTE + """,
 u AS (SELECT DISTINCT user_id FROM score_requests WHERE user_id IN (SELECT user_id FROM cw)),
 c AS (SELECT u.user_id, ch.movie_id, list_dot_product(cw.w, ch.h) AS score
@@ -43,3 +54,25 @@ c AS (SELECT a.movie_id, b.movie_id AS other_id,
       FROM v a JOIN v b ON a.movie_id <> b.movie_id),
 r AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY cosine DESC, other_id) AS rank FROM c)
 SELECT movie_id, CAST(rank AS INTEGER) AS rank, other_id, cosine FROM r WHERE rank <= 10"""
+
+RECOMMENDATION_QUALITY_SQL = SNAPSHOT_CTE + """,
+liked AS (SELECT DISTINCT user_id, movie_id FROM holdout_ratings h WHERE rating >= 4 AND user_id IN (SELECT user_id FROM cw)
+          AND NOT EXISTS (SELECT 1 FROM movie_ratings r WHERE r.user_id = h.user_id AND r.movie_id = h.movie_id)),
+counts AS (SELECT movie_id, count(*) AS c FROM movie_ratings GROUP BY movie_id),
+c AS (SELECT u.user_id, ch.movie_id, list_dot_product(cw.w, ch.h) AS score, coalesce(counts.c, 0) AS c
+      FROM (SELECT DISTINCT user_id FROM liked) u JOIN cw USING (user_id) CROSS JOIN ch LEFT JOIN counts USING (movie_id)
+      WHERE ch.movie_id IN (SELECT movie_id FROM movies)
+        AND NOT EXISTS (SELECT 1 FROM movie_ratings r WHERE r.user_id = u.user_id AND r.movie_id = ch.movie_id)),
+lists AS (SELECT 'model' AS ranking, user_id, movie_id,
+                 row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS rank FROM c
+          UNION ALL
+          SELECT 'popular', user_id, movie_id, row_number() OVER (PARTITION BY user_id ORDER BY c DESC, movie_id) FROM c),
+per_user AS (SELECT k.ranking, l.user_id, count(*) AS liked, count(rank) AS hits, coalesce(sum(1 / log2(rank + 1)), 0) AS gain
+             FROM (VALUES ('model'), ('popular')) k(ranking) CROSS JOIN liked l
+             LEFT JOIN (SELECT * FROM lists WHERE rank <= 10) t
+               ON t.ranking = k.ranking AND t.user_id = l.user_id AND t.movie_id = l.movie_id
+             GROUP BY k.ranking, l.user_id)
+SELECT k.ranking, count(user_id) AS n_users, CAST(coalesce(sum(liked), 0) AS BIGINT) AS n_liked,
+       CAST(coalesce(sum(hits), 0) AS BIGINT) AS n_hits, avg(hits / liked) AS recall,
+       avg(gain / list_sum(list_transform(range(1, least(10, liked) + 1), lambda r: 1 / log2(r + 1)))) AS ndcg
+FROM (VALUES ('model'), ('popular')) k(ranking) LEFT JOIN per_user USING (ranking) GROUP BY k.ranking"""

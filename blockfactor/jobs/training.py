@@ -12,10 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockfactor.jobs.model import current
+from blockfactor.jobs.model import current, last_run, snapshots
+from blockfactor.operators.model import current_model
+from blockfactor.operators.ratings import latest_rating_per_pair
+from blockfactor.operators.scoring import mean_squared_error
 from blockfactor.params import SGDParams
 from blockfactor.plans import evaluation
 from blockfactor.plans.export import export_fixed5
+from blockfactor.plans.model_runs import publish
 from blockfactor.plans.training import (
     fit,
     long_factors,
@@ -23,8 +27,8 @@ from blockfactor.plans.training import (
     trace_frame,
     with_seeded_vectors,
 )
-from blockfactor.session import new_work_dir
-from blockfactor.sources.tables import load_table, training_ratings
+from blockfactor.session import new_work_dir, written
+from blockfactor.sources.tables import RATING_COLUMNS, load_table, training_ratings, training_rows
 
 L2 = SGDParams(rank=8, num_blocks=10, num_steps=10, beta=0.6, reg=1.0, tau0=100.0, seed=42, loss="l2")
 NZSL = L2.with_(reg=0.0, loss="nzsl")
@@ -85,11 +89,11 @@ def resume_training(spark: SparkSession, tables_dir: str, stop_at: int = 4) -> D
     return long_factors(res.factors)
 
 
-def warm_start_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+def warm_start_training(spark: SparkSession, tables_dir: str, runs_dir: str | None = None) -> DataFrame:
     """Ten L2 steps starting from the saved model (seeded where it has no
-    vector); the result is written as a new run of both vector tables."""
+    vector); the result is published as a new run in ``runs_dir``."""
     ratings = training_ratings(spark, tables_dir)
-    saved = current(spark, tables_dir)
+    saved = current(spark, tables_dir, runs_dir)
     counts = rating_count_table(ratings)
     seeded = with_seeded_vectors(counts, L2.rank, L2.seed)
     start = (
@@ -98,18 +102,37 @@ def warm_start_training(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("side", "id", "n", F.coalesce("_saved", "_seeded").alias("vec"))
     )
     res = fit(ratings, L2, start=start)
-    runs = [load_table(spark, tables_dir, x, ["run_id"]) for x in ("user_vectors", "movie_vectors")]
-    run_id = (runs[0].union(runs[1]).agg(F.max("run_id")).first()[0] or 0) + 1
-    out = new_work_dir(spark, "warm-start")
-    stamp = F.current_timestamp().cast("timestamp_ntz")
-    for side, table, key in (("W", "user_vectors", "user_id"), ("H", "movie_vectors", "movie_id")):
-        res.factors.where(F.col("side") == side).select(
-            F.lit(run_id).cast("long").alias("run_id"), F.col("id").alias(key), "n", "vec",
-            stamp.alias("saved_at"),
-        ).write.mode("append").parquet(os.path.join(out, table))
+    publish(res.factors, runs_dir or new_work_dir(spark, "model-runs"), last_run(snapshots(spark, tables_dir, runs_dir)))
     return long_factors(res.factors)
 
 
+def retrain_and_publish(spark: SparkSession, tables_dir: str, runs_dir: str | None = None) -> DataFrame:
+    """Train a candidate on each pair's current rating, compare it with the served
+    model on the held-out ratings, and publish it only if it predicts better.
+
+    Pairs in the held-out table do not train.  The served model is that of the
+    saved tables and of the runs published in ``runs_dir``.
+    """
+    runs_dir = runs_dir or new_work_dir(spark, "model-runs")
+    holdout = load_table(spark, tables_dir, "holdout_ratings", ["user_id", "movie_id", "rating"])
+    rated = training_rows(load_table(spark, tables_dir, "movie_ratings", RATING_COLUMNS))
+    ratings = latest_rating_per_pair(rated.join(holdout, ["user_id", "movie_id"], "left_anti"))
+    saved = snapshots(spark, tables_dir, runs_dir)
+    models = {"candidate": fit(ratings, L2).factors, "served": written(current_model(saved, L2.rank), "served")}
+    rows = {}
+    for name, model in models.items():
+        sizes = {r["side"]: r["count"] for r in model.groupBy("side").count().collect()}
+        rows[name] = [sizes.get("W", 0), sizes.get("H", 0), mean_squared_error(holdout, model).first()["mse"]]
+    errors = [rows[name][2] for name in ("candidate", "served")]
+    better = errors[0] is not None and errors[0] < errors[1]
+    if better:
+        publish(models["candidate"], runs_dir, last_run(saved))
+    return spark.createDataFrame(
+        [(name, *row, (name == "candidate") == better) for name, row in rows.items()],
+        "model string, n_users long, n_movies long, holdout_mse double, published boolean",
+    )
+
+
 def hyperparameter_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grid of rank (4, 8, 16) by lambda (0.1, 1), 20 steps each, ranked by held-out error."""
     holdout = load_table(spark, tables_dir, "holdout_ratings", ["user_id", "movie_id", "rating"])

@@ -70,19 +70,18 @@ def learning_rates(
 
     p is the 0-based position inside its (stratum, block) in ascending
     (user_id, movie_id, rating) order and ``eps = (tau0 + n0 + p)^-beta``.
-    The window is partitioned by (stratum, block), so each of the B^2 blocks
-    is numbered by one task; n0 comes from the B-row stratum totals.
+    All rows are numbered in one distributed sort, and the B^2 block sizes
+    tell where each block starts, so a large block is no task of its own.
     """
     tagged = with_blocks(ratings.select("user_id", "movie_id", "rating"), num_blocks)
-    order = Window.partitionBy("stratum", "block").orderBy("user_id", "movie_id", "rating")
-    offsets = (
-        update_counts(ratings, num_blocks)
-        .select("stratum", "n0")
-        .distinct()
+    earlier = Window.partitionBy("stratum").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = update_counts(ratings, num_blocks).select(
+        "stratum", "block", "n0", (F.col("n0") + F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("first")
     )
+    numbered = with_global_position(tagged, ["stratum", "block", "user_id", "movie_id", "rating"], "place")
     return (
-        tagged.withColumn("p", (F.row_number().over(order) - 1).cast("long"))
-        .join(F.broadcast(offsets), "stratum")
+        numbered.join(F.broadcast(starts), ["stratum", "block"])
+        .withColumn("p", F.col("place") - 1 - F.col("first"))
         .select(
             "user_id",
             "movie_id",

@@ -73,6 +73,17 @@ def snapshot_problems(snapshots: DataFrame, rank: int = 8) -> DataFrame:
     )
 
 
+def snapshot_history(snapshots: DataFrame, rank: int = 8) -> DataFrame:
+    """Per (side, id): runs that saved a row, runs with a usable one, and the
+    highest of these, which is the id's current run (null without any)."""
+    usable = F.when(is_usable_vector("vec", rank), F.col("run_id"))
+    return snapshots.groupBy("side", "id").agg(
+        F.countDistinct("run_id").alias("n_saved"),
+        F.countDistinct(usable).alias("n_usable"),
+        F.max(usable).alias("current_run"),
+    )
+
+
 def norm_stats(snapshots: DataFrame, rank: int = 8) -> DataFrame:
     """Per (side, run): all rows, distinct ids with a usable row, mean and
     largest vector length among them."""
