@@ -6,7 +6,7 @@ can be read in parallel.  Row indexes and a Bloom filter on the document id let
 a reader skip stripes and row groups that cannot hold a document.
 
 Documents are range-partitioned by id, so every file holds one range of ids
-and the files follow each other in name order.  Nothing but the token count of
+and the files follow each other by their number.  Nothing but the token count of
 each file is needed to place every document in the whole sequence.
 
 Defined results: a null or empty text gives the end id alone; documents
@@ -37,17 +37,18 @@ class WordEncoder:
     With such a tokenizer the ids of a text are those of its words, one after
     the other, so each distinct word is encoded once.  A full stop or comma
     after a letter is a token of its own and is encoded apart, which leaves
-    fewer distinct words.
+    fewer distinct words.  A letter that the tokenizer's lower case turns into
+    several characters could join the mark, so words with it stay whole.
     """
 
-    def __init__(self, definition: str, most_known: int = 1_000_000):
+    def __init__(self, definition: str, most_known: int = 100_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         (self.stop_id,) = self.tokenizer.encode(".", add_special_tokens=False).ids
         self.known: dict[str, int] = {}
-        self.most_known = most_known
+        self.most_known, self.at_once = most_known, 20_000
         self.forget()
 
     def forget(self) -> None:
@@ -58,6 +59,11 @@ class WordEncoder:
 
     def learn(self, new: list[str]) -> None:
         """Encode new words, many in one call with full stops between them."""
+        # An encoding takes far more memory than the ids in it, so few exist at once.
+        for start in range(0, len(new), self.at_once):
+            self._learn(new[start : start + self.at_once])
+
+    def _learn(self, new: list[str]) -> None:
         plain = [x for x in new if "." not in x and "<|" not in x]
         rest = [x for x in new if "." in x or "<|" in x]
         calls = [plain[i : i + 100] for i in range(0, len(plain), 100)]
@@ -89,7 +95,8 @@ class WordEncoder:
         codes, distinct = w.encode_words(words)
         distinct = distinct.to_pylist()
         marks = {x: self.known[x] for x in ".,"}
-        tails = np.array([marks.get(x[-1], -1) if len(x) > 1 and x[-2].isalpha() else -1 for x in distinct], np.int64)
+        parted = (len(x) > 1 and x[-2].isalpha() and len(x[-2].lower()) == 1 for x in distinct)
+        tails = np.array([marks.get(x[-1], -1) if apart else -1 for x, apart in zip(distinct, parted)], np.int64)
         cores = [x if tail < 0 else x[:-1] for x, tail in zip(distinct, tails)]
         self.learn(list(dict.fromkeys(x for x in cores if x not in self.known)))
         core = np.fromiter((self.known[x] for x in cores), np.int64, len(cores))
@@ -143,7 +150,7 @@ def write_token_files(
     def run(batches):
         encoder, before = worker_encoder(definition.value), 0
         for batch in batches:
-            for part in w.text_slices(batch, limit=w.SLICE_BYTES // 2):
+            for part in w.text_slices(batch, limit=w.SLICE_BYTES // 4):
                 ids, sizes = encoder.encode(pc.fill_null(part.column(1), ""), end_id)
                 ends = np.cumsum(sizes)
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids))
@@ -181,7 +188,9 @@ def with_start(rows: DataFrame, token_rows: DataFrame) -> DataFrame:
     ``token_rows``, from :func:`read_token_files`.
     """
     files = token_rows.groupBy("file_name").agg(F.sum("n_tokens").alias("_size"))
-    before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    # By number: names stop being in order at part-100000.
+    number = F.regexp_extract("file_name", r"part-(\d+)", 1).cast("long")
+    before = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select(F.col("file_name").alias("_name"), F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
     return (
         rows.join(offsets, F.col("file_name") == F.col("_name"))
