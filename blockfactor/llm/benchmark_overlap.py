@@ -32,12 +32,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockfactor.llm import words as w
+from blockfactor.llm.bit_table import bit_table, may_hold
 from blockfactor.llm.scratch import Scratch, broadcast_if_small
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Bits of the table of signature shingles, whatever the number of items.
-TABLE_BITS = 22
 #: Shingles sampled from an item by the upper end of its size partition.
 SAMPLED = {64: 32, 512: 48, 4096: 64, None: 96}
 
@@ -105,18 +104,13 @@ def contained_items(
     id_type = docs.schema[id_col].dataType.simpleString()
     item_type = items.schema[item_col].dataType.simpleString()
     sampled = scratch.write(signatures(items, shingle, containment, item_col, item_text_col), "signatures")
-    top = np.uint64(64 - TABLE_BITS)
-    slots = sampled.select(F.shiftrightunsigned("shingle", 64 - TABLE_BITS).alias("slot")).distinct()
-    table = np.zeros(1 << TABLE_BITS, bool)
-    table[slots.toPandas()["slot"].to_numpy(np.int64)] = True  # no more rows than the table has bits
-    table = spark.sparkContext.broadcast(np.packbits(table))
+    table = bit_table(sampled, "shingle")
 
     def find(batches):
-        known = np.unpackbits(table.value).view(bool)
         for batch in batches:
             for part in w.text_slices(batch):
                 runs, rows = shingle_sets(part.column(1), shingle)
-                hit = known[(runs >> top).astype(np.int64)]
+                hit = may_hold(table.value, runs)
                 found = np.unique(np.stack([rows[hit].astype(np.uint64), runs[hit]], axis=1), axis=0)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(found[:, 0].astype(np.int64))), pa.array(found[:, 1].copy().view(np.int64))],

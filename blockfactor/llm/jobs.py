@@ -13,6 +13,7 @@ from blockfactor.llm import (
     chat_format,
     lexical_search,
     ngram_join,
+    paragraphs,
     passages,
     repetition,
     resampling,
@@ -41,8 +42,15 @@ def default_tokenizer() -> str:
 
 
 def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the passages that occur more than once, and which of them to remove."""
-    return passages.repeated_passages(load_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+    """List the passages that occur more than once, and which of them to remove.
+
+    Whole paragraphs count with their edited copies.  Stretches of words count
+    wherever they stand, also in the middle of different paragraphs.
+    """
+    docs = load_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    found = {"paragraph": paragraphs.repeated_paragraphs(docs), "stretch": passages.repeated_stretches(docs)}
+    whole, part = (rows.withColumn("kind", F.lit(kind)) for kind, rows in found.items())
+    return whole.unionByName(part)
 
 
 def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     keys = (of.astype(np.uint64) << np.uint64(44)) | (runs >> np.uint64(20))
     order = np.argsort(keys)
     keys, of, runs = keys[order], of[order], runs[order]
-    if ((keys[1:] == keys[:-1]) & (runs[1:] != runs[:-1])).any():
+    if len(texts) > 1 << 20 or ((keys[1:] == keys[:-1]) & (runs[1:] != runs[:-1])).any():
         order = np.lexsort((runs, of))
         of, runs = of[order], runs[order]
     new = np.ones(len(runs), bool)
@@ -155,7 +155,7 @@ def describe_sets(texts: DataFrame, length: int, percent: int, id_type: str) ->
     return texts.mapInArrow(run, f"id {id_type}, n_shingles long, node long, keys array<long>")
 
 
-def _groups(described: DataFrame, scratch: Scratch) -> DataFrame:
+def meeting_groups(described: DataFrame, scratch: Scratch) -> DataFrame:
     """(node, component) of the sets that meet others in a segment."""
     keyed = described.select("node", F.explode("keys").alias("key"))
     meeting = keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z")
@@ -164,6 +164,12 @@ def _groups(described: DataFrame, scratch: Scratch) -> DataFrame:
     return connected_components(edges, scratch)
 
 
+def with_blocks(chosen: DataFrame, block_elements: int, scratch: Scratch) -> DataFrame:
+    """``chosen`` with the number of blocks for each ``component``, by the sum of its set sizes ``n``."""
+    blocks = chosen.groupBy("component").agg((1 + F.floor(F.sum("n") / block_elements)).alias("n_blocks"))
+    return scratch.write(chosen.join(blocks, "component"), "dealt")
+
+
 def tree_links(sets: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) between similar sets (node, elements) of each ``part``."""
 
@@ -202,7 +208,7 @@ def _numbers(count) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
 
 
-def _link_sets(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+def linked_sets(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """(node, component) of linked sets, from (grp, n_blocks, node, elements)."""
     sets = sets.withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
     # The first block goes with each other one; the only block of a group stays alone.
@@ -246,15 +252,13 @@ def linked_documents(
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     described = scratch.write(describe_sets(texts, length, percent, id_type), "sets")
-    groups = scratch.write(_groups(described, scratch), "groups")
+    groups = scratch.write(meeting_groups(described, scratch), "groups")
 
     # One document stands for all with its set; only these texts are read again.
     chosen = described.groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n")).join(
         broadcast_if_small(groups), "node"
     )
-    chosen = scratch.write(chosen, "chosen")
-    blocks = chosen.groupBy("component").agg((1 + F.floor(F.sum("n") / block_elements)).alias("n_blocks"))
-    chosen = scratch.write(chosen.join(blocks, "component"), "dealt")
+    chosen = with_blocks(scratch.write(chosen, "chosen"), block_elements, scratch)
 
     def rebuild(batches):
         for batch in batches:
@@ -271,7 +275,7 @@ def linked_documents(
     wanted = chosen.select(F.col("id").alias("_id"), "node", F.col("component").alias("grp"), "n_blocks")
     picked = texts.join(broadcast_if_small(wanted), F.col("id").eqNullSafe(F.col("_id"))).select("text", "node", "grp", "n_blocks")
     sets = scratch.write(picked.mapInArrow(rebuild, "node long, grp long, n_blocks long, elements array<long>"), "elements")
-    linked = scratch.write(_link_sets(sets, percent, scratch), "linked")
+    linked = scratch.write(linked_sets(sets, percent, scratch), "linked")
 
     nodes = described.groupBy("node").agg(F.min("id").alias("first_id")).where("node is not null")
     named = nodes.join(broadcast_if_small(linked), "node", "left").withColumn("component", F.coalesce("component", "node"))

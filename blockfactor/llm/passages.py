@@ -1,4 +1,4 @@
-"""Repeated passages: windows of words that occur more than once.
+"""Repeated stretches: windows of words that occur more than once.
 
 Texts repeat each other in the middle of a line as often as in whole lines, so
 the windows compared here do not begin at line ends but where the words
@@ -31,13 +31,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockfactor.llm import words as w
+from blockfactor.llm.bit_table import bit_table, may_hold
 from blockfactor.llm.scratch import Scratch
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHINGLE, REACH, SPAN = 5, 5, 16
-#: Bits of the table that tells tasks which windows may be repeated.
-TABLE_BITS = 23
 
 
 def sliding_min(values: np.ndarray, length: int) -> np.ndarray:
@@ -74,18 +73,6 @@ def windows(texts: pa.Array):
     return of[at], (first - np.searchsorted(rows, of))[at], runs[at[:, None] + np.arange(SPAN)]
 
 
-def slot_of(keys: np.ndarray) -> np.ndarray:
-    return (keys.view(np.uint64) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-
-
-def bit_table(keys: DataFrame):
-    """A broadcast table of fixed size, with a bit for every slot that a key has."""
-    slots = keys.select(F.shiftrightunsigned("key", 64 - TABLE_BITS).alias("slot")).distinct()
-    table = np.zeros(1 << TABLE_BITS, bool)
-    table[slots.toPandas()["slot"].to_numpy(np.int64)] = True  # no more rows than the table has bits
-    return keys.sparkSession.sparkContext.broadcast(np.packbits(table))
-
-
 def content_hash(shingles: np.ndarray) -> np.ndarray:
     total = np.zeros(len(shingles), np.uint64)
     for k in range(SPAN):
@@ -93,7 +80,7 @@ def content_hash(shingles: np.ndarray) -> np.ndarray:
     return total.view(np.int64)
 
 
-def repeated_passages(docs: DataFrame, id_col="doc_id", text_col="text") -> DataFrame:
+def repeated_stretches(docs: DataFrame, id_col="doc_id", text_col="text") -> DataFrame:
     """One row per place of a window that occurs more than once:
     (id, first_word, n_words, group_id, group_doc, removed).
 
@@ -110,20 +97,21 @@ def repeated_passages(docs: DataFrame, id_col="doc_id", text_col="text") -> Data
                 yield pa.RecordBatch.from_arrays(columns, ["id", "first_word", "group_id"])
 
     two = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    places = f"id {id_type}, first_word long, group_id long"
-    signed = scratch.write(two.mapInArrow(sign, places), "windows")
+    schema = f"id {id_type}, first_word long, group_id long"
+    signed = scratch.write(two.mapInArrow(sign, schema), "windows")
     repeated = signed.groupBy("group_id").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
     repeated = scratch.write(repeated.select(F.col("group_id").alias("key")), "repeated")
-    may_repeat = bit_table(repeated)
+    may_repeat = bit_table(repeated, "key")
 
     def pick(batches):
-        known = np.unpackbits(may_repeat.value).view(bool)
         for batch in batches:
-            yield batch.filter(pa.array(known[slot_of(batch.column(2).to_numpy())]))
+            yield batch.filter(pa.array(may_hold(may_repeat.value, batch.column(2).to_numpy())))
 
-    grouped = signed.mapInArrow(pick, places).join(repeated, F.col("group_id") == F.col("key")).drop("key")
+    grouped = signed.mapInArrow(pick, schema).join(repeated, F.col("group_id") == F.col("key")).drop("key")
     # Written before repeated rows go, so that Spark can split the places of a common window over tasks.
-    grouped = scratch.write(scratch.write(grouped, "places").distinct(), "grouped")
+    places = scratch.write(grouped, "places")
+    scratch.drop(signed)
+    grouped = scratch.write(places.distinct(), "grouped")
     order = F.struct(F.col("id").isNull().alias("unknown"), "id", "first_word")
     # Neighbouring windows of one document overlap, and do not repeat each other.
     apart = (

@@ -1,10 +1,12 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Every source gets a target in words.  A document of a source whose target is
-2.4 times its size is taken twice for certain, and a sample takes it once more
-with a chance of 0.4.  The sample has a fixed size: documents are ranked by
-random odds divided by inclusion odds (Rosen, 1997), and taken in that order up
-to the words that the source still lacks.
+Every source gets a target in words.  Its longer documents are taken more often
+than its short ones: the expected number of copies grows with the logarithm of the
+size, at a rate that meets the target.  A document expected 2.4 times is taken
+twice for certain, and a sample takes it once more with a chance of 0.4.  The
+sample has a fixed size: documents are ranked by random odds divided by their
+own inclusion odds (Rosen, 1997), and taken in that order up to the words that
+the source still lacks.
 
 The cut in that order comes from sums over ranges of the rank, refined twice,
 so no task ever sorts all documents of a source.  The random odds are a hash of
@@ -62,10 +64,32 @@ def source_targets(sizes: DataFrame, weights: list[float], most_copies: int = 3)
     )
 
 
-def _with_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on the source, a null source being equal to itself."""
+def expected_copies(sizes: DataFrame, targets: DataFrame, most_copies: int) -> DataFrame:
+    """(source, magnitude, source_size, target, expected, words): how often a document of
+    each magnitude is taken on average, so that its source meets the target.
+
+    A source has a row for each magnitude, which is some dozens at most.
+    """
+    words = _with_source(sizes.groupBy("source", "magnitude").agg(F.sum("size").alias("words")), targets)
+    # The largest documents reach the most copies first; the others share the rest at one rate.
+    order = Window.partitionBy("source").orderBy(F.desc("magnitude"))
+    full = F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) * most_copies
+    shares = F.sum(F.col("words") * F.col("magnitude")).over(order.rowsBetween(0, Window.unboundedFollowing))
+    rated = words.withColumn("rate", F.try_divide(F.col("target") - full, shares.cast("double")))
+    fits = F.when(F.col("rate") * F.col("magnitude") <= most_copies, F.struct(-F.col("magnitude"), "rate"))
+    rate = F.min(fits).over(Window.partitionBy("source"))["rate"]
+    copies = F.least(F.lit(float(most_copies)), F.coalesce(rate * F.col("magnitude"), F.lit(float(most_copies))))
+    return rated.select("source", "magnitude", "source_size", "target", F.round(copies, 12).alias("expected"), "words")
+
+
+def _with_source(left: DataFrame, right: DataFrame, how: str = "inner", also: str | None = None) -> DataFrame:
+    """Join on the source, a null source being equal to itself, and on the column ``also``."""
     right = right.withColumnRenamed("source", "_of")
-    return left.join(right, left["source"].eqNullSafe(right["_of"]), how).drop("_of")
+    same = left["source"].eqNullSafe(right["_of"])
+    if also:
+        right = right.withColumnRenamed(also, "_also")
+        same &= left[also] == right["_also"]
+    return left.join(right, same, how).drop("_of", "_also")
 
 
 def plan_mix(
@@ -81,19 +105,20 @@ def plan_mix(
     sizes = scratch.write(
         docs.select(
             docs[id_col].alias("id"), docs[source_col].alias("source"), word_count(docs[text_col]).alias("size"), uniform.alias("u")
-        ),
+        ).withColumn("magnitude", F.length(F.bin("size"))),
         "sizes",
     )
     targets = scratch.write(source_targets(sizes, weights, most_copies), "targets")
-    ratio = F.coalesce(F.try_divide(F.col("target"), F.col("source_size").cast("double")), F.lit(0.0))
-    plans = targets.withColumn("whole", F.floor(ratio)).withColumn("chance", ratio - F.floor(ratio))
-    plans = plans.withColumn("lacking", F.col("chance") * F.col("source_size"))
+    whole = F.floor("expected")
+    plans = expected_copies(sizes, targets, most_copies).withColumn("whole", whole).withColumn("chance", F.col("expected") - whole)
+    lacking = F.sum(F.col("chance") * F.col("words")).over(Window.partitionBy("source"))
+    plans = scratch.write(plans.withColumn("lacking", lacking), "plans")
 
     # Random odds over inclusion odds, on a scale from 0 to 1.
     late, early = F.col("u") * (1 - F.col("chance")), (1 - F.col("u")) * F.col("chance")
     rank = late / (late + early)
     ranked = scratch.write(
-        _with_source(sizes, plans.where("chance > 0").select("source", "chance", "lacking"))
+        _with_source(sizes, plans.where("chance > 0").select("source", "magnitude", "chance", "lacking"), also="magnitude")
         .withColumn("rank", rank)
         .select("source", "size", "rank", "lacking"),
         "ranked",
@@ -136,7 +161,7 @@ def plan_mix(
     )
     cuts = scratch.write(_with_source(plans, nearest, "left"), "cuts")
     taken = F.when(F.col("last").isNull(), rank < F.col("first")).otherwise(rank <= F.col("last"))
-    planned = _with_source(sizes, cuts)
+    planned = _with_source(sizes, cuts, also="magnitude")
     copies = F.col("whole") + F.when((F.col("chance") > 0) & taken, 1).otherwise(0)
     return planned.select(
         F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target", copies.cast("long").alias("copies")

@@ -154,6 +154,19 @@ def test_mix_meets_targets(spark):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({k: n for k, n in copies.items() if n})
 
 
+def test_inclusion_follows_the_chance_of_each_document(spark):
+    """Longer documents are taken more often, each size as often as planned."""
+    lengths = [3, 6, 12, 100]
+    rows = [(k, "word " * lengths[k % 4], "ab"[k % 8 // 4]) for k in range(16000)]
+    plan = source_mix.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), [5, 2], seed=3).collect()
+    for source in "ab":
+        own = [r for r in plan if r.source == source]
+        mean = {n: np.mean([r.copies for r in own if r["size"] == n]) for n in lengths}
+        rate = mean[100] / 7  # 100 has seven binary digits
+        assert [mean[n] / rate for n in lengths] == pytest.approx([2, 3, 4, 7], rel=0.08)
+        assert sum(r.copies * r["size"] for r in own) == pytest.approx(own[0].target, abs=100)
+
+
 def test_byte_model_base_and_probabilities(spark, docs):
     scored = {r.doc_id: r for r in byte_model.score_documents(docs, F.col("doc_id") % 2 == 0).collect()}
     tokens = [plain.WORD.findall(plain.lower(t or "")) + [None] for t in odd_texts()]
@@ -218,7 +231,7 @@ def test_repeated_passages(spark):
     texts[3] = prose(62, 33) + " " + passage + "\n" + prose(63, 70)
     texts[5] = prose(64, 41) + " " + " ".join(near) + " " + prose(65, 70)
     frame = table(spark, texts + [None, "", "short"])
-    found = passages.repeated_passages(frame).collect()
+    found = passages.repeated_stretches(frame).collect()
     assert {r.doc_id for r in found} == {0, 3, 5}
     assert all(r.removed == (r.doc_id != 0) for r in found)
 
@@ -230,7 +243,7 @@ def test_repeated_passages_with_edits_inside(spark):
         passage = prose(1000 + k, 30 if k % 2 else 55).split()
         edited = passage if k % 2 else [*passage[:27], "other", *passage[28:]]
         texts += [f"{prose(2000 + 2 * k + j, 90)} {' '.join(x)} {prose(3000 + 2 * k + j, 60)}" for j, x in enumerate((passage, edited))]
-    found = passages.repeated_passages(table(spark, texts)).collect()
+    found = passages.repeated_stretches(table(spark, texts)).collect()
     assert {r.doc_id for r in found if r.removed} == set(range(1, 80, 2))
     assert {(r.doc_id // 2, r.group_doc // 2) for r in found} == {(k, k) for k in range(40)}
 
@@ -239,7 +252,7 @@ def test_repeated_passage_with_many_variants(spark):
     """Each variant of a passage has one copy, which is found in the crowd."""
     common = prose(70, 19)
     texts = [f"{common} {prose(4000 + k // 2, 24)} {prose(5000 + k, 40)}" for k in range(120)]
-    found = passages.repeated_passages(table(spark, texts)).collect()
+    found = passages.repeated_stretches(table(spark, texts)).collect()
     assert {(r.doc_id, r.group_doc) for r in found if r.removed} >= {(k + 1, k) for k in range(0, 120, 2)}
 
 
@@ -250,5 +263,5 @@ def test_empty_tables(spark):
     assert simhash.near_duplicate_groups(none).count() == 0
     assert source_mix.plan_mix(none, [1]).count() == 0
     assert benchmark_overlap.contained_items(none, bench).count() == 0
-    assert passages.repeated_passages(none).count() == 0
+    assert passages.repeated_stretches(none).count() == 0
     assert byte_model.score_documents(none, F.lit(True)).count() == 0
