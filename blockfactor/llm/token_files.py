@@ -207,7 +207,7 @@ def token_checksums(token_rows: DataFrame, id_col="doc_id") -> DataFrame:
     def run(batches):
         for batch in batches:
             lists = batch.column(3)
-            ids = lists.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False)
+            ids = lists.values.to_numpy(zero_copy_only=False).astype("<i4", copy=False)  # never negative
             cuts = lists.offsets.to_numpy()
             sums = [zlib.crc32(ids[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
             sizes = pa.array(np.diff(cuts).astype(np.int64))
@@ -215,6 +215,8 @@ def token_checksums(token_rows: DataFrame, id_col="doc_id") -> DataFrame:
                 [batch.column(0), batch.column(1), batch.column(2), sizes, pa.array(sums, pa.int64())],
                 ["id", "file_name", "first_token", "n_tokens", "ids_crc32"],
             )
+            del batch, lists, ids
+            w.release_memory()
 
     summed = token_rows.select(F.col(id_col).alias("id"), "file_name", "first_token", "token_ids").mapInArrow(
         run, f"id {id_type}, file_name string, first_token long, n_tokens long, ids_crc32 long"

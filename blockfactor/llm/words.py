@@ -7,6 +7,7 @@ an empty one.  The module ships to Python workers by value.
 
 from __future__ import annotations
 
+import ctypes
 import sys
 
 import numpy as np
@@ -33,6 +34,19 @@ def text_slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BY
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark keeps its Python workers, and what the allocators of each hold back
+    adds up over the stages of a job.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
