@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from blockfactor.params import SGDParams
 from blockfactor.plans.export import export_h, export_w
 from blockfactor.plans.training import FitResult, fit
+from blockfactor.session import written
 from blockfactor.sources.movie_files import movie_file_triples, read_movie_files
 from blockfactor.sources.triples import read_triple_files, write_ratings_csv
 
@@ -44,6 +45,7 @@ def load_ratings(
         source = read_triple_files(spark, path) if fmt == "triples" else read_movie_files(spark, path)
     except AnalysisException as err:
         raise FileNotFoundError(f"cannot read input path {path}: {err}") from err
+    source = written(source, "parsed-lines")  # parsed once for all that follows
     if fmt == "triples":
         parsed = source
         bad = parsed.where(F.col("status") == "bad").select(
@@ -60,9 +62,6 @@ def load_ratings(
         bad.write.mode("overwrite").parquet(outputs.quarantine_path)
     if outputs.triples_path:
         write_ratings_csv(good, outputs.triples_path)
-        good = read_triple_files(spark, outputs.triples_path).where(F.col("status") == "ok").select(
-            "user_id", "movie_id", "rating"
-        )
     return good
 
 

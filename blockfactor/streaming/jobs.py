@@ -5,8 +5,7 @@ checkpoint folder and writes through ``foreachBatch`` into per-batch
 folders (``batch=<id>``) with overwrite.  A micro-batch that is replayed
 after a failure or restart rewrites exactly its own folder, so sinks hold
 each input once.  Aggregations write the partial sums of each batch, and the
-readers add them up.  So no state is kept between batches, and a row counts
-however late it arrives.
+readers add them up, so a row counts however late it arrives.
 
 ``run_available`` drives a query over everything that has arrived (the
 ``availableNow`` trigger) and returns when it is done.
@@ -24,6 +23,7 @@ from blockfactor.functions.vectors import dot, is_finite
 from blockfactor.operators.model import side_vectors
 from blockfactor.params import SGDParams
 from blockfactor.plans.training import fit, with_seeded_vectors
+from blockfactor.session import hadoop_path
 from blockfactor.sources.movie_files import classify_movie_content
 
 RATING_SCHEMA = "user_id long, movie_id long, rating double, rated_on date, loaded_at timestamp_ntz"
@@ -52,10 +52,10 @@ def _batch_writer(outputs: dict):
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows written by a batch writer (empty when nothing arrived)."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
+    files, folder = hadoop_path(spark, path)
+    if not files.exists(folder):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def ingest_ratings(
@@ -96,24 +96,57 @@ def movie_daily_counts(
     """Per (rated_on, movie_id): ratings loaded before ``rated_on + grace_days``
     (on time) and the others (late).
 
-    A late rating never changes a day's on-time count.  That count is final
-    once all loads from before the day's close have arrived.
+    A day closes when the stream has seen a load from after its grace days.  Its
+    on-time counts then go to ``out/closed``, once.  Ratings loaded too late, and
+    those that arrive after their day has closed, go to ``out/late`` with a mark of
+    which it was.  They never change a closed count; the returned table adds them up.
     """
+    open_counts, closed_counts, late_rows, ledger = (f"{out}/{x}" for x in ("open", "closed", "late", "ledger"))
+    count_schema = "rated_on date, movie_id long, n long, batch int"
     stream = (
         spark.readStream.schema(RATING_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(source)
         .where(F.col("rating").isNotNull() & is_finite(F.col("rating")) & F.col("rated_on").isNotNull())
     )
     closes = F.col("rated_on").cast("timestamp_ntz") + F.make_dt_interval(F.lit(int(grace_days)))
-    on_time = F.col("loaded_at") < closes
+    in_time = F.col("loaded_at") < closes
 
-    def count(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("rated_on", "movie_id").agg(
-            F.count_if(on_time).alias("n_on_time"), F.count_if(~on_time).alias("n_late")
-        )
+    def seen_before(session: SparkSession, batch_id: int):
+        """The latest load time of all earlier batches."""
+        kept = read_batches(session, ledger, "seen timestamp_ntz, batch int")
+        return kept.where(F.col("batch") < batch_id).agg(F.max("seen")).first()[0]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+
+        def save(rows: DataFrame, path: str) -> None:
+            rows.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+
+        before = seen_before(session, batch_id)
+        latest = batch.agg(F.max("loaded_at")).first()[0]
+        seen = max((x for x in (before, latest) if x is not None), default=None)
+        still_open = F.lit(True) if before is None else closes > F.lit(before)
+        counted = in_time & still_open
+        save(batch.where(counted).groupBy("rated_on", "movie_id").agg(F.count(F.lit(1)).alias("n")), open_counts)
+        save(batch.where(~counted).withColumn("in_time", in_time), late_rows)
+        parts = read_batches(session, open_counts, count_schema).where(F.col("batch") <= batch_id)
+        done = parts.where(still_open & (closes <= F.lit(seen))).groupBy("rated_on", "movie_id")
+        save(done.agg(F.sum("n").alias("n")), closed_counts)
+        # Written last: a batch that was cut short starts again from the same state.
+        save(session.createDataFrame([(seen,)], "seen timestamp_ntz"), ledger)
 
-    run_available(stream.writeStream.foreachBatch(_batch_writer({out: count})), checkpoint)
-    parts = read_batches(spark, out, "rated_on date, movie_id long, n_on_time long, n_late long, batch int")
-    return parts.groupBy("rated_on", "movie_id").agg(
+    run_available(stream.writeStream.foreachBatch(write), checkpoint)
+    seen = seen_before(spark, 1 << 31)
+    waiting = read_batches(spark, open_counts, count_schema)
+    if seen is not None:
+        waiting = waiting.where(closes > F.lit(seen))
+    none = F.lit(0).cast("long")
+    on_time = read_batches(spark, closed_counts, count_schema).union(waiting).select(
+        "rated_on", "movie_id", F.col("n").alias("n_on_time"), none.alias("n_late")
+    )
+    late = read_batches(spark, late_rows, RATING_SCHEMA + ", in_time boolean, batch int").select(
+        "rated_on", "movie_id", F.col("in_time").cast("long"), (~F.col("in_time")).cast("long")
+    )
+    return on_time.union(late).groupBy("rated_on", "movie_id").agg(
         F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late")
     )
 

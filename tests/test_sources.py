@@ -70,6 +70,15 @@ def test_ingest_triple_files_with_quarantine(spark, scratch_dir):
     assert sorted(tuple(r) for r in back.collect()) == [(1, 2, 3.0), (4, 5, 4.5), (7, 8, 1.0), (7, 8, 1.0)]
 
 
+def test_an_ingest_returns_only_its_own_files(spark, scratch_dir):
+    write_files(scratch_dir + "/monday", {"a.csv": "1,2,3\n"})
+    write_files(scratch_dir + "/tuesday", {"b.csv": "4,5,1\n"})
+    out = scratch_dir + "/ratings"
+    first, second = (ingest_triple_files(spark, f"{scratch_dir}/{day}", out).collect() for day in ("monday", "tuesday"))
+    assert [r.file_name for r in first] == ["a.csv"] and [r.file_name for r in second] == ["b.csv"]
+    assert spark.read.parquet(out).count() == 2
+
+
 def test_strict_reader_raises_and_missing_path_raises(spark, scratch_dir):
     src = os.path.join(scratch_dir, "in")
     write_files(src, {"x.csv": "1,2,3\n1,2\n"})

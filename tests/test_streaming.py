@@ -87,6 +87,40 @@ def test_daily_counts_match_batch_rule(spark, scratch_dir):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
 
 
+def test_a_closed_day_is_counted_once(spark, scratch_dir):
+    src, out = scratch_dir + "/src", scratch_dir + "/out"
+    day = dt.date(2020, 1, 1)
+
+    def rating(user, days):
+        return (user, 7, 3.0, day, dt.datetime(2020, 1, 1, 9) + dt.timedelta(days=days))
+
+    def closed():
+        return [(r.movie_id, r.n, r.batch) for r in streams.read_batches(spark, out + "/closed", "movie_id long, n long, batch int").collect()]
+
+    land(spark, src, 0, [rating(1, 0), rating(2, 3)])
+    streams.movie_daily_counts(spark, src, out, scratch_dir + "/ck")
+    assert closed() == []  # more ratings may come in time
+    land(spark, src, 1, [rating(3, 3), rating(4, 6)])
+    streams.movie_daily_counts(spark, src, out, scratch_dir + "/ck")
+    assert closed() == [(7, 3, 1)]
+    # One more late rating, and one that was loaded in time but arrives after the close.
+    land(spark, src, 2, [rating(5, 30), rating(6, 1)])
+    days = streams.movie_daily_counts(spark, src, out, scratch_dir + "/ck")
+    assert closed() == [(7, 3, 1)]
+    assert [tuple(r) for r in days.collect()] == [(day, 7, 4, 2)]
+    late = spark.read.parquet(out + "/late").select("user_id", "in_time").collect()
+    assert sorted(map(tuple, late)) == [(4, False), (5, False), (6, True)]
+
+
+def test_an_unreadable_batch_is_an_error(spark, scratch_dir):
+    os.makedirs(scratch_dir + "/t/batch=0")
+    with open(scratch_dir + "/t/batch=0/part-0.parquet", "w") as file:
+        file.write("no table")
+    assert streams.read_batches(spark, scratch_dir + "/none", "a long").collect() == []
+    with pytest.raises(Exception, match="parquet"):
+        streams.read_batches(spark, scratch_dir + "/t", "a long").collect()
+
+
 def model(spark):
     return spark.createDataFrame(
         [("W", 1, 1, 1, [1.0, 0.0]), ("H", 1, 1, 1, [2.0, 1.0]), ("H", 2, 1, 1, [0.5, 0.5])],
