@@ -13,9 +13,9 @@ containment is then computed from the texts.
 Documents are read once to find signature shingles.  A bit table of fixed size
 tells a task which shingles may be in a signature; only those leave the task.
 
-Defined results: items and documents with fewer than five words contain no
-shingles and never match; null texts are empty; repeated items and repeated
-rows give equal results; documents without an id are not reported; letters
+Defined results: an item with fewer than five words is one shingle of all its
+words; an item or document without words never matches; null texts are empty;
+repeated items and repeated rows give equal results; documents without an id are not reported; letters
 A-Z count as a-z; columns other than ids and texts play no part.
 """
 
@@ -39,6 +39,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Shingles sampled from an item by the upper end of its size partition.
 SAMPLED = {64: 32, 512: 48, 4096: 64, None: 96}
+#: Items that are compared with one copy of a document's text, about.
+ITEMS_TOGETHER = 1000
 
 
 def hits_needed(size: int, sampled: int, containment: float) -> int:
@@ -54,38 +56,65 @@ def hits_needed(size: int, sampled: int, containment: float) -> int:
     return sampled
 
 
-def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of each text, and the index of the text."""
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word of the texts in order, and the index of its text."""
     words, rows = w.split_words(pc.ascii_lower(texts))
     codes, distinct = w.encode_words(words)
-    hashes = w.hash_words(distinct)[codes] if len(codes) else np.empty(0, np.uint64)
-    runs, first = w.shingle_hashes(hashes, rows, length)
-    return runs, rows[first]
+    return w.hash_words(distinct)[codes] if len(codes) else np.empty(0, np.uint64), rows
+
+
+def item_shingles(texts: pa.Array, length: int):
+    """(index, words in a shingle, distinct shingle hashes) of each item with a word."""
+    hashes, rows = hashed_words(texts)
+    words = np.minimum(np.bincount(rows, minlength=len(texts)), length)[rows]
+    for n in range(1, length + 1):
+        own = words == n
+        runs, first = w.shingle_hashes(hashes[own], rows[own], n)
+        items, starts = np.unique(rows[own][first], return_index=True)
+        for item, part in zip(items, np.split(runs, starts[1:])):
+            yield item, n, np.unique(part)
 
 
 def signatures(items: DataFrame, length: int, containment: float, id_col: str, text_col: str) -> DataFrame:
-    """(item, needed, shingle): the sampled shingles of each item."""
+    """(item, words, needed, shingle): the sampled shingles of each item."""
     id_type = items.schema[id_col].dataType.simpleString()
 
     def run(batches):
         for batch in batches:
-            runs, rows = shingle_sets(batch.column(1), length)
-            for i in range(batch.num_rows):
-                own = np.unique(runs[rows == i])
-                if len(own):
-                    most = next(k for top, k in SAMPLED.items() if top is None or len(own) <= top)
-                    sample = own[np.argsort(w.mix(own), kind="stable")[:most]]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.repeat(batch.column(0)[i], len(sample)),
-                            pa.array(np.full(len(sample), hits_needed(len(own), len(sample), containment), np.int32)),
-                            pa.array(sample.view(np.int64)),
-                        ],
-                        ["item", "needed", "shingle"],
-                    )
+            for i, n, own in item_shingles(batch.column(1), length):
+                most = next(k for top, k in SAMPLED.items() if top is None or len(own) <= top)
+                sample = own[np.argsort(w.mix(own), kind="stable")[:most]]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.repeat(batch.column(0)[int(i)], len(sample)),
+                        pa.array(np.full(len(sample), n, np.int32)),
+                        pa.array(np.full(len(sample), hits_needed(len(own), len(sample), containment), np.int32)),
+                        pa.array(sample.view(np.int64)),
+                    ],
+                    ["item", "words", "needed", "shingle"],
+                )
 
     two = items.select(items[id_col].alias("item"), items[text_col].alias("text"))
-    return two.mapInArrow(run, f"item {id_type}, needed int, shingle long")
+    return two.mapInArrow(run, f"item {id_type}, words int, needed int, shingle long")
+
+
+def shares_inside(text: str | None, items: list[str | None], length: int) -> list[float]:
+    """The part of each item's shingles that the text holds, by comparing words."""
+
+    def words(x):
+        return pc.ascii_lower(pa.scalar(x or "")).as_py().encode().split()
+
+    def runs(tokens, n):
+        return set(zip(*(tokens[k:] for k in range(n))))
+
+    tokens, inside, shares = words(text), {}, []
+    for item in map(words, items):
+        n = min(length, len(item))
+        if n not in inside:
+            inside[n] = runs(tokens, n)
+        own = runs(item, n)
+        shares.append(len(own & inside[n]) / max(1, len(own)))
+    return shares
 
 
 def contained_items(
@@ -105,13 +134,18 @@ def contained_items(
     item_type = items.schema[item_col].dataType.simpleString()
     sampled = scratch.write(signatures(items, shingle, containment, item_col, item_text_col), "signatures")
     table = bit_table(sampled, "shingle")
+    lengths = [row.words for row in sampled.select("words").distinct().collect()]  # 1 to ``shingle``
 
     def find(batches):
         for batch in batches:
             for part in w.text_slices(batch):
-                runs, rows = shingle_sets(part.column(1), shingle)
-                hit = may_hold(table.value, runs)
-                found = np.unique(np.stack([rows[hit].astype(np.uint64), runs[hit]], axis=1), axis=0)
+                hashes, rows = hashed_words(part.column(1))
+                hits = [np.empty((0, 2), np.uint64)]
+                for n in lengths:
+                    runs, first = w.shingle_hashes(hashes, rows, n)
+                    hit = may_hold(table.value, runs)
+                    hits.append(np.stack([rows[first[hit]].astype(np.uint64), runs[hit]], axis=1))
+                found = np.unique(np.concatenate(hits), axis=0)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(found[:, 0].astype(np.int64))), pa.array(found[:, 1].copy().view(np.int64))],
                     ["id", "shingle"],
@@ -131,22 +165,23 @@ def contained_items(
     def verify(batches):
         for batch in batches:
             for part in w.text_slices(batch):
-                shares = []
-                for text, item in zip(part.column(2).to_pylist(), part.column(3).to_pylist()):
-                    inside, own = (
-                        set(zip(*(tokens[k:] for k in range(shingle))))
-                        for tokens in (pc.ascii_lower(pa.scalar(x or "")).as_py().encode().split() for x in (text, item))
+                for doc, text, wanted in zip(*(part.column(k) for k in range(3))):
+                    own = wanted.values
+                    shares = shares_inside(text.as_py(), own.field("item_text").to_pylist(), shingle)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(doc, len(own)), own.field("item"), pa.array(shares, pa.float64())], ["id", "item", "containment"]
                     )
-                    shares.append(len(own & inside) / max(1, len(own)))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(shares, pa.float64())], ["id", "item", "containment"]
-                )
 
-    wanted = items.select(items[item_col].alias("item_id"), items[item_text_col].alias("item_text"))
-    pairs = (
-        texts.join(broadcast_if_small(candidates), F.col("id") == F.col("doc"))
-        .join(wanted, F.col("item") == F.col("item_id"))
-        .select("id", "item", "text", "item_text")
+    # A document's text moves once for about a thousand items, not for each.
+    parts = 1 + items.count() // ITEMS_TOGETHER
+    wanted = (
+        candidates.join(items.select(items[item_col].alias("item"), items[item_text_col].alias("item_text")), "item")
+        .groupBy("doc", F.pmod(F.xxhash64("item"), F.lit(parts)).alias("part"))
+        .agg(F.collect_list(F.struct("item", "item_text")).alias("wanted"))
+        .select("doc", "wanted")
+    )
+    pairs = texts.join(broadcast_if_small(scratch.write(wanted, "wanted"), 100_000), F.col("id") == F.col("doc")).select(
+        "id", "text", "wanted"
     )
     return (
         pairs.mapInArrow(verify, f"id {id_type}, item {item_type}, containment double")

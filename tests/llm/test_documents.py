@@ -129,7 +129,22 @@ def test_benchmark_items_match_exact_containment(spark):
     frame = table(spark, texts + [texts[0]], [*range(9), 0])
     bench = spark.createDataFrame([(k, t, 1) for k, t in enumerate(items)], "item_id long, text string, id long")
     got = {(r.doc_id, r.item_id) for r in benchmark_overlap.contained_items(frame, bench).collect()}
-    assert got == {(0, 0), (0, 5), (8, 0), (8, 5), (1, 1), (7, 6)}
+    assert got == {(0, 0), (0, 5), (8, 0), (8, 5), (1, 1), (7, 6), (5, 2)}
+
+
+def test_containment_matches_brute_force(spark):
+    """Random short texts over few words, so that many pairs are near the bound."""
+    pick = random.Random(5)
+    some = [" ".join(pick.choices("abcdef", k=k % 14)) for k in range(60)]
+    texts = [" ".join(pick.sample(some, 3)) for _ in range(40)] + ["", "a"]
+    grams = lambda x, n: {tuple(x[k : k + n]) for k in range(len(x) - n + 1)}
+    expected = set()
+    for item, words in enumerate(x.split() for x in some):
+        own = grams(words, min(5, len(words))) if words else set()
+        expected |= {(d, item) for d, t in enumerate(texts) if own and len(own & grams(t.split(), min(5, len(words)))) >= 0.8 * len(own)}
+    bench = spark.createDataFrame(list(enumerate(some)), "item_id long, text string")
+    got = [(r.doc_id, r.item_id) for r in benchmark_overlap.contained_items(table(spark, texts), bench).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected and len(expected) > 100
 
 
 def test_mix_meets_targets(spark):
