@@ -1,14 +1,21 @@
 """URL filter: written rules first, mined rules for the rest.
 
 FP-growth mines sets of URL tokens that often occur among labelled pages, and
-association rules from them to the label "unwanted".  Rules below the given
-support or confidence are pruned, and so are those that a shorter rule with no
-less confidence already covers.  An inverted index holds each rule under its
-rarest token, so a page meets only rules that share this token with it.
+association rules from them to the label "unwanted".  Tokens that occur on the
+same labelled pages are mined as one, so a url template with many fixed parts
+makes one itemset and not one for each choice of its parts.  A rule stays if
+
+* at least ``min_pages`` labelled pages and ``min_support`` of them all back it,
+* its confidence reaches ``min_confidence`` and lies so far above the share of
+  unwanted pages that chance would hardly explain it, and
+* no shorter rule with no less confidence covers it.
+
+An inverted index holds each rule under its rarest token, so a page meets only
+rules that share this token with it.
 
 Defined results: a null url, or one without ``://``, has an empty host and path
-and no tokens, and is allowed; repeated pages are judged one by one; without
-labelled pages no rules are mined; other columns play no part.
+and no tokens, and is allowed; repeated pages are judged one by one; with
+fewer than ``min_pages`` unwanted pages no rules are mined; other columns play no part.
 """
 
 from __future__ import annotations
@@ -53,25 +60,66 @@ def url_tokens(url):
     return F.when(F.instr(url, "://") > 0, F.array_distinct(full)).otherwise(F.array().cast("array<string>"))
 
 
-def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float, scratch: Scratch) -> DataFrame:
-    """(tokens array<string>, confidence, support) from (url, unwanted boolean)."""
-    baskets = scratch.write(
+def merge_tokens(pages: DataFrame) -> DataFrame:
+    """(token, tokens): all tokens that occur on the same pages as ``token``, the
+    first of them, from pages (row, tokens).
+
+    The number of pages and two sums of hashes of their rows tell sets of pages apart.
+    """
+
+    def total(seed):
+        return F.sum(F.xxhash64("row", F.lit(seed)).cast("decimal(38,0)"))
+
+    places = pages.select("row", F.explode("tokens").alias("token")).groupBy("token")
+    same = places.agg(F.count(F.lit(1)).alias("n"), total(1).alias("a"), total(2).alias("b")).groupBy("n", "a", "b")
+    return same.agg(F.array_sort(F.collect_list("token")).alias("tokens")).select(F.col("tokens")[0].alias("token"), "tokens")
+
+
+def surpasses(confidence, n, base: float, deviations: float = 4.0):
+    """Whether a share found on ``n`` pages lies above ``base`` by so many
+    standard deviations of a share that chance alone would give."""
+    return confidence - F.lit(base) > deviations * F.sqrt(F.lit(base * (1 - base)) / n)
+
+
+def mine_rules(
+    labelled: DataFrame, min_support: float, min_confidence: float, scratch: Scratch, min_pages: int = 20
+) -> DataFrame:
+    """(tokens array<string>, confidence, support) from (url, unwanted boolean).
+
+    ``support`` is the share of labelled pages that have the tokens and are unwanted.
+    """
+    pages = scratch.write(
         labelled.where("url is not null and unwanted is not null").select(
-            F.concat(url_tokens(F.col("url")), F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array())).alias("items")
+            F.monotonically_increasing_id().alias("row"), url_tokens(F.col("url")).alias("tokens"), "unwanted"
         ),
-        "baskets",
+        "labelled",
     )
-    if baskets.isEmpty():
+    counts = pages.agg(F.count(F.lit(1)).alias("n"), F.count_if("unwanted").alias("unwanted")).first()
+    if counts["unwanted"] < min_pages:
         return labelled.sparkSession.createDataFrame([], "tokens array<string>, confidence double, support double")
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    merged = scratch.write(merge_tokens(pages), "merged")
+    baskets = scratch.write(
+        pages.select("row", "unwanted", F.explode("tokens").alias("token"))
+        .join(merged.select("token"), "token")
+        .groupBy("row", "unwanted")
+        .agg(F.collect_list("token").alias("tokens"))
+        .select(F.when(F.col("unwanted"), F.array_append("tokens", F.lit(UNWANTED))).otherwise(F.col("tokens")).alias("items")),
+        "baskets",
+    )
+    # Pages without tokens are in no basket, so shares are taken of the baskets here.
+    n_baskets = baskets.count()
+    least = max(min_support * counts["n"], min_pages)
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, least / max(n_baskets, 1)), minConfidence=min_confidence).fit(baskets)
+    backing = F.col("support") * n_baskets
     rules = scratch.write(
-        model.associationRules.where(F.array_contains("consequent", UNWANTED)).select(
-            F.array_sort("antecedent").alias("tokens"), "confidence", "support"
-        ),
+        model.associationRules.where(F.array_contains("consequent", UNWANTED))
+        .where(surpasses(F.col("confidence"), backing / F.col("confidence"), counts["unwanted"] / counts["n"]))
+        .select(F.array_sort("antecedent").alias("tokens"), "confidence", (backing / counts["n"]).alias("support")),
         "rules",
     )
-    # A rule is idle if all tokens of a shorter rule are in it and that rule is as sure.
-    shorter = rules.select(F.col("tokens").alias("fewer"), F.col("confidence").alias("surer"), F.explode("tokens").alias("token"))
+    # A rule is idle if all tokens of a shorter rule are in it and that rule is as
+    # sure.  The shorter rule's first token then is in it too.
+    shorter = rules.select(F.col("tokens").alias("fewer"), F.col("confidence").alias("surer"), F.col("tokens")[0].alias("token"))
     idle = (
         rules.withColumn("token", F.explode("tokens"))
         .join(shorter, "token")
@@ -80,7 +128,14 @@ def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float, s
         .select("tokens")
         .distinct()
     )
-    return rules.join(idle, "tokens", "left_anti")
+    return (
+        rules.join(idle, "tokens", "left_anti")
+        .select("confidence", "support", F.col("tokens").alias("rule"), F.explode("tokens").alias("token"))
+        .join(merged, "token")
+        .groupBy("rule", "confidence", "support")
+        .agg(F.array_sort(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+        .select("tokens", "confidence", "support")
+    )
 
 
 def written_rule(host, path, rules: Sequence[tuple[str, str]]):
@@ -106,6 +161,7 @@ def judge_urls(
     min_confidence: float = 0.6,
     id_col="page_id",
     url_col="url",
+    min_pages: int = 20,
 ) -> DataFrame:
     """One row per page: (id, host, path, rule, verdict, mined_confidence).
 
@@ -113,7 +169,7 @@ def judge_urls(
     matches, else "allow".
     """
     scratch = Scratch(pages.sparkSession, "url-filter")
-    mined = scratch.write(mine_rules(labelled, min_support, min_confidence, scratch), "mined")
+    mined = scratch.write(mine_rules(labelled, min_support, min_confidence, scratch, min_pages), "mined")
     judged = scratch.write(
         pages.select(
             F.monotonically_increasing_id().alias("row"), pages[id_col].alias("id"), pages[url_col].alias("url")

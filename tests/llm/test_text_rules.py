@@ -3,10 +3,18 @@ turns here are made up for the tests."""
 
 import base64
 import json
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from blockfactor.llm import chat_format, jobs, secret_scan, url_filter
+from blockfactor.llm.scratch import Scratch
+
+
+@pytest.fixture()
+def scratch(spark):
+    return Scratch(spark, "url-rules")
 
 
 def test_chat_round_trip(spark):
@@ -47,6 +55,35 @@ def test_url_rules_and_mined_rules(spark):
     assert {r.verdict for r in url_filter.judge_urls(pages, [("allow", "x/")], labelled.limit(0)).collect()} == {"allow"}
 
 
+def test_mined_rules_hold_on_other_pages(spark, scratch):
+    """Pages below one path are mostly unwanted; all other labels are chance."""
+    pick = random.Random(3)
+
+    def page(k):
+        bad = pick.random() < 0.2
+        url = f"http://site{pick.randrange(30)}.org/{'win' if bad else pick.choice(['news', 'wiki'])}/{pick.choice('abcdefgh')}{k}x"
+        return url, pick.random() < (0.9 if bad else 0.2)
+
+    pages = [page(k) for k in range(3000)]
+    mined, other = pages[:1500], pages[1500:]
+    labelled = spark.createDataFrame(mined, "url string, unwanted boolean")
+    rules = url_filter.mine_rules(labelled, 0.002, 0.6, scratch).collect()
+    assert ["path=win"] in [r.tokens for r in rules]
+    for rule in rules:
+        assert "path=win" in rule.tokens and rule.support * len(mined) >= 20
+    hits = [bad for url, bad in other if "/win/" in url]
+    assert sum(hits) / len(hits) > 2 * sum(bad for _, bad in other) / len(other)
+    chance = spark.createDataFrame([(url, pick.random() < 0.25) for url, _ in pages[:900]], "url string, unwanted boolean")
+    assert url_filter.mine_rules(chance, 0.002, 0.6, scratch).count() == 0
+
+
+def test_template_with_many_names_is_one_rule(spark, scratch):
+    names = "&".join(f"name{chr(97 + k)}={k}" for k in range(24))
+    rows = [(f"http://shop.org/buy?{names}", True)] * 30 + [("http://shop.org/about", False)] * 60 + [("", False), (None, True)]
+    rules = url_filter.mine_rules(spark.createDataFrame(rows, "url string, unwanted boolean"), 0.002, 0.6, scratch).collect()
+    assert [len(r.tokens) for r in rules] == [25] and rules[0].confidence == 1.0
+
+
 def der(tag, content):
     size = len(content)
     return bytes([tag]) + (bytes([size]) if size < 128 else bytes([0x82, size >> 8, size & 255])) + content
