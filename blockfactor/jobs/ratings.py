@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockfactor.operators import blocks, scoring
+from blockfactor.operators import blocks, co_likes, core, scoring
 from blockfactor.operators import ratings as rstats
 from blockfactor.operators.rebalance import rebalance
 from blockfactor.session import new_work_dir
-from blockfactor.sources.tables import load_table, training_ratings
+from blockfactor.sources.tables import RATING_COLUMNS, load_table, training_ratings, training_rows
 
 NUM_BLOCKS = 10
 BETA = 0.6
@@ -296,3 +296,26 @@ e AS (SELECT h.rating - mu.mu AS eg, h.rating - coalesce(mm.m, mu.mu) AS em
 SELECT 'global_mean' AS predictor, count(*) AS n, avg(eg * eg) AS mse, sqrt(avg(eg * eg)) AS rmse FROM e
 UNION ALL
 SELECT 'movie_mean' AS predictor, count(*) AS n, avg(em * em) AS mse, sqrt(avg(em * em)) AS rmse FROM e"""
+
+
+def trainable_core(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training ratings whose users and movies all have eight others or more, as
+    many as a vector has factors."""
+    return core.trainable_core(training_rows(load_table(spark, tables_dir, "movie_ratings", RATING_COLUMNS)))
+
+
+def also_liked_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten movies that the users who like a movie like as well, for every movie."""
+    rated = training_rows(load_table(spark, tables_dir, "movie_ratings", ["user_id", "movie_id", "rating"]))
+    return co_likes.also_liked(rated.where(F.col("rating") >= 4))
+
+
+ALSO_LIKED_MOVIES_SQL = f"""{TRAINING_CTE},
+l AS (SELECT DISTINCT user_id, movie_id FROM t WHERE rating >= 4),
+n AS (SELECT movie_id, count(*) AS n FROM l GROUP BY movie_id),
+b AS (SELECT x.movie_id, y.movie_id AS other_id, count(*) AS n_both
+      FROM l x JOIN l y ON x.user_id = y.user_id AND x.movie_id <> y.movie_id GROUP BY ALL),
+s AS (SELECT b.*, n_both / (p.n + q.n - n_both) AS share
+      FROM b JOIN n p ON p.movie_id = b.movie_id JOIN n q ON q.movie_id = b.other_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY share DESC, other_id) AS rank FROM s)
+SELECT movie_id, CAST(rank AS INTEGER) AS rank, other_id, n_both, share FROM r WHERE rank <= 10"""

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blockfactor.jobs.model import SNAPSHOT_CTE, current
+from blockfactor.jobs.files import merge_rating_sources
+from blockfactor.jobs.model import RANK, SNAPSHOT_CTE, current, last_run, snapshots
+from blockfactor.jobs.training import L2
 from blockfactor.operators import quality, recommend
-from blockfactor.operators.model import side_vectors
+from blockfactor.operators.model import current_model, side_vectors
+from blockfactor.plans.model_runs import publish
+from blockfactor.plans.training import fit
+from blockfactor.session import new_work_dir, written
 from blockfactor.sources.tables import load_table
 
 TOP = 10
@@ -38,6 +44,58 @@ def recommendation_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.recommendation_quality(holdout, rated, side_vectors(model, "W"), catalog, TOP)
 
 
+def lists_for_all(spark: SparkSession, tables_dir: str, model: DataFrame, rated: DataFrame) -> DataFrame:
+    """Ten best unrated catalog movies for every user with a vector in ``model``."""
+    movies = load_table(spark, tables_dir, "movies", ["movie_id"]).withColumnRenamed("movie_id", "id")
+    users = side_vectors(model, "W")
+    catalog = side_vectors(model, "H").join(movies, "id", "left_semi")
+    return recommend.recommend_unrated(users.select(F.col("id").alias("user_id")), users, catalog, rated, TOP)
+
+
+def recommendation_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the last training run changes in the users' top-ten lists.
+
+    Applying the rows to the lists of the model without that run gives the new lists.
+    """
+    saved = snapshots(spark, tables_dir)
+    before = saved.where(F.col("run_id") < last_run(saved))
+    rated = load_table(spark, tables_dir, "movie_ratings", ["user_id", "movie_id"])
+    old, new = (lists_for_all(spark, tables_dir, written(current_model(rows, RANK), "model"), rated) for rows in (before, saved))
+    return recommend.list_changes(old, new)
+
+
+def files_to_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From delivered rating files to new top-ten lists for every user.
+
+    Merges uploads and movie files with the loaded ratings, trains on each pair's
+    current rating, publishes the model in ``out_dir``/runs and writes the lists to
+    ``out_dir``/lists.  Movies that a user has rated in any source are left out.
+    """
+    out_dir = out_dir or new_work_dir(spark, "recommendations")
+    ratings = merge_rating_sources(spark, tables_dir)
+    model = fit(ratings, L2).factors
+    loaded = load_table(spark, tables_dir, "movie_ratings", ["user_id", "movie_id"])
+    lists = lists_for_all(spark, tables_dir, model, loaded.union(ratings.select("user_id", "movie_id")))
+    lists.write.parquet(f"{out_dir}/lists")
+    publish(model, f"{out_dir}/runs", last_run(snapshots(spark, tables_dir)))
+    return spark.read.schema(lists.schema).parquet(f"{out_dir}/lists")
+
+
+RECOMMENDATION_CHANGES_SQL = SNAPSHOT_CTE + """,
+v AS (SELECT * FROM (
+        SELECT m, side, id, vec, row_number() OVER (PARTITION BY m, side, id ORDER BY run_id DESC) AS k
+        FROM usable CROSS JOIN (VALUES ('old'), ('new')) x(m)
+        WHERE m = 'new' OR run_id < (SELECT max(run_id) FROM snap)) WHERE k = 1),
+c AS (SELECT w.m, w.id AS user_id, h.id AS movie_id,
+             row_number() OVER (PARTITION BY w.m, w.id ORDER BY list_dot_product(w.vec, h.vec) DESC, h.id) AS rank
+      FROM v w JOIN v h ON w.m = h.m AND w.side = 'W' AND h.side = 'H'
+      WHERE h.id IN (SELECT movie_id FROM movies)
+        AND NOT EXISTS (SELECT 1 FROM movie_ratings r WHERE r.user_id = w.id AND r.movie_id = h.id)),
+p AS (SELECT user_id, movie_id, CAST(max(rank) FILTER (WHERE m = 'old') AS INTEGER) AS old_rank,
+             CAST(max(rank) FILTER (WHERE m = 'new') AS INTEGER) AS new_rank
+      FROM c WHERE rank <= 10 GROUP BY ALL)
+SELECT * FROM p WHERE old_rank IS DISTINCT FROM new_rank"""
+
 TOP_K_RECOMMENDATIONS_SQL = SNAPSHOT_CTE + """,
 u AS (SELECT DISTINCT user_id FROM score_requests WHERE user_id IN (SELECT user_id FROM cw)),
 c AS (SELECT u.user_id, ch.movie_id, list_dot_product(cw.w, ch.h) AS score

@@ -145,3 +145,9 @@ def als_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     holdout = load_table(spark, tables_dir, "holdout_ratings", ["user_id", "movie_id", "rating"])
     return evaluation.als_holdout_rmse(training_ratings(spark, tables_dir), holdout)
 
+
+
+def model_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the models trained up to each year's end on the ratings that later years loaded."""
+    ratings = training_ratings(spark, tables_dir, ["loaded_at"]).withColumn("year", F.year("loaded_at"))
+    return evaluation.staleness(ratings.drop("loaded_at"), L2)

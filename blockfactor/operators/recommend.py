@@ -133,3 +133,11 @@ def similar_items(vectors: DataFrame, top: int = 10) -> DataFrame:
     return top_matches(queries, nonzero, top, cosine=True).select(
         F.col("qid").alias("movie_id"), "rank", F.col("cid").alias("other_id"), F.col("score").alias("cosine")
     )
+
+
+def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """(user_id, movie_id, old_rank, new_rank) of every movie whose rank differs
+    between two sets of lists; a rank is null where the movie is not listed."""
+    pair = ["user_id", "movie_id"]
+    before, after = (x.select(*pair, F.col("rank").alias(name)) for x, name in ((old, "old_rank"), (new, "new_rank")))
+    return before.join(after, pair, "full").where(~F.col("old_rank").eqNullSafe(F.col("new_rank")))
