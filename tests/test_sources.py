@@ -95,6 +95,13 @@ def test_csv_round_trip(spark, scratch_dir):
     assert sorted(tuple(r) for r in read_ratings_csv(spark, scratch_dir + "/csv").collect()) == sorted(rows)
 
 
+def test_reading_back_parses_a_line_once(spark, scratch_dir):
+    df = spark.createDataFrame([(1, 1, 5.0)], "user_id long, movie_id long, rating double")
+    write_ratings_csv(df, scratch_dir + "/csv")
+    plan = read_ratings_csv(spark, scratch_dir + "/csv")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 MOVIE_FILES = {
     "d/mv_1.txt": "1:\n1,5,2005-09-06\n2,4,2005-05-13\n",
     "d/mv_2.txt": "\ufeff2:\r\n3,1,2005-01-01\r\n\r\n4,NaN,2005-01-02\r\n",
