@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockfactor.functions.text import where_parsed
 from blockfactor.sources.movie_files import classify_movie_lines
 from blockfactor.sources.tables import usable_rating
 from blockfactor.sources.triples import parse_triple_lines
@@ -40,8 +41,8 @@ def merge_sources(loads: DataFrame, uploads: DataFrame, files: DataFrame) -> Mer
     undated = F.lit(None).cast("date").alias("rated_on")
     triples = (
         loads.where(usable).select(F.lit("loads").alias("source"), "user_id", "movie_id", "rating", "rated_on")
-        .union(lines.where("status = 'ok'").select(F.lit("uploads"), "user_id", "movie_id", "rating", undated))
-        .union(listed.where("kind = 'good'").select(F.lit("files"), "user_id", "movie_id", "rating", "rated_on"))
+        .union(where_parsed(lines, F.col("status") == "ok").select(F.lit("uploads"), "user_id", "movie_id", "rating", undated))
+        .union(where_parsed(listed, F.col("kind") == "good").select(F.lit("files"), "user_id", "movie_id", "rating", "rated_on"))
     )
     latest = F.max(F.struct("rated_on", "rating")).alias("latest")
     counts = [F.count_if(F.col("source") == name).alias(f"n_{name}") for name in SOURCES]
@@ -51,7 +52,7 @@ def merge_sources(loads: DataFrame, uploads: DataFrame, files: DataFrame) -> Mer
     row = F.to_json(F.struct("user_id", "movie_id", "rating", "rated_on"))
     rejected = (
         loads.where(~usable).select(F.lit("loads").alias("source"), row.alias("text"), F.lit("bad rating").alias("reason"))
-        .union(lines.where("status = 'bad'").select(F.lit("uploads"), "text", "reason"))
-        .union(listed.where("kind = 'bad'").select(F.lit("files"), "line", "reason"))
+        .union(where_parsed(lines, F.col("status") == "bad").select(F.lit("uploads"), "text", "reason"))
+        .union(where_parsed(listed, F.col("kind") == "bad").select(F.lit("files"), "line", "reason"))
     )
     return MergedRatings(ratings, rejected)
