@@ -13,6 +13,7 @@ from blockfactor.plans.training import (
     model_mse,
     prepare_ratings,
     rating_count_table,
+    squared_errors,
     training_stream,
 )
 from blockfactor.sources.tables import training_ratings
@@ -206,3 +207,21 @@ def test_least_squares_takes_64_bit_ids(spark):
     held = ratings.where("(user_id + 3 * movie_id) % 7 = 0")
     rmse = als_holdout_rmse(ratings.exceptAll(held), held, rank=3).first()[0]
     assert rmse < 1.0  # predicting the mean gives 2
+
+
+def test_squared_errors_of_several_models_and_parts(spark):
+    vectors = {(0, "W", 1): [1.0, 2.0], (0, "W", 12): [0.5, 0.5], (0, "H", 3): [2.0, 1.0], (1, "W", 1): [3.0], (1, "H", 4): [1.0]}
+    factors = spark.createDataFrame([(*k, 1, v) for k, v in vectors.items()], "model int, side string, id long, n long, vec array<double>")
+    rows = [(1, 3, 5.0, 2020), (1, 3, 5.0, 2020), (1, 4, 1.0, 2021), (12, 3, 2.0, 2021), (99, 3, 4.0, 2021)]
+    ratings = spark.createDataFrame(rows, SCHEMA + ", year int")
+    expected = {}
+    for m in (0, 1):
+        for u, i, r, year in rows:
+            w, h = vectors.get((m, "W", u)), vectors.get((m, "H", i))
+            score = sum(x * y for x, y in zip(w, h)) if w and h else 0.0
+            n, cold, sse = expected.get((m, year), (0, 0, 0.0))
+            expected[m, year] = (n + 1, cold + (not (w and h)), sse + (r - score) ** 2)
+    sums = squared_errors(ratings, factors, F.col("year"))
+    assert {(r.model, r.part): (r.n, r.n_cold, r.sse) for r in sums.collect()} == expected
+    # Vectors meet the ratings by block, not by a join that copies them to each rating.
+    assert "Join" not in sums._jdf.queryExecution().optimizedPlan().toString()
