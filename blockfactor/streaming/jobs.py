@@ -19,6 +19,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockfactor.functions.text import where_parsed
 from blockfactor.functions.vectors import dot, is_finite
 from blockfactor.operators.model import side_vectors
 from blockfactor.params import SGDParams
@@ -195,14 +196,16 @@ def score_requests(
 
 
 def ingest_movie_files(
-    spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str, max_files: int = 10,
+    spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str, max_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Pick up movie files as they land; append their good lines' triples
     and quarantine bad lines.  The file source records processed files in
-    the checkpoint, so each file is read once across restarts."""
+    the checkpoint, so each file is read once across restarts.
+
+    A batch takes files up to ``max_bytes``, so many small files need few batches."""
     root = re.escape(source.rstrip("/"))
     files = (
-        spark.readStream.option("maxFilesPerTrigger", max_files)
+        spark.readStream.option("maxBytesPerTrigger", max_bytes)
         .option("recursiveFileLookup", "true").text(source, wholetext=True)
         .select(
             F.regexp_extract(F.col("_metadata.file_path"), rf"^.*?{root}/(.*)$", 1).alias("file_name"),
@@ -211,12 +214,12 @@ def ingest_movie_files(
     )
 
     def triples(batch):
-        return classify_movie_content(batch).where(F.col("kind") == "good").select(
+        return where_parsed(classify_movie_content(batch), F.col("kind") == "good").select(
             "file_name", F.col("line_no").cast("int").alias("line_no"), "user_id", "movie_id", "rating"
         )
 
     def bad(batch):
-        return classify_movie_content(batch).where(F.col("kind") == "bad").select(
+        return where_parsed(classify_movie_content(batch), F.col("kind") == "bad").select(
             "file_name", F.col("line_no").cast("int").alias("line_no"), "line", "reason"
         )
 

@@ -162,6 +162,16 @@ def test_movie_files_picked_up_once(spark, scratch_dir):
     assert got == [("mv_1.txt", 2, 1, 1, 5.0), ("mv_1.txt", 3, 2, 1, 4.0), ("mv_2.txt", 2, 3, 2, 1.0)]
 
 
+def test_many_small_movie_files_take_one_batch(spark, scratch_dir):
+    os.makedirs(scratch_dir + "/drop")
+    for i in range(1, 26):
+        with open(f"{scratch_dir}/drop/mv_{i}.txt", "w") as fh:
+            fh.write(f"{i}:\n1,5,2005-09-06\n")
+    out = streams.ingest_movie_files(spark, scratch_dir + "/drop", *(scratch_dir + x for x in ("/t", "/q", "/ck")))
+    assert sorted(r.movie_id for r in out.collect()) == list(range(1, 26))
+    assert [x for x in os.listdir(scratch_dir + "/t") if x.startswith("batch=")] == ["batch=0"]
+
+
 def test_incremental_sgd_updates_model(spark, scratch_dir):
     src = os.path.join(scratch_dir, "src")
     land(spark, src, 0, rows([(0, 5.0)] * 6))
