@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from blockfactor.operators.model import densify
 from blockfactor.plans.export import export_fixed5, export_h, export_w
 from blockfactor.sources.dense import read_dense_matrix
+from blockfactor.sources.lines import read_numbered_lines
 from blockfactor.sources.movie_files import (
     classify_movie_content,
     ingest_movie_files,
     movie_file_triples,
+    read_movie_files,
     validate_movie_files,
 )
 from blockfactor.sources.triples import ingest_triple_files, parse_triple_lines, read_ratings_csv, write_ratings_csv
@@ -126,6 +128,20 @@ def test_movie_files_from_content_and_folder_agree(spark, scratch_dir):
     assert quarantined == {("d/mv_2.txt", 4), ("d/mv_4.txt", 1), ("d/mv_4.txt", 2)}
 
 
+@pytest.mark.parametrize("read", [read_numbered_lines, read_movie_files])
+def test_lines_of_a_long_file_stay_where_they_were_read(spark, scratch_dir, read):
+    root = os.path.join(scratch_dir, "long-file")
+    spark.createDataFrame([("7:\n1,4,2020-01-01",)], "value string").write.text(root)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = read(spark, root)
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+        assert lines.count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_validate_movie_files(spark):
     files = spark.createDataFrame(list(MOVIE_FILES.items()) + [("d/empty.txt", "")], "file_name string, content string")
     got = {r.file_name: tuple(r)[1:] for r in validate_movie_files(classify_movie_content(files), files).collect()}
