@@ -9,6 +9,7 @@ from blockfactor.jobs import model as model_jobs
 from blockfactor.jobs import training as training_jobs
 from blockfactor.operators.fold_in import fold_in
 from blockfactor.operators.ratings import latest_rating_per_pair
+from blockfactor.operators.scoring import rating_updates
 from blockfactor.plans.model_runs import publish, published_runs, published_vectors
 from blockfactor.sources.tables import RATING_COLUMNS, load_table, training_rows
 from datapaths import tables
@@ -95,3 +96,20 @@ def test_warm_start_goes_on_from_the_saved_model(spark, scratch_dir):
             assert got[side, key] == pytest.approx(vec, abs=1e-9)
     assert got.keys() >= saved.keys()
     assert published_vectors(spark, scratch_dir).agg(F.min("run_id")).first()[0] == 104
+
+
+def test_rating_updates_move_ratings_once_per_side(spark):
+    ratings = spark.createDataFrame([(1, 7, 4.0), (2, 7, 3.0)], "user_id long, movie_id long, rating double")
+    ids = [("W", 1, 1), ("W", 2, 1), ("H", 7, 2)]
+    counts = spark.createDataFrame(ids, "side string, id long, n long")
+    model = counts.withColumn("vec", F.array(F.lit(0.5), F.lit(1.0)))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        updates = rating_updates(ratings, model, counts, 0.01, 1.0, 2)
+        plan = updates._jdf.queryExecution().executedPlan().toString()
+        # The ratings by user and by movie, and the vectors and counts of both sides.
+        assert plan.count("Exchange hashpartitioning") == 6
+        assert updates.count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
