@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blockfactor.params import SGDParams
-from blockfactor.plans.evaluation import als_holdout_rmse
+from blockfactor.plans.evaluation import als_blocks, als_holdout_rmse
 from blockfactor.plans.training import (
     fit,
     fit_many,
@@ -225,3 +225,7 @@ def test_squared_errors_of_several_models_and_parts(spark):
     assert {(r.model, r.part): (r.n, r.n_cold, r.sse) for r in sums.collect()} == expected
     # Vectors meet the ratings by block, not by a join that copies them to each rating.
     assert "Join" not in sums._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_more_ratings_get_more_als_blocks():
+    assert [als_blocks(n) for n in (0, 1_000, 20_000_000, 20_000_001, 500_000_000)] == [10, 10, 10, 11, 250]
