@@ -26,6 +26,14 @@ def small_model(spark, seed=5, users=40, movies=30, rank=3):
     return spark.createDataFrame(u, VEC), spark.createDataFrame(m, VEC), dict(u), dict(m)
 
 
+def score_in_order(w, h):
+    """w.h summed component by component, so that ties do not depend on the processor."""
+    total = 0.0
+    for a, b in zip(w, h):
+        total += a * b
+    return total
+
+
 def test_recommend_unrated_matches_brute_force(spark):
     users, movies, U, M = small_model(spark)
     rated = [(i, j) for i in U for j in M if (i * 7 + j) % 5 == 0]
@@ -35,7 +43,7 @@ def test_recommend_unrated_matches_brute_force(spark):
     rated_set = set(rated)
     expected = []
     for i in list(U)[:25]:
-        cands = [(-float(np.dot(U[i], M[j])), j) for j in M if (i, j) not in rated_set]
+        cands = [(-score_in_order(U[i], M[j]), j) for j in M if (i, j) not in rated_set]
         for rank, (neg, j) in enumerate(sorted(cands)[:10], 1):
             expected.append((i, rank, j, -neg))
     rows = sorted((r.user_id, r.rank, r.movie_id, r.score) for r in got.collect())
