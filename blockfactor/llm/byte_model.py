@@ -79,6 +79,16 @@ def word_edges(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return packed(heads), packed(lasts)
 
 
+def pack_codes(codes: np.ndarray) -> bytes:
+    """The numbers of words, compressed.  Most are small, so their high bytes are kept together."""
+    return pa.compress(codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_codes(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * size, "zstd", asbytes=True), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+
+
 def heads_in_order(heads: np.ndarray, lasts: np.ndarray, codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The head of every word and end of some texts after the bytes before it, and the index of its text.
 
@@ -298,7 +308,7 @@ def score_documents(docs: DataFrame, learn, id_col="doc_id", text_col="text") ->
                     "n_bytes": [w.row_sums(rows, spelled + 1, part.num_rows) + 1],
                     "words": pa.ListArray.from_arrays([0, len(distinct)], distinct),
                     "counts": [counts],
-                    "codes": [codes.astype(np.int32).tobytes()],
+                    "codes": [pack_codes(codes)],
                     "edges": [np.stack([heads, lasts]).astype(np.int32).tobytes()],
                     "heads": pa.ListArray.from_arrays([0, len(seen)], pa.array(seen)),
                     "head_counts": pa.ListArray.from_arrays([0, len(seen)], pa.array(times)),
@@ -333,6 +343,7 @@ def score_documents(docs: DataFrame, learn, id_col="doc_id", text_col="text") ->
     known = items.where("word is not null").agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
     n_train, n_distinct = (known[0] or 0) + n_learned, known[1] + (n_learned > 0)
     scored = scratch.write(score_items(items, scratch), "scores")
+    scratch.drop(items)
 
     def base(count):
         return np.log10((count + 0.5) / (n_train + 0.5 * (n_distinct + 1)))
@@ -343,7 +354,7 @@ def score_documents(docs: DataFrame, learn, id_col="doc_id", text_col="text") ->
             for k in range(row.num_rows):
                 get = lambda name: row.column(name)[k]
                 sizes = get("sizes").values.to_numpy()
-                codes = np.frombuffer(get("codes").as_py(), np.int32)
+                codes = unpack_codes(get("codes").as_py(), int(sizes.sum()))
                 rows = np.repeat(np.arange(len(sizes)), sizes)
                 edges = np.frombuffer(get("edges").as_py(), np.int32).reshape(2, -1).astype(np.int64)
                 seen, texts = heads_in_order(*edges, codes, sizes)

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -196,6 +197,25 @@ def test_byte_model_base_and_probabilities(spark, docs):
     assert 2 * scored[8].bits_per_byte < scored[14].bits_per_byte < 0.5 * scored[15].bits_per_byte
 
 
+def test_word_numbers_survive_packing():
+    for codes in ([], [0], [5, 70_000, 2**31 - 1, 0]):
+        packed = byte_model.pack_codes(np.array(codes, np.int64))
+        assert byte_model.unpack_codes(packed, len(codes)).tolist() == codes
+    usual = np.random.default_rng(3).zipf(1.3, 100_000) % 50_000
+    assert len(byte_model.pack_codes(usual)) < 2 * len(usual)
+
+
+def test_written_tables_free_their_shuffles(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = disk.getAllFiles().size()
+    Scratch(spark, "test-shuffles").write(spark.range(1000).groupBy(F.col("id") % 7).count(), "counts")
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 20
+    while disk.getAllFiles().size() > before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert disk.getAllFiles().size() <= before
+
+
 def test_byte_model_is_a_distribution(spark):
     """The chances of all bytes at a word's start add up to one."""
     no_byte = byte_model.NO_BYTE
