@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from blockfactor.params import SGDParams
 from blockfactor.plans.evaluation import als_blocks, als_holdout_rmse
+from blockfactor.plans import training
 from blockfactor.plans.training import (
     fit,
     fit_many,
@@ -227,5 +228,21 @@ def test_squared_errors_of_several_models_and_parts(spark):
     assert "Join" not in sums._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_errors_do_not_depend_on_groups_of_movies(spark):
+    ratings = training_ratings(spark, tables("sf0.001"))
+    factors = initial_factors(ratings, 3)
+    (whole,), (dealt,) = (squared_errors(ratings, factors, movies_at_once=n).collect() for n in (500_000, 7))
+    assert (whole.n, whole.n_cold, whole.sse) == (dealt.n, dealt.n_cold, pytest.approx(dealt.sse))
+
+
+def test_errors_of_all_steps_take_one_pass(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(training, "squared_errors", lambda *args: passes.append(1) or squared_errors(*args))
+    params = SGDParams(rank=2, num_blocks=2, num_steps=4, beta=0.5, reg=1.0)
+    res = fit(spark.createDataFrame(TINY, SCHEMA), params, trace=True)
+    assert [t["step"] for t in res.trace if t["mse"] > 0] == [0, 1, 2, 3, 4]
+    assert len(passes) == 1
+
+
 def test_more_ratings_get_more_als_blocks():
     assert [als_blocks(n) for n in (0, 1_000, 20_000_000, 20_000_001, 500_000_000)] == [10, 10, 10, 11, 250]
