@@ -16,20 +16,20 @@ from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TABLE_BITS = 23
+TABLE_BITS = 26
 #: Bits in one of Spark's bitmaps.
 MAP_BITS = 8 * 4096
 
 
 def bit_table(values: DataFrame, column: str) -> Broadcast:
-    """A broadcast table of 1 MB with the bits of the longs in ``column``."""
+    """A broadcast table of 8 MB with the bits of the longs in ``column``."""
     # Spark counts bitmaps and places from 1.
     slot = F.shiftrightunsigned(column, 64 - TABLE_BITS) + 1
     maps = values.groupBy(F.bitmap_bucket_number(slot).alias("number")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
     )
     table = np.zeros((1 << TABLE_BITS) // 8, np.uint8)
-    for row in maps.collect():  # 256 rows at most
+    for row in maps.collect():  # 2048 rows at most
         start = (row["number"] - 1) * MAP_BITS // 8
         table[start : start + MAP_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
     return values.sparkSession.sparkContext.broadcast(table)

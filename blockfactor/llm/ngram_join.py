@@ -56,22 +56,28 @@ def size_classes(percent: int) -> np.ndarray:
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """(rows, hashes) of the distinct shingles of each text, by row and hash."""
-    words, rows = w.split_words(pc.ascii_lower(pc.fill_null(texts, "")))
+    return word_sets(*w.split_words(pc.ascii_lower(pc.fill_null(texts, ""))), len(texts), length)
+
+
+def word_sets(words: pa.Array, rows: np.ndarray, n_texts: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`shingle_sets` from the lower-case words of the texts and the text of each word."""
     codes, distinct = w.encode_words(words)
     hashes = w.hash_words(distinct)[codes] if len(codes) else np.empty(0, np.uint64)
     runs, first = w.shingle_hashes(hashes, rows, length)
     of = rows[first]
     # A text with fewer words is one run, which differs from all runs of full length.
+    sizes = np.bincount(rows, minlength=n_texts)[rows]
     for n_words in range(1, length):
-        short, first = w.shingle_hashes(hashes, rows, n_words)
-        whole = np.bincount(rows, minlength=len(texts))[rows[first]] == n_words
-        runs = np.concatenate([runs, w.mix(short[whole] + np.uint64(n_words))])
-        of = np.concatenate([of, rows[first][whole]])
+        whole = np.flatnonzero(sizes == n_words)
+        if len(whole):
+            short, first = w.shingle_hashes(hashes[whole], rows[whole], n_words)
+            runs = np.concatenate([runs, w.mix(short + np.uint64(n_words))])
+            of = np.concatenate([of, rows[whole][first]])
     # Almost always in order by row and hash; else sort by both.
     keys = (of.astype(np.uint64) << np.uint64(44)) | (runs >> np.uint64(20))
     order = np.argsort(keys)
     keys, of, runs = keys[order], of[order], runs[order]
-    if len(texts) > 1 << 20 or ((keys[1:] == keys[:-1]) & (runs[1:] != runs[:-1])).any():
+    if n_texts > 1 << 20 or ((keys[1:] == keys[:-1]) & (runs[1:] != runs[:-1])).any():
         order = np.lexsort((runs, of))
         of, runs = of[order], runs[order]
     new = np.ones(len(runs), bool)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockfactor.llm import words as w
-from blockfactor.llm.ngram_join import BLOCK_ELEMENTS, linked_sets, meeting_groups, set_hashes, shingle_sets, with_blocks
+from blockfactor.llm.ngram_join import BLOCK_ELEMENTS, linked_sets, meeting_groups, set_hashes, with_blocks, word_sets
 from blockfactor.llm.scratch import Scratch, broadcast_if_small
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,15 +38,18 @@ FACTORS = w.mix(np.arange(1, BANDS * VALUES + 1).astype(np.uint64)) | np.uint64(
 
 def paragraphs_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(text, first word, words) of each paragraph, and (paragraph, hash) of the elements of their sets."""
-    lists = pc.split_pattern(pc.fill_null(texts, ""), "\n")
+    lists = pc.split_pattern(pc.ascii_lower(pc.fill_null(texts, "")), "\n")
     lines = lists.flatten()
     text_of = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-    n_words = np.bincount(w.split_words(lines)[1], minlength=len(lines))
+    words, line_of = w.split_words(lines)
+    n_words = np.bincount(line_of, minlength=len(lines))
     before = np.cumsum(n_words) - n_words
     first = before - before[np.searchsorted(text_of, text_of)]
-    long = np.flatnonzero(n_words >= SHINGLE)
-    of, hashes = shingle_sets(lines.take(pa.array(long)), SHINGLE)
-    return text_of[long], first[long], n_words[long], of, hashes
+    is_long = n_words >= SHINGLE
+    in_long = is_long[line_of]
+    number = np.cumsum(is_long) - 1
+    of, hashes = word_sets(words.filter(pa.array(in_long)), number[line_of[in_long]], int(is_long.sum()), SHINGLE)
+    return text_of[is_long], first[is_long], n_words[is_long], of, hashes
 
 
 def band_keys(of: np.ndarray, hashes: np.ndarray) -> np.ndarray:

@@ -19,6 +19,12 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SLICE_BYTES = 8 << 20
+MIXED_AT_ONCE = 1 << 14
+#: The primes of XXH64.
+P1, P2, P3, P4, P5 = (
+    np.uint64(x)
+    for x in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+)
 
 
 def text_slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BYTES):
@@ -65,19 +71,60 @@ def encode_words(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 
 def hash_words(distinct: pa.Array) -> np.ndarray:
-    """The XXH64 of every distinct word, the same in every task."""
-    return np.fromiter(map(xxhash.xxh64_intdigest, distinct.to_pylist()), np.uint64, len(distinct))
+    """The XXH64 of every distinct word, the same in every task.
+
+    Words under 32 bytes, nearly all, are hashed together: first their runs of
+    eight bytes, then one of four, then the last bytes.
+    """
+    distinct = distinct.cast(pa.string())
+    _, offsets, data = distinct.buffers()
+    if not len(distinct):
+        return np.empty(0, np.uint64)
+    cuts = np.frombuffer(offsets, np.int32)[distinct.offset : distinct.offset + len(distinct) + 1].astype(np.int64)
+    at, left = cuts[:-1] - cuts[0], np.diff(cuts)
+    data = np.append(np.frombuffer(data, np.uint8)[cuts[0] : cuts[-1]], np.zeros(8, np.uint8))
+    # What begins at each byte, read as one number.
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    fours = np.ndarray(len(data) - 3, "<u4", data, strides=(1,))
+    long = np.flatnonzero(left >= 32)
+    out = P5 + left.astype(np.uint64)
+    left[long] = 0
+    while len(some := np.flatnonzero(left >= 8)):
+        out[some] = _rotate(out[some] ^ _rotate(eights[at[some]] * P2, 31) * P1, 27) * P1 + P4
+        at[some] += 8
+        left[some] -= 8
+    some = np.flatnonzero(left >= 4)
+    out[some] = _rotate(out[some] ^ fours[at[some]].astype(np.uint64) * P1, 23) * P2 + P3
+    at[some] += 4
+    left[some] -= 4
+    while len(some := np.flatnonzero(left)):
+        out[some] = _rotate(out[some] ^ data[at[some]].astype(np.uint64) * P5, 11) * P1
+        at[some] += 1
+        left[some] -= 1
+    for shift, factor in ((33, P2), (29, P3), (32, np.uint64(1))):
+        out ^= out >> np.uint64(shift)
+        out *= factor
+    if len(long):
+        out[long] = np.fromiter(map(xxhash.xxh64_intdigest, distinct.take(pa.array(long)).to_pylist()), np.uint64, len(long))
+    return out
+
+
+def _rotate(values: np.ndarray, bits: int) -> np.ndarray:
+    return values << np.uint64(bits) | values >> np.uint64(64 - bits)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finalizer of SplitMix64)."""
-    x = values.astype(np.uint64, copy=True)
-    x ^= x >> np.uint64(30)
-    x *= np.uint64(0xBF58476D1CE4E5B9)
-    x ^= x >> np.uint64(27)
-    x *= np.uint64(0x94D049BB133111EB)
-    x ^= x >> np.uint64(31)
-    return x
+    out = values.astype(np.uint64, copy=True)
+    # Piece by piece, so that the steps work in the processor's cache.
+    for start in range(0, len(out), MIXED_AT_ONCE):
+        x = out[start : start + MIXED_AT_ONCE]
+        x ^= x >> np.uint64(30)
+        x *= np.uint64(0xBF58476D1CE4E5B9)
+        x ^= x >> np.uint64(27)
+        x *= np.uint64(0x94D049BB133111EB)
+        x ^= x >> np.uint64(31)
+    return out
 
 
 def shingle_hashes(hashes: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +135,8 @@ def shingle_hashes(hashes: np.ndarray, rows: np.ndarray, length: int) -> tuple[n
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     rolled = np.zeros(n, np.uint64)
     for k in range(length):
-        rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + n]
+        rolled *= np.uint64(0x9E3779B97F4A7C15)
+        rolled += hashes[k : k + n]
     first = np.flatnonzero(rows[:n] == rows[length - 1 :])
     return mix(rolled[first]), first
 

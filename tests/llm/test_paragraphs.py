@@ -1,12 +1,16 @@
 """Repeated paragraphs against brute force over all pairs.  All texts are made up for the test."""
 
 import random
+import time
 from collections import defaultdict
 
 import plain
+import pyarrow as pa
+import xxhash
 
 from blockfactor.llm import paragraphs
 from blockfactor.llm.bit_table import bit_table, may_hold
+from blockfactor.llm.words import hash_words
 
 import numpy as np
 
@@ -85,3 +89,19 @@ def test_bit_table_holds_all_its_values(spark):
     table = bit_table(spark.createDataFrame([(int(x),) for x in values], "key long"), "key").value
     assert may_hold(table, values).all()
     assert may_hold(table, np.random.default_rng(2).integers(-(2**63), 2**63 - 1, 10000)).mean() < 0.01
+
+
+def test_words_are_hashed_together():
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("abcdeéß中😀", k=k % 40)) for k in range(2000)]
+    assert hash_words(pa.array(["x", *texts])[1:]).tolist() == [xxhash.xxh64_intdigest(x) for x in texts]
+    assert len(hash_words(pa.array([], pa.string()))) == 0
+
+    def seconds(run):
+        started = time.process_time()
+        run()
+        return time.process_time() - started
+
+    many = pa.array([f"word{k}" for k in range(300_000)])
+    one_by_one = min(seconds(lambda: list(map(xxhash.xxh64_intdigest, many.to_pylist()))) for _ in range(3))
+    assert min(seconds(lambda: hash_words(many)) for _ in range(3)) < 0.7 * one_by_one
