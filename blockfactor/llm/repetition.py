@@ -26,6 +26,9 @@ from blockfactor.llm import words as w
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Measuring takes dozens of times the memory of the texts.
+SLICE_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class RepetitionRules:
@@ -130,6 +133,12 @@ def measure(texts: pa.Array, rules: RepetitionRules) -> dict:
     }
 
 
+def measured_slices(batch: pa.RecordBatch, text_col: str, rules: RepetitionRules):
+    """The rows of a batch, a few at a time, with their measures."""
+    for part in w.text_slices(batch, text_col, SLICE_BYTES):
+        yield part, measure(part.column(part.schema.get_field_index(text_col)), rules)
+
+
 def repetition_report(docs: DataFrame, rules: RepetitionRules = RepetitionRules(), id_col="doc_id", text_col="text") -> DataFrame:
     """One row per document: its id and what the rules measured and decided.
 
@@ -140,8 +149,8 @@ def repetition_report(docs: DataFrame, rules: RepetitionRules = RepetitionRules(
 
     def run(batches):
         for batch in batches:
-            for part in w.text_slices(batch, "text"):
-                yield pa.RecordBatch.from_pydict({"id": part.column(0)} | measure(part.column(1), rules))
+            for part, measures in measured_slices(batch, "text", rules):
+                yield pa.RecordBatch.from_pydict({"id": part.column(0)} | measures)
 
     two = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     return two.mapInArrow(run, f"id {id_type}, {REPORT_SCHEMA}").withColumnRenamed("id", id_col)
@@ -152,8 +161,7 @@ def keep_good(docs: DataFrame, rules: RepetitionRules = RepetitionRules(), text_
 
     def run(batches):
         for batch in batches:
-            for part in w.text_slices(batch, text_col):
-                kept = measure(part.column(part.schema.get_field_index(text_col)), rules)["kept"]
-                yield part.filter(pa.array(kept))
+            for part, measures in measured_slices(batch, text_col, rules):
+                yield part.filter(pa.array(measures["kept"]))
 
     return docs.mapInArrow(run, docs.schema)

@@ -4,10 +4,12 @@ import math
 import os
 import random
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -300,3 +302,13 @@ def test_empty_tables(spark):
     assert benchmark_overlap.contained_items(none, bench).count() == 0
     assert passages.repeated_stretches(none).count() == 0
     assert byte_model.score_documents(none, F.lit(True)).count() == 0
+
+
+def test_rules_hold_few_texts_at_once():
+    """Measuring a large batch takes little more memory than measuring a small one."""
+    texts = pa.array([" ".join(f"w{k * j % 977}" for j in range(200)) for k in range(8000)])
+    tracemalloc.start()
+    kept = sum(len(x["kept"]) for _, x in repetition.measured_slices(pa.record_batch([texts], ["text"]), "text", repetition.RepetitionRules()))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert kept == 8000 and peak < 80 << 20, peak
